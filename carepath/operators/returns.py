@@ -124,7 +124,8 @@ def _earliest_standard(split: DataFrame, index: DataFrame, window_days: int) ->
         F.struct(F.col("n1.t").alias("t"), F.col("n1.id").alias("id")))
     near = near.withColumn("ret", first)
     return near.where(F.col("ret.t") <= add_days(F.col("t"), window_days)).select(
-        F.col("self_id").alias("encounter_id"),
+        F.col("self_id").alias("encounter_id"), F.col("ret.id").alias("return_encounter_id"),
+        F.col("ret.t").alias("return_admitted_at"),
         day_diff(F.col("t"), F.col("ret.t")).alias("days_to_readmission"))
 
 
@@ -141,17 +142,32 @@ def _earliest_open(split: DataFrame, index: DataFrame, diagnoses: DataFrame, win
     # An open stay's own admission equals its anchor, so it is never "later".
     near = _nearest_later(anchors, admissions, ["patient_key", "diagnosis_code", "bucket"])
     hits = near.where(F.col("n1.t") <= add_days(F.col("t"), window_days)).select(
-        "self_id", day_diff(F.col("t"), F.col("n1.t")).alias("days"))
-    return hits.groupBy(F.col("self_id").alias("encounter_id")).agg(F.min("days").alias("days_to_readmission"))
+        "self_id", "t", F.struct(F.col("n1.t").alias("t"), F.col("n1.id").alias("id")).alias("ret"))
+    # The earliest return over all shared codes; at equal times the smaller id.
+    best = hits.groupBy("self_id").agg(F.min("ret").alias("ret"), F.first("t").alias("t"))
+    return best.select(
+        F.col("self_id").alias("encounter_id"), F.col("ret.id").alias("return_encounter_id"),
+        F.col("ret.t").alias("return_admitted_at"),
+        day_diff(F.col("t"), F.col("ret.t")).alias("days_to_readmission"))
 
 
-def earliest_returns(index: DataFrame, diagnoses: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """(encounter_id, days_to_readmission) for index stays with a qualifying return."""
+def earliest_return_links(index: DataFrame, diagnoses: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Each readmitted index stay's earliest qualifying return.
+
+    Columns: encounter_id, return_encounter_id, return_admitted_at,
+    days_to_readmission. The earliest return has the smallest day count; ties
+    go to the earlier admission, then the smaller return id.
+    """
     split = discharge_split(index)
     return _earliest_standard(split, index, window_days).unionByName(
         _earliest_open(split, index, diagnoses, window_days))
 
 
+def earliest_returns(index: DataFrame, diagnoses: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """(encounter_id, days_to_readmission) for index stays with a qualifying return."""
+    return earliest_return_links(index, diagnoses, window_days).select("encounter_id", "days_to_readmission")
+
+
 def readmission_flags(index: DataFrame, diagnoses: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """One row per index stay: ``is_readmitted`` and the smallest day count.
 
