@@ -37,7 +37,10 @@ SCORES_TABLE = "readmission_risk_scores"
 FEATURES = ["dx_count", "avg_hr", "var_hr", "avg_spo2", "var_spo2", "min_spo2", "has_vitals", "is_open",
             "stay_hours", "is_emergency", "is_urgent", "is_inpatient", "prior_stays", "hours_since_previous"]
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _filled(column: str, alias: str):
@@ -53,7 +56,7 @@ def risk_features(encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame
     rows = mart.join(history, "encounter_id", "inner")
     return rows.select(
         "encounter_id", F.col("is_readmitted").cast("double").alias("label"),
-        F.timestamp_diff("MICROSECOND", _EPOCH, F.col("admission_date")).alias("admitted_us"),
+        F.timestamp_diff("MICROSECOND", _epoch(), F.col("admission_date")).alias("admitted_us"),
         F.col("dx_count").cast("double").alias("dx_count"),
         _filled("avg_heart_rate_final_24h", "avg_hr"), _filled("var_heart_rate_final_24h", "var_hr"),
         _filled("avg_spo2_final_24h", "avg_spo2"), _filled("var_spo2_final_24h", "var_spo2"),
