@@ -114,3 +114,22 @@ def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     parsed = parse_lines(lines, table)
     rejected = parsed.where("is_bad").select("file_name").distinct()
     return parsed.join(rejected, "file_name", "left_anti").drop("is_bad")
+
+
+def read_text_files(spark, paths: list[str] | str, delivered_at=None) -> DataFrame:
+    """Delivered comma-separated files on storage, as the line layout the parser reads.
+
+    Each file becomes (file_name, line_no, line, delivered_at), numbered from
+    1. ``file_name`` is the path from its ``landing/`` folder on. A compressed
+    file cannot be split, so each file is read whole by one task; deliveries
+    should stay file-sized, and are converted to Parquet once on arrival.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.regexp_extract(F.input_file_name(), r"(landing/.*)$", 1).alias("file_name"), F.col("value"))
+    pieces = F.split(F.col("value"), "\n")
+    # A final newline leaves one empty piece after the last line.
+    pieces = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    lines = files.select("file_name", F.posexplode(pieces).alias("pos", "line"))
+    stamp = F.lit(delivered_at).cast("timestamp_ntz") if delivered_at is not None else F.localtimestamp()
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line",
+                        stamp.alias("delivered_at"))

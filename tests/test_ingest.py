@@ -70,3 +70,15 @@ def test_rejected_file_leaves_table_unchanged(spark, tmp_path):
     assert [r["vital_id"] for r in out.collect()] == ["V1"]
     report = {r["file_name"]: r["accepted"] for r in spark.table("reload_probe_file_report").collect()}
     assert report == {"landing/vitals/a.csv": True, "landing/vitals/b.csv": False}
+
+
+def test_text_files_become_lines(spark, tmp_path):
+    folder = tmp_path / "landing" / "vitals"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text(HEADER + "\nV1,E1,P1,2024-01-01 10:00:00,80,97\r\nV2,E1,P1,2024-01-01,,\n")
+    lines = delivered.read_text_files(spark, str(folder), "2024-02-01 00:00:00")
+    rows = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+    assert rows == [("landing/vitals/a.csv", 1, HEADER), ("landing/vitals/a.csv", 2, "V1,E1,P1,2024-01-01 10:00:00,80,97\r"),
+                    ("landing/vitals/a.csv", 3, "V2,E1,P1,2024-01-01,,")]
+    report = delivered.file_report(lines, ["vitals"]).collect()
+    assert report[0]["data_lines"] == 2 and report[0]["accepted"]

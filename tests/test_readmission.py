@@ -40,3 +40,13 @@ def test_flags_equal_collapsed_pairs(spark):
     by_pairs = ret_ops.readmission_flags_from_pairs(ret_ops.qualifying_returns(index, dx), index)
     assert by_window.exceptAll(by_pairs).count() == 0
     assert by_pairs.exceptAll(by_window).count() == 0
+
+
+def test_model_views_are_queryable(spark):
+    from carepath.plans.mart import register_model_views
+    from carepath.sources.tables import read_clinical
+    t = read_clinical(spark, data_dir("sf0.001"))
+    names = register_model_views(t.encounters, t.diagnoses, t.vitals, R.BUILD_TIME)
+    assert "int_readmission_flags" in names
+    n = spark.sql("SELECT count(*) FROM readmission_mart_view").collect()[0][0]
+    assert n == spark.sql("SELECT count(*) FROM int_index_encounters").collect()[0][0]
