@@ -68,9 +68,11 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
             .select(*LINE_COLUMNS, body.alias("__line")))
     data = data.withColumn("__shape_ok", F.col("__line").rlike(_SIX_FIELDS)).withColumn(
         "__raw", F.when(F.col("__shape_ok"), F.regexp_extract_all(F.col("__line"), F.lit(_EACH_FIELD), 1)))
-    texts = {f.name: _unwrap(F.col("__raw")[i]) for i, f in enumerate(schema.fields)}
-    data = data.select(*LINE_COLUMNS, "__shape_ok",
-                       *[texts[f.name].alias(f"__text_{f.name}") for f in schema.fields])
+    texts = F.transform(F.col("__raw"), _unwrap)
+    # A one-row generator materializes the six texts, so the typing below reads
+    # plain columns instead of repeating the split and unwrapping per use.
+    data = data.select(*LINE_COLUMNS, "__shape_ok", F.inline(F.array(F.struct(
+        *[texts[i].alias(f"__text_{f.name}") for i, f in enumerate(schema.fields)]))))
     typed = [_typed(F.col(f"__text_{f.name}"), f.dataType).alias(f.name) for f in schema.fields]
     data = data.select(*LINE_COLUMNS, "__shape_ok", *[F.col(f"__text_{f.name}") for f in schema.fields], *typed)
     problems = [~F.col("__shape_ok")]
