@@ -173,10 +173,11 @@ def scan_mart_quality(spark: SparkSession, root: str, built_at: str = BUILD_TIME
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct diagnosis and reading rows naming an encounter that does not exist."""
     encounters = read_table(spark, root, "encounters")
-    dx = q.orphan_keys(read_table(spark, root, "diagnoses").distinct(), encounters, "encounter_id").select(
+    # Orphans are few: find them with the anti-join first, then drop exact repeats among them.
+    dx = q.orphan_keys(read_table(spark, root, "diagnoses"), encounters, "encounter_id").distinct().select(
         F.lit("diagnoses").alias("source_table"), F.col("diagnosis_id").alias("row_id"), "encounter_id",
         "patient_key")
-    vit = q.orphan_keys(read_table(spark, root, "vitals").distinct(), encounters, "encounter_id").select(
+    vit = q.orphan_keys(read_table(spark, root, "vitals"), encounters, "encounter_id").distinct().select(
         F.lit("vitals").alias("source_table"), F.col("vital_id").alias("row_id"), "encounter_id", "patient_key")
     # Distinct source rows can coincide in these four columns; each distinct row is reported.
     return dx.unionByName(vit)

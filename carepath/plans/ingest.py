@@ -171,11 +171,21 @@ def late_files(lines: DataFrame) -> DataFrame:
             F.max(event).alias("max_event_at")).withColumn("table_name", F.lit(table)))
     files = parts[0].unionByName(parts[1]).unionByName(parts[2])
     # Files delivered at the same instant are not "earlier" than each other, so the
-    # running maximum is taken over whole delivery instants.
-    per_instant = files.groupBy("table_name", "delivered_at").agg(F.max("max_event_at").alias("inst_max"))
-    earlier = Window.partitionBy("table_name").orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
-    per_instant = per_instant.withColumn("prior_max_event_at", F.max("inst_max").over(earlier))
-    out = files.join(per_instant.drop("inst_max"), ["table_name", "delivered_at"], "inner")
+    # running maximum is taken over whole delivery instants, in two levels: within
+    # each delivery day, and across days through a one-row-per-day summary, so no
+    # task holds a table's whole delivery history.
+    per_instant = (files.groupBy("table_name", "delivered_at").agg(F.max("max_event_at").alias("inst_max"))
+                   .withColumn("day", F.col("delivered_at").cast("date")))
+    earlier = Window.partitionBy("table_name", "day").orderBy("delivered_at").rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_instant = per_instant.withColumn("same_day_prior", F.max("inst_max").over(earlier))
+    per_day = per_instant.groupBy("table_name", "day").agg(F.max("inst_max").alias("day_max"))
+    earlier_days = Window.partitionBy("table_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.withColumn("earlier_days_prior", F.max("day_max").over(earlier_days))
+    per_instant = per_instant.join(per_day, ["table_name", "day"], "inner").withColumn(
+        "prior_max_event_at", F.greatest("same_day_prior", "earlier_days_prior"))
+    out = files.join(per_instant.select("table_name", "delivered_at", "prior_max_event_at"),
+                     ["table_name", "delivered_at"], "inner")
     return out.select(
         "file_name", "table_name", "delivered_at", "min_event_at", "max_event_at", "prior_max_event_at",
         F.coalesce(F.col("min_event_at") < F.col("prior_max_event_at"), F.lit(False)).alias("is_late"))

@@ -95,6 +95,10 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name, key in KEYS.items():
         rows = read_table(spark, root, name)
+        # Count keys alone first (a narrow, map-side combined aggregation); only the
+        # rows of repeated keys, a small share, are then compared column by column.
+        repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2)
+        rows = rows.join(repeated.select(key), key, "left_semi")
         versions = rows.groupBy(*SCHEMAS[name].fieldNames()).agg(F.count(F.lit(1)).alias("n"))
         per_key = versions.groupBy(F.col(key).alias("key_value")).agg(
             F.sum("n").cast("long").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
