@@ -6,6 +6,8 @@ session time zone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,15 @@ def day_bucket(ts: Column, width_days: int) -> Column:
 def hours_between(start: Column, end: Column) -> Column:
     """Elapsed hours from ``start`` to ``end`` as a fraction (negative if earlier)."""
     return (F.timestamp_diff("MICROSECOND", start, end) / 3.6e9).cast("double")
+
+
+_HAS_ZONE = re.compile(r"(Z|UTC|[+-]\d\d:?\d\d)$")
+
+
+def utc_instant(value) -> Column:
+    """An instant column; text without a zone is read as UTC, whatever the session zone."""
+    if isinstance(value, Column):
+        return value.cast("timestamp")
+    if isinstance(value, str) and not _HAS_ZONE.search(value.strip()):
+        value = value.strip() + "Z"
+    return F.lit(value).cast("timestamp")

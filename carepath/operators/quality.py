@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepath.functions.timefns import utc_instant
+
 
 def _instant(value: dt.datetime | str | Column) -> Column:
-    return value.cast("timestamp") if isinstance(value, Column) else F.lit(value).cast("timestamp")
+    return utc_instant(value)
 
 
 def check_freshness(table: DataFrame, checked_at: dt.datetime | str | Column, column: str = "_loaded_at",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.functions.timefns import utc_instant
 from carepath.operators import quality as q
 from carepath.operators.vitals import STAT_COLUMNS
 from carepath.plans import mart as mart_plan
@@ -130,7 +131,7 @@ def _check_row(name: str, count_column: str):
 def quality_scan(mart: DataFrame, encounters: DataFrame, checked_at: str,
                  max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
     """The six declared checks as (check_name, measure, passed); one aggregate plus one anti-join."""
-    checked = F.lit(checked_at).cast("timestamp")
+    checked = utc_instant(checked_at)
     newest = F.max("_loaded_at")
     age_micros = F.unix_micros(checked) - F.unix_micros(newest)
     measures = mart.agg(

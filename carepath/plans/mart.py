@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.functions.timefns import utc_instant
 from carepath.operators.diagnoses import dx_counts
 from carepath.operators.encounters import index_encounters
 from carepath.operators.returns import WINDOW_DAYS, earliest_returns
@@ -25,12 +26,10 @@ MART_TABLE = "readmission_mart"
 
 
 def as_instant(now: dt.datetime | str | Column | None) -> Column:
-    """A build-time column: a given instant, or the query's current time when None."""
+    """A build-time column: a given instant (text without a zone is UTC), or the current time when None."""
     if now is None:
         return F.current_timestamp()
-    if isinstance(now, Column):
-        return now.cast("timestamp")
-    return F.lit(now).cast("timestamp")
+    return utc_instant(now)
 
 
 def readmission_mart(encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame,
