@@ -110,22 +110,25 @@ class MaintainedView:
         self.recompute = recompute
         self.results = ScopedResults(f"{state_path}/results", [scope])
 
-    def landed_path(self, table: str) -> str:
-        return f"{self.state_path}/landed/{table}"
-
-    def landed(self, table: str, encounter_ids: DataFrame | None = None) -> DataFrame:
-        """Landed rows of ``table``; with ``encounter_ids``, only rows of those stays."""
-        buckets = None
-        if encounter_ids is not None and table != "encounters":
-            buckets = [r[0] for r in encounter_ids.select(bucket_of(F.col("encounter_id"), BUCKETS).alias(BUCKET))
-                       .distinct().collect()]
+    def landed_path(self, table: str, key: str = "encounter_id") -> str:
+        return f"{self.state_path}/landed/{table}" + ("" if key == "encounter_id" else f"_by_{key}")
+
+    def _landed(self, table: str, key: str, keys: DataFrame) -> DataFrame:
+        # At most BUCKETS small integers reach the driver; they prune the folders read.
+        buckets = [r[0] for r in keys.select(bucket_of(F.col(key), BUCKETS).alias(BUCKET)).distinct().collect()]
         try:
-            rows = read_landed(self.spark, self.landed_path(table), SCHEMAS[table], buckets)
+            rows = read_landed(self.spark, self.landed_path(table, key), SCHEMAS[table], buckets)
         except Exception:
             rows = self.spark.createDataFrame([], SCHEMAS[table])
-        if encounter_ids is not None:
-            rows = rows.join(encounter_ids, "encounter_id", "left_semi")
-        return rows
+        return rows.join(keys, key, "left_semi")
+
+    def landed(self, table: str, encounter_ids: DataFrame) -> DataFrame:
+        """Landed rows of ``table`` for the given stays, reading only their buckets."""
+        return self._landed(table, "encounter_id", encounter_ids)
+
+    def landed_for_patients(self, patients: DataFrame) -> DataFrame:
+        """Landed encounter rows of the given patients, reading only their buckets."""
+        return self._landed("encounters", "patient_key", patients)
 
     def start(self, streams: dict[str, DataFrame], checkpoint: str) -> StreamingQuery:
         parts = [df.select(F.lit(name).alias("_source"),
@@ -141,8 +144,10 @@ class MaintainedView:
             for name in streams:
                 rows = batch.where(F.col("_source") == name).select(
                     *[F.col(f"{name}__{c}").alias(c) for c in SCHEMAS[name].fieldNames()])
-                land(rows, self.landed_path(name), batch_id, None if name == "encounters" else "encounter_id",
-                     BUCKETS)
+                land(rows, self.landed_path(name), batch_id, "encounter_id", BUCKETS)
+                if name == "encounters":
+                    # Stays are also landed by patient, for the per-patient recomputations.
+                    land(rows, self.landed_path(name, "patient_key"), batch_id, "patient_key", BUCKETS)
                 arrived[name] = rows
             scopes = self.touched(self, arrived).checkpoint()
             self.results.write(self.recompute(self, scopes), scopes, batch_id)
@@ -164,16 +169,15 @@ def _touched_stays(view: MaintainedView, arrived: dict[str, DataFrame]) -> DataF
 
 def _touched_patients(view: MaintainedView, arrived: dict[str, DataFrame]) -> DataFrame:
     """Patients of arrived stays, and of landed stays whose id appears in any arrived row."""
-    ids = _touched_stays(view, arrived)
-    known = view.landed("encounters").join(ids, "encounter_id", "left_semi").select("patient_key")
+    ids = _touched_stays(view, arrived).checkpoint()
+    known = view.landed("encounters", ids).select("patient_key")
     return arrived["encounters"].select("patient_key").unionByName(known).distinct()
 
 
 def _patient_inputs(view: MaintainedView, patients: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All rows of every stay id held by the touched patients, and those ids."""
-    landed = view.landed("encounters")
-    ids = landed.join(patients, "patient_key", "left_semi").select("encounter_id").distinct().checkpoint()
-    return landed.join(ids, "encounter_id", "left_semi"), ids
+    ids = view.landed_for_patients(patients).select("encounter_id").distinct().checkpoint()
+    return view.landed("encounters", ids), ids
 
 
 def final_24h_view(spark: SparkSession, state_path: str) -> MaintainedView:
