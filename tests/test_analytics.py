@@ -120,3 +120,23 @@ def test_late_cutoff_gives_ordinary_build(spark):
     late = A.mart_as_of_cutoff(spark, root, cutoff="2100-01-01 00:00:00")
     from carepath.plans.readmission import readmission_mart
     assert late.exceptAll(readmission_mart(spark, root)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_length_of_stay_summary(spark, folder):
+    root = data_dir(folder)
+    got = {r["admission_type"]: r for r in A.length_of_stay_summary(spark, root).collect()}
+    from carepath.plans.readmission import INDEX_SQL
+    _, rows = duck_rows(INDEX_SQL + """SELECT admission_type, epoch_us(discharge_date - admission_date) / 3.6e9
+        FROM idx WHERE discharge_date >= admission_date""", root)
+    groups: dict = {}
+    for t, h in rows:
+        groups.setdefault(t, []).append(h)
+    assert set(got) == set(groups)
+    for t, hours in groups.items():
+        r, n = got[t], len(hours)
+        assert r["stays"] == n and abs(r["mean_hours"] - sum(hours) / n) < 1e-6
+        for q, v in ((0.5, r["p50_hours"]), (0.9, r["p90_hours"])):
+            below = sum(1 for h in hours if h < v - 1e-9)
+            upto = sum(1 for h in hours if h <= v + 1e-9)
+            assert below - 0.01 * n - 1 <= q * n <= upto + 0.01 * n + 1
