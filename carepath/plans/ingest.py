@@ -108,9 +108,17 @@ def full_reload(spark: SparkSession, lines: DataFrame, table: str, target: str |
     return publish(spark, rows.select(*SCHEMAS[table].fieldNames()), target, root)
 
 
-def validate_delivered_files(spark: SparkSession, root: str) -> DataFrame:
-    """Per delivered file: data lines, bad lines, first bad line and whether it may be loaded."""
-    return delivered.file_report(read_table(spark, root, "source_files"))
+DELIVERED_REPORT_TABLE = "delivered_file_report"
+
+
+def validate_delivered_files(spark: SparkSession, root: str, table: str = DELIVERED_REPORT_TABLE,
+                             warehouse: str | None = None) -> DataFrame:
+    """Per delivered file: data lines, bad lines, first bad line and whether it may be loaded.
+
+    The report is stored as ``table`` beside the loaded tables, so rejected
+    files stay listed after the run.
+    """
+    return publish(spark, delivered.file_report(read_table(spark, root, "source_files")), table, warehouse)
 
 
 def load_encounter_files(spark: SparkSession, root: str, target: str = "encounters",
