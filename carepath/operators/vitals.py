@@ -1,11 +1,15 @@
 """Final-24-hour vitals: the window end, the readings inside it and their statistics.
 
 The high-volume table is read twice with narrow projections: once for the last
-reading time per stay (an aggregation whose partial step runs map-side, so a
-stay holding a large share of all readings costs no more than any other), and
-once for the window join. That join is keyed on ``encounter_id``; a hot stay's
-partition is split by adaptive skew handling, which the session enables.
-Repeated readings are removed after the window filter, on far fewer rows.
+reading time and the reading count per stay (an aggregation whose partial step
+runs map-side, so a stay holding a large share of all readings costs no more
+than any other), and once for the window join.
+
+The window join is split by stay size. Stays holding more than ``HOT_SHARE``
+of all readings are hot; there can be at most ``1 / HOT_SHARE`` of them, so
+their window ends are broadcast and their readings are matched where they are
+read, without a shuffle. All other readings shuffle on ``encounter_id`` as
+usual. Repeated readings are removed after the window filter, on far fewer rows.
 """
 
 from __future__ import annotations
@@ -17,14 +21,29 @@ from carepath.functions.timefns import sub_hours
 
 VITAL_COLUMNS = ["vital_id", "encounter_id", "patient_key", "recorded_at", "heart_rate", "sp_02"]
 FINAL_HOURS = 24
+# A stay holding more than this share of all readings is matched by broadcast.
+HOT_SHARE = 0.001
 
 STAT_COLUMNS = ["avg_heart_rate_final_24h", "var_heart_rate_final_24h", "avg_spo2_final_24h",
                 "var_spo2_final_24h", "min_spo2_final_24h"]
 
 
+def reading_stats(vitals: DataFrame) -> DataFrame:
+    """(encounter_id, last_reading_at, readings) for every stay with readings."""
+    return vitals.groupBy("encounter_id").agg(F.max("recorded_at").alias("last_reading_at"),
+                                              F.count(F.lit(1)).alias("readings"))
+
+
 def last_readings(vitals: DataFrame) -> DataFrame:
     """(encounter_id, last_reading_at): latest reading time of every stay with readings."""
-    return vitals.groupBy("encounter_id").agg(F.max("recorded_at").alias("last_reading_at"))
+    return reading_stats(vitals).select("encounter_id", "last_reading_at")
+
+
+def hot_stays(vitals: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+    """Stays holding more than ``share`` of all readings: at most ``1 / share`` rows."""
+    stats = reading_stats(vitals)
+    total = stats.agg(F.sum("readings")).scalar()
+    return stats.where(F.col("readings") > total * F.lit(share)).select("encounter_id")
 
 
 def encounter_end(index: DataFrame, vitals: DataFrame) -> DataFrame:
@@ -45,10 +64,15 @@ def vitals_in_window(ends: DataFrame, vitals: DataFrame, hours: int = FINAL_HOUR
     Returns all six reading columns; stays with a NULL end give no rows.
     """
     end = F.col("end_of_encounter")
-    joined = (ends.where(end.isNotNull()).select("encounter_id", "end_of_encounter")
-              .join(vitals, "encounter_id", "inner")
-              .where((F.col("recorded_at") >= sub_hours(end, hours)) & (F.col("recorded_at") <= end)))
-    return joined.select(*VITAL_COLUMNS).distinct()
+    known = ends.where(end.isNotNull()).select("encounter_id", "end_of_encounter")
+    hot = F.broadcast(hot_stays(vitals))
+    # Bounded by 1 / HOT_SHARE rows, so the broadcast cannot grow with the data.
+    hot_ends = F.broadcast(known.join(hot, "encounter_id", "left_semi"))
+    in_window = (F.col("recorded_at") >= sub_hours(end, hours)) & (F.col("recorded_at") <= end)
+    hot_rows = vitals.join(hot_ends, "encounter_id", "inner").where(in_window)
+    cold_rows = (vitals.join(hot, "encounter_id", "left_anti")
+                 .join(known.join(hot, "encounter_id", "left_anti"), "encounter_id", "inner").where(in_window))
+    return hot_rows.select(*VITAL_COLUMNS).unionByName(cold_rows.select(*VITAL_COLUMNS)).distinct()
 
 
 def window_stats(window_rows: DataFrame) -> DataFrame:
