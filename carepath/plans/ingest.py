@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.sources import delivered
-from carepath.sources.store import ensure_table, publish
+from carepath.sources.store import ensure_table, publish, publish_partitioned, replace_partitions
 from carepath.sources.tables import EVENT_TIME, NULLABLE, SCHEMAS, read_table
 
 VERSION_COLUMNS = ["delivered_at", "file_name", "line_no"]
@@ -146,20 +146,35 @@ def latest_versions(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return picked.select("r.*")
 
 
-def upsert_deliveries(spark: SparkSession, lines: DataFrame, target: str = "encounters_current",
-                      root: str | None = None) -> DataFrame:
-    """Upsert accepted encounter records into ``target``, later deliveries winning.
+ID_BUCKETS = 256
+ID_BUCKET_COLUMN = "id_bucket"
+
 
-    The stored table keeps each row's delivery position, so applying files in
-    batches in delivery order, all at once, or replaying an applied batch all
-    give the same table. Rejected files are listed in ``{target}_file_report``.
+def upsert_deliveries(spark: SparkSession, lines: DataFrame, target: str = "encounters_current",
+                      root: str | None = None, buckets: int = ID_BUCKETS) -> DataFrame:
+    """Upsert accepted encounter records into ``target`` by encounter_id, later deliveries winning.
+
+    The stored table is partitioned by a hash bucket of encounter_id and keeps
+    each row's delivery position. An upsert rewrites only the buckets that
+    incoming ids fall in, switching each to its new folder in one step, so
+    applying files in batches in delivery order, all at once, or replaying an
+    applied batch all give the same table. Rejected files are listed in
+    ``{target}_file_report``.
     """
     cols = SCHEMAS["encounters"].fieldNames()
+    bucket = F.pmod(F.xxhash64(F.col("encounter_id")), F.lit(buckets)).cast("int")
     publish(spark, delivered.file_report(lines, ["encounters"]), report_name(target), root)
-    incoming = delivered.accepted_rows(lines, "encounters").select(*cols, *VERSION_COLUMNS)
-    if spark.catalog.tableExists(target):
-        incoming = spark.table(target).select(*cols, *VERSION_COLUMNS).unionByName(incoming)
-    return publish(spark, latest_versions(incoming, "encounter_id", cols), target, root)
+    incoming = (delivered.accepted_rows(lines, "encounters").select(*cols, *VERSION_COLUMNS)
+                .withColumn(ID_BUCKET_COLUMN, bucket).checkpoint())
+    if not spark.catalog.tableExists(target):
+        latest = latest_versions(incoming, "encounter_id", cols).withColumn(ID_BUCKET_COLUMN, bucket)
+        return publish_partitioned(spark, latest, target, ID_BUCKET_COLUMN, root)
+    # At most ``buckets`` small integers reach the driver.
+    touched = [r[0] for r in incoming.select(ID_BUCKET_COLUMN).distinct().collect()]
+    stored = spark.table(target).where(F.col(ID_BUCKET_COLUMN).isin(touched))
+    both = stored.select(*cols, *VERSION_COLUMNS).unionByName(incoming.drop(ID_BUCKET_COLUMN))
+    latest = latest_versions(both, "encounter_id", cols).withColumn(ID_BUCKET_COLUMN, bucket)
+    return replace_partitions(spark, latest, target, ID_BUCKET_COLUMN, touched, root)
 
 
 def merge_encounter_deliveries(spark: SparkSession, root: str, target: str = "encounters_current",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carepath.plans import mart as mart_plan
 from carepath.plans.readmission import BUILD_TIME
-from carepath.sources.store import publish
+from carepath.sources.store import publish_partitioned, replace_partitions
 from carepath.sources.tables import read_clinical
 
 VALUE_COLUMNS = [c for c in mart_plan.MART_COLUMNS if c != "_loaded_at"]
@@ -51,23 +51,42 @@ def touched_encounter_ids(encounters: DataFrame, new_encounters: DataFrame, new_
     return encounters.join(patients, "patient_key", "left_semi").select("encounter_id").distinct()
 
 
+PATIENT_BUCKETS = 256
+BUCKET_COLUMN = "patient_bucket"
+
+
+def patient_bucket(buckets: int = PATIENT_BUCKETS):
+    return F.pmod(F.xxhash64(F.col("patient_key")), F.lit(buckets)).cast("int")
+
+
+def publish_keyed_mart(spark: SparkSession, mart: DataFrame, table: str, root: str | None = None,
+                       buckets: int = PATIENT_BUCKETS) -> DataFrame:
+    """Store an analyst table partitioned by patient bucket, ready for incremental updates."""
+    return publish_partitioned(spark, mart.withColumn(BUCKET_COLUMN, patient_bucket(buckets)), table,
+                               BUCKET_COLUMN, root)
+
+
 def refresh_mart_incrementally(spark: SparkSession, table: str, encounters: DataFrame, diagnoses: DataFrame,
                                vitals: DataFrame, new_encounters: DataFrame, new_diagnoses: DataFrame,
-                               new_vitals: DataFrame, now: str, root: str | None = None) -> DataFrame:
-    """Upsert the stored analyst ``table`` by encounter_id after new rows arrived.
+                               new_vitals: DataFrame, now: str, root: str | None = None,
+                               buckets: int = PATIENT_BUCKETS) -> DataFrame:
+    """Update the stored analyst ``table`` in place by encounter_id after new rows arrived.
 
+    ``table`` is partitioned by patient bucket (see ``publish_keyed_mart``);
     ``encounters``, ``diagnoses`` and ``vitals`` are the sources including the
     new rows. Rows of touched patients are recomputed from them; a recomputed
     row equal to the stored one keeps its ``_loaded_at``, a new or changed one
-    gets ``now``, and stored rows no longer produced are dropped. Rows of other
-    patients are kept as stored. The result is published as a new version, so
-    a stopped update leaves the table as it was and a rerun gives the same table.
+    gets ``now``, and stored rows no longer produced are dropped. Only the
+    buckets holding touched patients are rewritten, each switched to its new
+    folder in one step, so a stopped update can simply be run again.
     """
     ids = touched_encounter_ids(encounters, new_encounters, new_diagnoses, new_vitals).checkpoint()
     enc = encounters.join(ids, "encounter_id", "left_semi")
+    # At most ``buckets`` small integers reach the driver.
+    touched = [r[0] for r in enc.select(patient_bucket(buckets)).distinct().collect()]
     fresh = mart_plan.readmission_mart(enc, diagnoses.join(ids, "encounter_id", "left_semi"),
                                        vitals.join(ids, "encounter_id", "left_semi"), now)
-    stored = spark.table(table)
+    stored = spark.table(table).where(F.col(BUCKET_COLUMN).isin(touched))
     kept = stored.join(ids, "encounter_id", "left_anti")
     previous = stored.join(ids, "encounter_id", "left_semi").select(
         *[F.col(c).alias(f"__old_{c}") for c in VALUE_COLUMNS], F.col("_loaded_at").alias("__old_loaded_at"))
@@ -78,4 +97,7 @@ def refresh_mart_incrementally(spark: SparkSession, table: str, encounters: Data
         *VALUE_COLUMNS,
         F.when(F.col("__old_encounter_id").isNotNull() & same, F.col("__old_loaded_at"))
         .otherwise(F.col("_loaded_at")).alias("_loaded_at"))
-    return publish(spark, kept.select(*mart_plan.MART_COLUMNS).unionByName(merged), table, root)
+    contents = kept.select(*mart_plan.MART_COLUMNS).unionByName(merged).withColumn(
+        BUCKET_COLUMN, patient_bucket(buckets))
+    replace_partitions(spark, contents, table, BUCKET_COLUMN, touched, root)
+    return spark.table(table).select(*mart_plan.MART_COLUMNS)

@@ -10,6 +10,7 @@ version folders are kept for readers still scanning them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -59,3 +60,51 @@ def table_location(spark: SparkSession, table: str) -> str | None:
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"] if rows else None
+
+
+def publish_partitioned(spark: SparkSession, df: DataFrame, table: str, partition_col: str,
+                        root: str | None = None) -> DataFrame:
+    """Publish ``df`` as a new version of ``table`` partitioned by ``partition_col``."""
+    path = f"{(root or default_root(spark))}/{table}/v_{run_id()}"
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
+                            if f.name != partition_col)
+        part_type = df.schema[partition_col].dataType.simpleString()
+        spark.sql(f"CREATE TABLE {_quote(table)} ({columns}, `{partition_col}` {part_type}) USING parquet "
+                  f"PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition_col: str,
+                       values: list[int], root: str | None = None) -> DataFrame:
+    """Replace the listed integer partitions of ``table`` with the rows of ``df``.
+
+    ``df`` holds the complete new contents of those partitions. They are
+    written to fresh folders first; then each partition is switched to its new
+    folder (or dropped when it has no rows left), one atomic catalog change per
+    partition. Other partitions are not touched, and a stopped run leaves each
+    partition either old or new, so the update can simply be run again.
+    """
+    if not values:
+        return spark.table(table)
+    path = f"{(root or default_root(spark))}/{table}/parts_{run_id()}"
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    try:
+        written = {int(r[0]) for r in spark.read.parquet(path).select(partition_col).distinct().collect()}
+    except AnalysisException:
+        written = set()   # every listed partition became empty
+    name = _quote(table)
+    for v in sorted(values):
+        spec = f"PARTITION (`{partition_col}` = {int(v)})"
+        if v in written:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION '{path}/{partition_col}={v}'")
+            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{path}/{partition_col}={v}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

@@ -82,3 +82,16 @@ def test_text_files_become_lines(spark, tmp_path):
                     ("landing/vitals/a.csv", 3, "V2,E1,P1,2024-01-01,,")]
     report = delivered.file_report(lines, ["vitals"]).collect()
     assert report[0]["data_lines"] == 2 and report[0]["accepted"]
+
+
+def test_merge_in_batches_equals_merge_at_once(spark, tmp_path):
+    lines = spark.read.parquet(data_dir("odd") + "/source_files.parquet")
+    files = sorted(r[0] for r in lines.where("file_name LIKE 'landing/encounters/%'")
+                   .select("file_name").distinct().collect())
+    first = lines.where(lines.file_name.isin(files[:1]))
+    I.upsert_deliveries(spark, first, "merge_probe", str(tmp_path))
+    I.upsert_deliveries(spark, lines, "merge_probe", str(tmp_path))
+    again = I.upsert_deliveries(spark, first, "merge_probe", str(tmp_path))   # replay of an applied file
+    cols = ["encounter_id", "patient_key", "encounter_type", "admission_type", "admission_date", "discharge_date"]
+    once = I.merge_encounter_deliveries(spark, data_dir("odd"), "merge_probe_once", str(tmp_path))
+    assert again.select(*cols).exceptAll(once).count() == 0 and once.exceptAll(again.select(*cols)).count() == 0
