@@ -105,7 +105,6 @@ class MaintainedView:
                  recompute: Callable[["MaintainedView", DataFrame], DataFrame]):
         self.spark = spark
         self.state_path = state_path
-        self.tables = tables
         self.touched = touched
         self.recompute = recompute
         self.results = ScopedResults(f"{state_path}/results", [scope])
