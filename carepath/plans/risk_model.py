@@ -35,7 +35,7 @@ MODEL_TABLE_FOLDER = "models/readmission_risk"
 SCORES_TABLE = "readmission_risk_scores"
 
 FEATURES = ["dx_count", "avg_hr", "var_hr", "avg_spo2", "var_spo2", "min_spo2", "has_vitals", "is_open",
-            "stay_hours", "is_emergency", "is_urgent", "is_inpatient", "prior_stays", "hours_since_previous"]
+            "stay_hours", "is_emergency", "is_urgent", "prior_stays", "hours_since_previous"]
 
 
 
@@ -51,7 +51,7 @@ def risk_features(encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame
     """One row per index stay: label, admission time in microseconds and the feature columns."""
     mart = mart_plan.readmission_mart(encounters, diagnoses, vitals, BUILD_TIME)
     history = order_stays(enc_ops.unambiguous_encounters(encounters)).select(
-        "encounter_id", "encounter_type", (F.col("stay_number") - 1).alias("prior_stays"),
+        "encounter_id", (F.col("stay_number") - 1).alias("prior_stays"),
         hours_between(F.col("prev.discharge_date"), F.col("admission_date")).alias("hours_since_previous"))
     rows = mart.join(history, "encounter_id", "inner")
     return rows.select(
@@ -66,7 +66,6 @@ def risk_features(encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame
         F.coalesce(hours_between(F.col("admission_date"), F.col("discharge_date")), F.lit(-1.0)).alias("stay_hours"),
         (F.col("admission_type") == "Emergency").cast("double").alias("is_emergency"),
         (F.col("admission_type") == "Urgent").cast("double").alias("is_urgent"),
-        (F.col("encounter_type") == "Inpatient").cast("double").alias("is_inpatient"),
         F.col("prior_stays").cast("double").alias("prior_stays"),
         F.coalesce(F.col("hours_since_previous"), F.lit(-1.0)).alias("hours_since_previous"),
     )
