@@ -90,9 +90,17 @@ def refresh_mart_incrementally(spark: SparkSession, table: str, encounters: Data
     kept = stored.join(ids, "encounter_id", "left_anti")
     previous = stored.join(ids, "encounter_id", "left_semi").select(
         *[F.col(c).alias(f"__old_{c}") for c in VALUE_COLUMNS], F.col("_loaded_at").alias("__old_loaded_at"))
+    # Averages and variances summed in another order differ in the last bits;
+    # such a row counts as unchanged.
+    doubles = {f.name for f in fresh.schema.fields if f.dataType.typeName() == "double"}
     same = F.lit(True)
     for c in VALUE_COLUMNS:
-        same = same & F.col(c).eqNullSafe(F.col(f"__old_{c}"))
+        new_value, old_value = F.col(c), F.col(f"__old_{c}")
+        if c in doubles:
+            close = F.abs(new_value - old_value) <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(old_value))
+            same = same & (new_value.eqNullSafe(old_value) | F.coalesce(close, F.lit(False)))
+        else:
+            same = same & new_value.eqNullSafe(old_value)
     merged = fresh.join(previous, F.col("encounter_id") == F.col("__old_encounter_id"), "left").select(
         *VALUE_COLUMNS,
         F.when(F.col("__old_encounter_id").isNotNull() & same, F.col("__old_loaded_at"))
