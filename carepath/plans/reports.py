@@ -97,6 +97,50 @@ def readmission_rate_by_encounter_type(spark: SparkSession, root: str) -> DataFr
     return rate_by(flags, "encounter_type", F.col("discharge_date").isNull().alias("is_open"))
 
 
+PRIOR_STAY_DAYS = 365
+
+
+def with_prior_stays(index: DataFrame, days: int = PRIOR_STAY_DAYS) -> DataFrame:
+    """Add ``prior_stays``: the patient's index stays admitted on one of the ``days`` days before this admission's day.
+
+    Days are calendar days of ``admission_date``; stays on the same day are not
+    prior to each other. Stays without a patient key or admission time have 0.
+    Stays are first counted per (patient, admission day) and the running sum
+    runs over those daily counts, so one window partition holds at most one
+    row per admission day of a patient, however many stays that patient has.
+    """
+    day = F.unix_date(F.to_date("admission_date"))
+    daily = (index.where(F.col("patient_key").isNotNull() & F.col("admission_date").isNotNull())
+             .groupBy("patient_key", day.alias("__day")).agg(F.count(F.lit(1)).alias("__stays")))
+    running = Window.partitionBy("patient_key").orderBy("__day").rangeBetween(-days, -1)
+    prior = daily.select("patient_key", "__day",
+                         F.coalesce(F.sum("__stays").over(running), F.lit(0)).alias("prior_stays"))
+    return (index.withColumn("__day", day).join(prior, ["patient_key", "__day"], "left")
+            .withColumn("prior_stays", F.coalesce("prior_stays", F.lit(0)).cast("long")).drop("__day"))
+
+
+READMISSION_RATE_BY_PRIOR_STAYS_SQL = INDEX_SQL + f""", prior AS (
+  SELECT i.encounter_id, count(p.encounter_id) AS prior_stays
+  FROM idx i LEFT JOIN idx p ON p.patient_key = i.patient_key
+   AND CAST(p.admission_date AS DATE) >= CAST(i.admission_date AS DATE) - {PRIOR_STAY_DAYS}
+   AND CAST(p.admission_date AS DATE) < CAST(i.admission_date AS DATE)
+  GROUP BY i.encounter_id)
+SELECT prior_stays, count(*) AS index_count, count(*) FILTER (WHERE is_readmitted) AS readmitted_count,
+  (count(*) FILTER (WHERE is_readmitted))::DOUBLE / count(*) AS readmission_rate
+FROM flags JOIN prior USING (encounter_id) GROUP BY 1"""
+
+
+def readmission_rate_by_prior_stays(spark: SparkSession, root: str, days: int = PRIOR_STAY_DAYS) -> DataFrame:
+    """Readmission rate by how many index stays the patient had in the year before admission.
+
+    Columns: prior_stays, index_count, readmitted_count, readmission_rate.
+    Frequent users of the hospital are the usual high-risk group; this shows
+    how the rate climbs with the count.
+    """
+    flags, _ = _flagged_index(spark, root)
+    return rate_by(with_prior_stays(flags, days), "prior_stays")
+
+
 DAYS_TO_READMISSION_DISTRIBUTION_SQL = INDEX_SQL + """, d AS (SELECT range::BIGINT AS days FROM range(31)),
 c AS (SELECT days_to_readmission AS days, count(*) AS n FROM flags WHERE is_readmitted GROUP BY 1)
 SELECT d.days AS days_to_readmission, coalesce(c.n, 0)::BIGINT AS encounter_count,

@@ -26,6 +26,7 @@ JOBS = [
     (P.vitals_daily_summary, P.VITALS_DAILY_SUMMARY_SQL),
     (P.final_window_coverage, P.FINAL_WINDOW_COVERAGE_SQL),
     (P.follow_up_censoring, P.FOLLOW_UP_CENSORING_SQL),
+    (P.readmission_rate_by_prior_stays, P.READMISSION_RATE_BY_PRIOR_STAYS_SQL),
 ]
 
 
