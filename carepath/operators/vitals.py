@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepath.functions.timefns import sub_hours
+from carepath.functions.timefns import hours_between, sub_hours
 
 VITAL_COLUMNS = ["vital_id", "encounter_id", "patient_key", "recorded_at", "heart_rate", "sp_02"]
 FINAL_HOURS = 24
@@ -86,6 +86,25 @@ def window_stats(window_rows: DataFrame) -> DataFrame:
     )
 
 
+TREND_ORIGIN = "2000-01-01 00:00:00"
+
+
+def window_trends(window_rows: DataFrame) -> DataFrame:
+    """Least-squares slope per hour of heart rate and SpO2 per stay, with the readings each used.
+
+    Each measure skips its own NULLs; the slope is NULL with fewer than two
+    distinct reading times. The aggregate merges partial sums, so a stay with
+    millions of readings never sits in one task whole.
+    """
+    hours = hours_between(F.lit(TREND_ORIGIN).cast("timestamp_ntz"), F.col("recorded_at"))
+    return window_rows.withColumn("__hours", hours).groupBy("encounter_id").agg(
+        F.regr_slope("heart_rate", "__hours").alias("heart_rate_slope_per_hour"),
+        F.count("heart_rate").alias("heart_rate_readings"),
+        F.regr_slope("sp_02", "__hours").alias("spo2_slope_per_hour"),
+        F.count("sp_02").alias("spo2_readings"),
+    )
+
+
 def vitals_final_24h(index: DataFrame, vitals: DataFrame, hours: int = FINAL_HOURS) -> DataFrame:
     """Statistics over each index stay's final ``hours`` of readings."""
     return window_stats(vitals_in_window(encounter_end(index, vitals), vitals, hours))

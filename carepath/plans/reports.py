@@ -337,6 +337,27 @@ def vitals_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         F.max("heart_rate").alias("heart_rate_max"), F.min("sp_02").alias("sp_02_min"))
 
 
+VITALS_TREND_FINAL_24H_SQL = INDEX_SQL + f"""SELECT encounter_id,
+  regr_slope(heart_rate, x) AS heart_rate_slope_per_hour, count(heart_rate) AS heart_rate_readings,
+  regr_slope(sp_02, x) AS spo2_slope_per_hour, count(sp_02) AS spo2_readings
+FROM (SELECT *, epoch_us(recorded_at - TIMESTAMP '{vit_ops.TREND_ORIGIN}') / 3.6e9 AS x FROM win)
+GROUP BY encounter_id"""
+
+
+def vitals_trend_final_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Per index stay with readings, how heart rate and SpO2 moved over the final 24 hours.
+
+    The least-squares slope per hour of each measure over the distinct
+    readings in the window, with the number of readings behind it; a falling
+    SpO2 or climbing heart rate just before discharge flags an unstable
+    patient. Columns: encounter_id, heart_rate_slope_per_hour,
+    heart_rate_readings, spo2_slope_per_hour, spo2_readings.
+    """
+    vitals = read_table(spark, root, "vitals")
+    index = enc_ops.index_encounters(read_table(spark, root, "encounters"))
+    return vit_ops.window_trends(vit_ops.vitals_in_window(vit_ops.encounter_end(index, vitals), vitals))
+
+
 FINAL_WINDOW_COVERAGE_SQL = INDEX_SQL + """, wc AS (SELECT encounter_id, count(*) AS n,
   count(heart_rate) AS hr, count(sp_02) AS sp FROM win GROUP BY 1)
 SELECT strftime(idx.admission_date, '%Y-%m') AS admission_month, count(*) AS index_count,

@@ -27,6 +27,7 @@ JOBS = [
     (P.final_window_coverage, P.FINAL_WINDOW_COVERAGE_SQL),
     (P.follow_up_censoring, P.FOLLOW_UP_CENSORING_SQL),
     (P.readmission_rate_by_prior_stays, P.READMISSION_RATE_BY_PRIOR_STAYS_SQL),
+    (P.vitals_trend_final_24h, P.VITALS_TREND_FINAL_24H_SQL),
 ]
 
 
