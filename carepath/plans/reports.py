@@ -141,6 +141,47 @@ def readmission_rate_by_prior_stays(spark: SparkSession, root: str, days: int =
     return rate_by(with_prior_stays(flags, days), "prior_stays")
 
 
+FIRST_YEAR_DAYS = 365
+
+FIRST_YEAR_RETURNS_BY_COHORT_SQL = INDEX_SQL + f""", p AS (
+  SELECT patient_key, min(admission_date) AS first_at,
+         min(admission_date) FILTER (WHERE is_readmitted) AS first_returned_at
+  FROM idx JOIN flags USING (encounter_id)
+  WHERE patient_key IS NOT NULL AND admission_date IS NOT NULL GROUP BY 1)
+SELECT strftime(first_at, '%Y') || '-Q' || quarter(first_at) AS first_quarter, count(*) AS patients,
+  count(*) FILTER (WHERE first_returned_at <= first_at + INTERVAL {FIRST_YEAR_DAYS} DAY) AS patients_with_return,
+  (count(*) FILTER (WHERE first_returned_at <= first_at + INTERVAL {FIRST_YEAR_DAYS} DAY))::DOUBLE / count(*)
+    AS return_share
+FROM p GROUP BY 1"""
+
+
+def first_year_returns_by_cohort(spark: SparkSession, root: str, days: int = FIRST_YEAR_DAYS) -> DataFrame:
+    """Share of patients with a 30-day return in their first year, per quarter of first admission.
+
+    A patient's first year runs from their first index admission to ``days``
+    days later (time of day kept); the patient counts when an index stay
+    admitted in it was followed by a return. Patient keys are taken as given;
+    stays without one are left out. Columns: first_quarter ('YYYY-Qn'),
+    patients, patients_with_return, return_share.
+
+    Per patient this is two minimums (first admission, first admission of a
+    stay with a return) in one grouped aggregation with partial aggregation,
+    so a patient with a huge history adds no join and no hot task.
+    """
+    flags, _ = _flagged_index(spark, root)
+    admitted = F.col("admission_date")
+    per_patient = (flags.where(F.col("patient_key").isNotNull() & admitted.isNotNull())
+                   .groupBy("patient_key")
+                   .agg(F.min(admitted).alias("first_at"),
+                        F.min(F.when(F.col("is_readmitted"), admitted)).alias("first_returned_at")))
+    first = F.col("first_at")
+    quarter = F.concat(F.year(first).cast("string"), F.lit("-Q"), F.quarter(first).cast("string"))
+    returned = F.col("first_returned_at") <= add_days(first, days)
+    return (per_patient.groupBy(quarter.alias("first_quarter"))
+            .agg(F.count(F.lit(1)).alias("patients"), F.count_if(returned).alias("patients_with_return"))
+            .withColumn("return_share", (F.col("patients_with_return") / F.col("patients")).cast("double")))
+
+
 DAYS_TO_READMISSION_DISTRIBUTION_SQL = INDEX_SQL + """, d AS (SELECT range::BIGINT AS days FROM range(31)),
 c AS (SELECT days_to_readmission AS days, count(*) AS n FROM flags WHERE is_readmitted GROUP BY 1)
 SELECT d.days AS days_to_readmission, coalesce(c.n, 0)::BIGINT AS encounter_count,

@@ -28,6 +28,7 @@ JOBS = [
     (P.follow_up_censoring, P.FOLLOW_UP_CENSORING_SQL),
     (P.readmission_rate_by_prior_stays, P.READMISSION_RATE_BY_PRIOR_STAYS_SQL),
     (P.vitals_trend_final_24h, P.VITALS_TREND_FINAL_24H_SQL),
+    (P.first_year_returns_by_cohort, P.FIRST_YEAR_RETURNS_BY_COHORT_SQL),
 ]
 
 
