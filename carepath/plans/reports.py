@@ -100,14 +100,17 @@ def readmission_rate_by_encounter_type(spark: SparkSession, root: str) -> DataFr
 PRIOR_STAY_DAYS = 365
 
 
-def with_prior_stays(index: DataFrame, days: int = PRIOR_STAY_DAYS) -> DataFrame:
-    """Add ``prior_stays``: the patient's index stays admitted on one of the ``days`` days before this admission's day.
+def with_prior_stays(rows: DataFrame, index: DataFrame, days: int = PRIOR_STAY_DAYS) -> DataFrame:
+    """Add ``prior_stays`` to index-stay ``rows``: the patient's stays in ``index``
+    admitted on one of the ``days`` days before this admission's day.
 
     Days are calendar days of ``admission_date``; stays on the same day are not
     prior to each other. Stays without a patient key or admission time have 0.
     Stays are first counted per (patient, admission day) and the running sum
     runs over those daily counts, so one window partition holds at most one
     row per admission day of a patient, however many stays that patient has.
+    The counts come from ``index`` alone, so whatever was joined onto ``rows``
+    is not computed twice.
     """
     day = F.unix_date(F.to_date("admission_date"))
     daily = (index.where(F.col("patient_key").isNotNull() & F.col("admission_date").isNotNull())
@@ -115,7 +118,7 @@ def with_prior_stays(index: DataFrame, days: int = PRIOR_STAY_DAYS) -> DataFrame
     running = Window.partitionBy("patient_key").orderBy("__day").rangeBetween(-days, -1)
     prior = daily.select("patient_key", "__day",
                          F.coalesce(F.sum("__stays").over(running), F.lit(0)).alias("prior_stays"))
-    return (index.withColumn("__day", day).join(prior, ["patient_key", "__day"], "left")
+    return (rows.withColumn("__day", day).join(prior, ["patient_key", "__day"], "left")
             .withColumn("prior_stays", F.coalesce("prior_stays", F.lit(0)).cast("long")).drop("__day"))
 
 
@@ -138,7 +141,8 @@ def readmission_rate_by_prior_stays(spark: SparkSession, root: str, days: int =
     how the rate climbs with the count.
     """
     flags, _ = _flagged_index(spark, root)
-    return rate_by(with_prior_stays(flags, days), "prior_stays")
+    index = enc_ops.index_encounters(read_table(spark, root, "encounters"))
+    return rate_by(with_prior_stays(flags, index, days), "prior_stays")
 
 
 FIRST_YEAR_DAYS = 365
