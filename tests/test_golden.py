@@ -144,3 +144,42 @@ def test_conflicting_copies_are_left_out(spark):
                   ("B", "P", "Inpatient", "Urgent", "2023-06-05 08:00:00", "2023-06-06 08:00:00")]
     mart = _mart(spark, encounters, {}, [])
     assert set(mart) == {"A"} and mart["A"]["is_readmitted"] is False
+
+
+def test_prior_stay_count_edges(spark):
+    from carepath.operators.encounters import index_encounters
+    from carepath.plans.reports import with_prior_stays
+    encounters = [("A", "P", "Inpatient", "Urgent", "2023-01-01 23:00:00", "2023-01-02 08:00:00"),
+                  ("B", "P", "Inpatient", "Urgent", "2023-01-01 01:00:00", "2023-01-01 08:00:00"),
+                  ("C", "P", "Inpatient", "Elective", "2023-06-01 08:00:00", "2023-06-02 08:00:00"),
+                  ("D", "P", "Inpatient", "Urgent", "2024-01-01 00:00:00", "2024-01-02 08:00:00"),
+                  ("E", "P", "Inpatient", "Urgent", "2024-01-02 00:00:00", "2024-01-03 08:00:00"),
+                  ("F", "P", "Inpatient", "Urgent", "2024-01-02 12:00:00", None),
+                  ("G", "Q", "Inpatient", "Urgent", "2023-12-31 08:00:00", "2024-01-01 08:00:00"),
+                  ("H", None, "Inpatient", "Urgent", "2024-01-01 08:00:00", None),
+                  ("I", None, "Inpatient", "Urgent", "2024-01-02 08:00:00", None)]
+    from pyspark.sql.types import StructField, StructType
+    nullable = StructType([StructField(f.name, f.dataType, True) for f in ENCOUNTERS_SCHEMA.fields])
+    enc = spark.createDataFrame([(e, p, et, at, T(a), T(d) if d else None)
+                                 for e, p, et, at, a, d in encounters], nullable)
+    index = index_encounters(enc)
+    got = {r["encounter_id"]: r["prior_stays"] for r in with_prior_stays(index, index).collect()}
+    # 2023-01-01 is exactly 365 days before 2024-01-01 and 366 before 2024-01-02; the same day never counts,
+    # elective stays are not index stays, and stays without a patient key have no history.
+    assert got == {"A": 0, "B": 0, "D": 2, "E": 1, "F": 1, "G": 0, "H": 0, "I": 0}
+
+
+def test_trend_slopes(spark):
+    from carepath.operators.vitals import window_trends
+    readings = [("A", "2023-06-01 08:00:00", 80, 98), ("A", "2023-06-01 10:00:00", 90, None),
+                ("A", "2023-06-01 12:00:00", 100, 94),
+                ("B", "2023-06-01 08:00:00", 70, 95), ("B", "2023-06-01 08:00:00", 74, 97),
+                ("C", "2023-06-01 08:00:00", 70, None)]
+    _, _, vit = _frames(spark, [], {}, readings)
+    got = {r["encounter_id"]: r for r in window_trends(vit).collect()}
+    a, b, c = got["A"], got["B"], got["C"]
+    assert a["heart_rate_slope_per_hour"] == pytest.approx(5.0) and a["heart_rate_readings"] == 3
+    assert a["spo2_slope_per_hour"] == pytest.approx(-1.0) and a["spo2_readings"] == 2
+    # Readings at one instant, or a single one, give no slope.
+    assert b["heart_rate_slope_per_hour"] is None and b["heart_rate_readings"] == 2
+    assert c["heart_rate_slope_per_hour"] is None and c["spo2_slope_per_hour"] is None and c["spo2_readings"] == 0
