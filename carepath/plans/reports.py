@@ -186,6 +186,27 @@ def first_year_returns_by_cohort(spark: SparkSession, root: str, days: int = FIR
             .withColumn("return_share", (F.col("patients_with_return") / F.col("patients")).cast("double")))
 
 
+READMISSION_RATE_BY_DISCHARGE_WEEKDAY_SQL = INDEX_SQL + """SELECT isodow(discharge_date) AS discharge_weekday,
+  strftime(discharge_date, '%a') AS weekday_name, count(*) AS index_count,
+  count(*) FILTER (WHERE is_readmitted) AS readmitted_count,
+  (count(*) FILTER (WHERE is_readmitted))::DOUBLE / count(*) AS readmission_rate
+FROM idx JOIN flags USING (encounter_id) WHERE discharge_date IS NOT NULL GROUP BY 1, 2"""
+
+
+def readmission_rate_by_discharge_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Readmission rate of discharged index stays by the weekday of discharge.
+
+    Columns: discharge_weekday (1 = Monday .. 7 = Sunday), weekday_name
+    ('Mon' .. 'Sun'), index_count, readmitted_count, readmission_rate. Weekend
+    discharges, with thinner follow-up staffing, are a common suspect.
+    """
+    flags, _ = _flagged_index(spark, root)
+    discharged = F.col("discharge_date")
+    iso_weekday = (F.dayofweek(discharged) + F.lit(5)) % F.lit(7) + F.lit(1)
+    return rate_by(flags.where(discharged.isNotNull()), iso_weekday.alias("discharge_weekday"),
+                   F.date_format(discharged, "EEE").alias("weekday_name"))
+
+
 DAYS_TO_READMISSION_DISTRIBUTION_SQL = INDEX_SQL + """, d AS (SELECT range::BIGINT AS days FROM range(31)),
 c AS (SELECT days_to_readmission AS days, count(*) AS n FROM flags WHERE is_readmitted GROUP BY 1)
 SELECT d.days AS days_to_readmission, coalesce(c.n, 0)::BIGINT AS encounter_count,

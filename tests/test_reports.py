@@ -29,6 +29,7 @@ JOBS = [
     (P.readmission_rate_by_prior_stays, P.READMISSION_RATE_BY_PRIOR_STAYS_SQL),
     (P.vitals_trend_final_24h, P.VITALS_TREND_FINAL_24H_SQL),
     (P.first_year_returns_by_cohort, P.FIRST_YEAR_RETURNS_BY_COHORT_SQL),
+    (P.readmission_rate_by_discharge_weekday, P.READMISSION_RATE_BY_DISCHARGE_WEEKDAY_SQL),
 ]
 
 
