@@ -41,9 +41,11 @@ def last_readings(vitals: DataFrame) -> DataFrame:
 
 def hot_stays(vitals: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """Stays holding more than ``share`` of all readings: at most ``1 / share`` rows."""
-    stats = reading_stats(vitals)
-    total = stats.agg(F.sum("readings")).scalar()
-    return stats.where(F.col("readings") > total * F.lit(share)).select("encounter_id")
+    # The total needs no column values: a Parquet scan answers it from row counts
+    # without decoding any column. The per-stay counts below are the same
+    # aggregate as ``last_readings``, so the main query computes them once.
+    total = vitals.count()
+    return reading_stats(vitals).where(F.col("readings") > F.lit(total * share)).select("encounter_id")
 
 
 def encounter_end(index: DataFrame, vitals: DataFrame) -> DataFrame:
@@ -58,15 +60,19 @@ def encounter_end(index: DataFrame, vitals: DataFrame) -> DataFrame:
                     F.coalesce("discharge_date", "last_reading_at").alias("end_of_encounter")))
 
 
-def vitals_in_window(ends: DataFrame, vitals: DataFrame, hours: int = FINAL_HOURS) -> DataFrame:
+def vitals_in_window(ends: DataFrame, vitals: DataFrame, hours: int = FINAL_HOURS,
+                     hot_share: float = HOT_SHARE) -> DataFrame:
     """Distinct readings with end - ``hours`` <= recorded_at <= end, both ends included.
 
     Returns all six reading columns; stays with a NULL end give no rows.
+    Stays holding more than ``hot_share`` of all readings take the broadcast path.
     """
+    if not 0 < hot_share <= 1:
+        raise ValueError("hot_share must lie in (0, 1]")
     end = F.col("end_of_encounter")
     known = ends.where(end.isNotNull()).select("encounter_id", "end_of_encounter")
-    hot = F.broadcast(hot_stays(vitals))
-    # Bounded by 1 / HOT_SHARE rows, so the broadcast cannot grow with the data.
+    hot = F.broadcast(hot_stays(vitals, hot_share))
+    # Bounded by 1 / hot_share rows, so the broadcast cannot grow with the data.
     hot_ends = F.broadcast(known.join(hot, "encounter_id", "left_semi"))
     in_window = (F.col("recorded_at") >= sub_hours(end, hours)) & (F.col("recorded_at") <= end)
     hot_rows = vitals.join(hot_ends, "encounter_id", "inner").where(in_window)
