@@ -6,6 +6,10 @@ levels: a window over (patient, admission day) ranks stays inside each day,
 and a much smaller per-day summary, one row per patient and day with stays,
 carries the running count and the last stay of earlier days. Joining the two
 gives global positions with no task holding more than one patient-day.
+
+Counts of a patient's stays in a trailing window of days use the same idea:
+stays are counted per (patient, day) first, and the window runs over those
+daily counts.
 """
 
 from __future__ import annotations
@@ -42,3 +46,25 @@ def order_stays(stays: DataFrame) -> DataFrame:
         F.col("stay_count").cast("long").alias("stay_count"),
         F.coalesce("__local_prev", "__prev_day_last").alias("prev"),
     )
+
+
+def with_prior_stays(rows: DataFrame, index: DataFrame, days: int = 365) -> DataFrame:
+    """Add ``prior_stays`` to ``rows``: the patient's ``index`` stays admitted in the ``days`` days before.
+
+    A stay counts when it was admitted on one of the ``days`` calendar days
+    before this admission's day. Days are calendar days of ``admission_date``; stays on the same day are not
+    prior to each other. Stays without a patient key or admission time have 0.
+    Stays are first counted per (patient, admission day) and the running sum
+    runs over those daily counts, so one window partition holds at most one
+    row per admission day of a patient, however many stays that patient has.
+    The counts come from ``index`` alone, so whatever was joined onto ``rows``
+    is not computed twice.
+    """
+    day = F.unix_date(F.to_date("admission_date"))
+    daily = (index.where(F.col("patient_key").isNotNull() & F.col("admission_date").isNotNull())
+             .groupBy("patient_key", day.alias("__day")).agg(F.count(F.lit(1)).alias("__stays")))
+    running = Window.partitionBy("patient_key").orderBy("__day").rangeBetween(-days, -1)
+    prior = daily.select("patient_key", "__day",
+                         F.coalesce(F.sum("__stays").over(running), F.lit(0)).alias("prior_stays"))
+    return (rows.withColumn("__day", day).join(prior, ["patient_key", "__day"], "left")
+            .withColumn("prior_stays", F.coalesce("prior_stays", F.lit(0)).cast("long")).drop("__day"))

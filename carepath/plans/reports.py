@@ -16,7 +16,7 @@ from carepath.operators import diagnoses as dx_ops
 from carepath.operators import encounters as enc_ops
 from carepath.operators import returns as ret_ops
 from carepath.operators import vitals as vit_ops
-from carepath.operators.timeline import order_stays
+from carepath.operators.timeline import order_stays, with_prior_stays
 from carepath.plans import mart as mart_plan
 from carepath.plans.readmission import BUILD_TIME, INDEX_SQL
 from carepath.sources.tables import read_clinical, read_table
@@ -100,28 +100,6 @@ def readmission_rate_by_encounter_type(spark: SparkSession, root: str) -> DataFr
 PRIOR_STAY_DAYS = 365
 
 
-def with_prior_stays(rows: DataFrame, index: DataFrame, days: int = PRIOR_STAY_DAYS) -> DataFrame:
-    """Add ``prior_stays`` to index-stay ``rows``: the patient's stays in ``index``
-    admitted on one of the ``days`` days before this admission's day.
-
-    Days are calendar days of ``admission_date``; stays on the same day are not
-    prior to each other. Stays without a patient key or admission time have 0.
-    Stays are first counted per (patient, admission day) and the running sum
-    runs over those daily counts, so one window partition holds at most one
-    row per admission day of a patient, however many stays that patient has.
-    The counts come from ``index`` alone, so whatever was joined onto ``rows``
-    is not computed twice.
-    """
-    day = F.unix_date(F.to_date("admission_date"))
-    daily = (index.where(F.col("patient_key").isNotNull() & F.col("admission_date").isNotNull())
-             .groupBy("patient_key", day.alias("__day")).agg(F.count(F.lit(1)).alias("__stays")))
-    running = Window.partitionBy("patient_key").orderBy("__day").rangeBetween(-days, -1)
-    prior = daily.select("patient_key", "__day",
-                         F.coalesce(F.sum("__stays").over(running), F.lit(0)).alias("prior_stays"))
-    return (rows.withColumn("__day", day).join(prior, ["patient_key", "__day"], "left")
-            .withColumn("prior_stays", F.coalesce("prior_stays", F.lit(0)).cast("long")).drop("__day"))
-
-
 READMISSION_RATE_BY_PRIOR_STAYS_SQL = INDEX_SQL + f""", prior AS (
   SELECT i.encounter_id, count(p.encounter_id) AS prior_stays
   FROM idx i LEFT JOIN idx p ON p.patient_key = i.patient_key

@@ -148,7 +148,7 @@ def test_conflicting_copies_are_left_out(spark):
 
 def test_prior_stay_count_edges(spark):
     from carepath.operators.encounters import index_encounters
-    from carepath.plans.reports import with_prior_stays
+    from carepath.operators.timeline import with_prior_stays
     encounters = [("A", "P", "Inpatient", "Urgent", "2023-01-01 23:00:00", "2023-01-02 08:00:00"),
                   ("B", "P", "Inpatient", "Urgent", "2023-01-01 01:00:00", "2023-01-01 08:00:00"),
                   ("C", "P", "Inpatient", "Elective", "2023-06-01 08:00:00", "2023-06-02 08:00:00"),
