@@ -41,11 +41,11 @@ def last_readings(vitals: DataFrame) -> DataFrame:
 
 def hot_stays(vitals: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """Stays holding more than ``share`` of all readings: at most ``1 / share`` rows."""
-    # The total needs no column values: a Parquet scan answers it from row counts
-    # without decoding any column. The per-stay counts below are the same
-    # aggregate as ``last_readings``, so the main query computes them once.
-    total = vitals.count()
-    return reading_stats(vitals).where(F.col("readings") > F.lit(total * share)).select("encounter_id")
+    # ``scalar()`` is a lazy scalar subquery over the same per-stay counts as
+    # ``last_readings``: building the plan runs no job.
+    stats = reading_stats(vitals)
+    total = stats.agg(F.sum("readings")).scalar()
+    return stats.where(F.col("readings") > total * F.lit(share)).select("encounter_id")
 
 
 def encounter_end(index: DataFrame, vitals: DataFrame) -> DataFrame:

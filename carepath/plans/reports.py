@@ -129,28 +129,44 @@ FIRST_YEAR_RETURNS_BY_COHORT_SQL = INDEX_SQL + f""", p AS (
   SELECT patient_key, min(admission_date) AS first_at,
          min(admission_date) FILTER (WHERE is_readmitted) AS first_returned_at
   FROM idx JOIN flags USING (encounter_id)
-  WHERE patient_key IS NOT NULL AND admission_date IS NOT NULL GROUP BY 1)
-SELECT strftime(first_at, '%Y') || '-Q' || quarter(first_at) AS first_quarter, count(*) AS patients,
-  count(*) FILTER (WHERE first_returned_at <= first_at + INTERVAL {FIRST_YEAR_DAYS} DAY) AS patients_with_return,
-  (count(*) FILTER (WHERE first_returned_at <= first_at + INTERVAL {FIRST_YEAR_DAYS} DAY))::DOUBLE / count(*)
-    AS return_share
-FROM p GROUP BY 1"""
-
-
-def first_year_returns_by_cohort(spark: SparkSession, root: str, days: int = FIRST_YEAR_DAYS) -> DataFrame:
+  WHERE patient_key IS NOT NULL AND admission_date IS NOT NULL GROUP BY 1),
+h AS (SELECT max(admission_date) AS horizon FROM encounters),
+q AS (SELECT strftime(first_at, '%Y') || '-Q' || quarter(first_at) AS first_quarter,
+  coalesce(first_returned_at <= first_at + INTERVAL {FIRST_YEAR_DAYS} DAY, false) AS returned,
+  first_at + INTERVAL {FIRST_YEAR_DAYS + ret_ops.WINDOW_DAYS} DAY <= h.horizon AS followed
+  FROM p, h)
+SELECT first_quarter, count(*) AS patients, count(*) FILTER (WHERE returned) AS patients_with_return,
+  (count(*) FILTER (WHERE returned))::DOUBLE / count(*) AS return_share,
+  count(*) FILTER (WHERE followed) AS followed_patients,
+  count(*) FILTER (WHERE followed AND returned) AS followed_with_return,
+  CASE WHEN count(*) FILTER (WHERE followed) > 0 THEN
+    (count(*) FILTER (WHERE followed AND returned))::DOUBLE / count(*) FILTER (WHERE followed) END
+    AS followed_return_share
+FROM q GROUP BY 1"""
+
+
+def first_year_returns_by_cohort(spark: SparkSession, root: str, days: int = FIRST_YEAR_DAYS,
+                                 window_days: int = ret_ops.WINDOW_DAYS) -> DataFrame:
     """Share of patients with a 30-day return in their first year, per quarter of first admission.
 
     A patient's first year runs from their first index admission to ``days``
     days later (time of day kept); the patient counts when an index stay
     admitted in it was followed by a return. Patient keys are taken as given;
-    stays without one are left out. Columns: first_quarter ('YYYY-Qn'),
-    patients, patients_with_return, return_share.
+    stays without one are left out. A patient is followed when the data
+    (the newest admission of any stay) reach ``days + window_days`` days past
+    the first admission, so recent quarters, still short of follow-up, can be
+    told apart. Columns: first_quarter ('YYYY-Qn'), patients,
+    patients_with_return, return_share, followed_patients,
+    followed_with_return, followed_return_share (NULL without followed
+    patients).
 
     Per patient this is two minimums (first admission, first admission of a
     stay with a return) in one grouped aggregation with partial aggregation,
     so a patient with a huge history adds no join and no hot task.
     """
     flags, _ = _flagged_index(spark, root)
+    # A lazy scalar subquery: the newest admission of any stay.
+    horizon = read_table(spark, root, "encounters").agg(F.max("admission_date")).scalar()
     admitted = F.col("admission_date")
     per_patient = (flags.where(F.col("patient_key").isNotNull() & admitted.isNotNull())
                    .groupBy("patient_key")
@@ -158,10 +174,18 @@ def first_year_returns_by_cohort(spark: SparkSession, root: str, days: int = FIR
                         F.min(F.when(F.col("is_readmitted"), admitted)).alias("first_returned_at")))
     first = F.col("first_at")
     quarter = F.concat(F.year(first).cast("string"), F.lit("-Q"), F.quarter(first).cast("string"))
-    returned = F.col("first_returned_at") <= add_days(first, days)
-    return (per_patient.groupBy(quarter.alias("first_quarter"))
-            .agg(F.count(F.lit(1)).alias("patients"), F.count_if(returned).alias("patients_with_return"))
-            .withColumn("return_share", (F.col("patients_with_return") / F.col("patients")).cast("double")))
+    returned = F.coalesce(F.col("first_returned_at") <= add_days(first, days), F.lit(False))
+    followed = F.coalesce(add_days(first, days + window_days) <= horizon, F.lit(False))
+    counts = per_patient.groupBy(quarter.alias("first_quarter")).agg(
+        F.count(F.lit(1)).alias("patients"), F.count_if(returned).alias("patients_with_return"),
+        F.count_if(followed).alias("followed_patients"),
+        F.count_if(followed & returned).alias("followed_with_return"))
+    return counts.select(
+        "first_quarter", "patients", "patients_with_return",
+        (F.col("patients_with_return") / F.col("patients")).cast("double").alias("return_share"),
+        "followed_patients", "followed_with_return",
+        F.when(F.col("followed_patients") > 0, F.col("followed_with_return") / F.col("followed_patients"))
+        .cast("double").alias("followed_return_share"))
 
 
 READMISSION_RATE_BY_DISCHARGE_WEEKDAY_SQL = INDEX_SQL + """SELECT isodow(discharge_date) AS discharge_weekday,
