@@ -183,3 +183,33 @@ def test_trend_slopes(spark):
     # Readings at one instant, or a single one, give no slope.
     assert b["heart_rate_slope_per_hour"] is None and b["heart_rate_readings"] == 2
     assert c["heart_rate_slope_per_hour"] is None and c["spo2_slope_per_hour"] is None and c["spo2_readings"] == 0
+
+
+def test_first_year_cohort_edges(spark):
+    import tempfile
+
+    from pyspark.sql.types import StructField, StructType
+
+    from carepath.plans.reports import first_year_returns_by_cohort
+    encounters = [
+        # P: the stay admitted exactly 365 days after the first one is followed by a return.
+        ("A", "P", "Inpatient", "Urgent", "2023-01-01 08:00:00", "2023-01-02 08:00:00"),
+        ("B", "P", "Inpatient", "Urgent", "2024-01-01 08:00:00", "2024-01-02 08:00:00"),
+        ("C", "P", "Inpatient", "Urgent", "2024-01-20 08:00:00", "2024-01-21 08:00:00"),
+        # Q: the same, one second past the first year.
+        ("D", "Q", "Inpatient", "Urgent", "2023-01-01 09:00:00", "2023-01-02 09:00:00"),
+        ("E", "Q", "Inpatient", "Urgent", "2024-01-01 09:00:01", "2024-01-02 09:00:00"),
+        ("F", "Q", "Inpatient", "Urgent", "2024-01-10 09:00:00", "2024-01-11 09:00:00"),
+        # R: followed for 395 days by the newest admission (C); S: an elective stay is not the first.
+        ("G", "R", "Inpatient", "Urgent", "2022-12-01 08:00:00", "2022-12-02 08:00:00"),
+        ("H", "S", "Inpatient", "Elective", "2022-08-01 08:00:00", "2022-08-02 08:00:00"),
+        ("I", "S", "Inpatient", "Urgent", "2023-02-01 08:00:00", "2023-02-02 08:00:00"),
+        ("J", None, "Inpatient", "Urgent", "2023-03-01 08:00:00", "2023-03-02 08:00:00"),
+    ]
+    nullable = StructType([StructField(f.name, f.dataType, True) for f in ENCOUNTERS_SCHEMA.fields])
+    root = tempfile.mkdtemp(prefix="carepath-cohort-")
+    spark.createDataFrame([(e, p, et, at, T(a), T(d)) for e, p, et, at, a, d in encounters],
+                          nullable).write.parquet(f"{root}/encounters.parquet")
+    spark.createDataFrame([], DIAGNOSES_SCHEMA).write.parquet(f"{root}/diagnoses.parquet")
+    got = {r["first_quarter"]: tuple(r)[1:] for r in first_year_returns_by_cohort(spark, root).collect()}
+    assert got == {"2022-Q4": (1, 0, 0.0, 1, 0, 0.0), "2023-Q1": (3, 1, 1 / 3, 0, 0, None)}
