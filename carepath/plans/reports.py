@@ -1,7 +1,10 @@
 """Readmission reports: rates by group, distributions, rankings and coverage.
 
 Every report starts from the same per-stay flags (or the analyst table) and
-is one grouped aggregation with partial aggregation before the shuffle.
+ends in grouped aggregations with partial aggregation before the shuffle.
+Per-patient measures (prior stays, first-year returns) are computed on
+per-(patient, day) counts or per-patient minimums first, so no task holds a
+whole patient's stays.
 Rankings use ``orderBy().limit()``, which Spark runs as a per-partition top-k
 followed by a merge of those few rows.
 """
