@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.embeddings import embedding_groups
+from carepath.llm.html_text import main_text, train
+from carepath.llm.labelled_pages import labelled_pages
+from carepath.llm.line_dedup import line_repeats
 from carepath.llm.mixing import mix_sources
 from carepath.llm.packing import pack_documents
+from carepath.llm.quality import quality_scores
 from carepath.llm.simhash import simhash_groups
+from carepath.llm.token_counts import token_counts
 from carepath.llm.topk import top_products
+from carepath.llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +48,40 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document goes in training sequences of 4,096 words."""
     return pack_documents(_table(spark, folder, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document repeat within it or nearly equal a line of an earlier document."""
+    return line_repeats(_table(spark, folder, "documents"))
+
+
+def _learnt(spark: SparkSession, folder: str, folds: int, held_out: int) -> tuple[DataFrame, DataFrame]:
+    """The labels outside the held-out fold, and that fold as a column of every document."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    labels = _table(spark, folder, "labels")
+    return labels.where(fold != held_out), fold == held_out
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learnt from the labels outside the held-out fourth."""
+    labels, held_out = _learnt(spark, folder, 4, 2)
+    return quality_scores(_table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and nearest examples, learnt from the labels outside the held-out fifth."""
+    labels, held_out = _learnt(spark, folder, 5, 0)
+    return toxicity_scores(_table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text(_table(spark, folder, "pages"), train(labelled_pages())).select("page_id", "url", "text", "n_chars")
+
+
+def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, under the multilingual vocabulary in the folder TOKENIZER_DIR names."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return token_counts(_table(spark, folder, "documents"), ranks)

@@ -34,7 +34,7 @@ def stored(df: DataFrame) -> DataFrame:
     results may still be read lazily from it.
     """
     path = scratch_dir(df.sparkSession)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
