@@ -57,5 +57,7 @@ def utc_instant(value) -> Column:
     if isinstance(value, Column):
         return value.cast("timestamp")
     if isinstance(value, str) and not _HAS_ZONE.search(value.strip()):
-        value = value.strip() + "Z"
+        value = value.strip()
+        # A plain date is its midnight.
+        value += "Z" if ":" in value else " 00:00:00Z"
     return F.lit(value).cast("timestamp")

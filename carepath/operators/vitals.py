@@ -1,15 +1,10 @@
 """Final-24-hour vitals: the window end, the readings inside it and their statistics.
 
-The high-volume table is read twice with narrow projections: once for the last
-reading time and the reading count per stay (an aggregation whose partial step
-runs map-side, so a stay holding a large share of all readings costs no more
-than any other), and once for the window join.
-
-The window join is split by stay size. Stays holding more than ``HOT_SHARE``
-of all readings are hot; there can be at most ``1 / HOT_SHARE`` of them, so
-their window ends are broadcast and their readings are matched where they are
-read, without a shuffle. All other readings shuffle on ``encounter_id`` as
-usual. Repeated readings are removed after the window filter, on far fewer rows.
+The high-volume table is read twice: once for the last reading time of each stay,
+an aggregation whose partial step runs map-side, and once for the window join.
+That join goes by stay and calendar day, with each window offered to the two
+days it touches, so a stay with a large share of all readings is spread over its
+days. Repeated readings are removed after the window filter, on far fewer rows.
 """
 
 from __future__ import annotations
@@ -21,31 +16,14 @@ from carepath.functions.timefns import hours_between, sub_hours
 
 VITAL_COLUMNS = ["vital_id", "encounter_id", "patient_key", "recorded_at", "heart_rate", "sp_02"]
 FINAL_HOURS = 24
-# A stay holding more than this share of all readings is matched by broadcast.
-HOT_SHARE = 0.001
 
 STAT_COLUMNS = ["avg_heart_rate_final_24h", "var_heart_rate_final_24h", "avg_spo2_final_24h",
                 "var_spo2_final_24h", "min_spo2_final_24h"]
 
 
-def reading_stats(vitals: DataFrame) -> DataFrame:
-    """(encounter_id, last_reading_at, readings) for every stay with readings."""
-    return vitals.groupBy("encounter_id").agg(F.max("recorded_at").alias("last_reading_at"),
-                                              F.count(F.lit(1)).alias("readings"))
-
-
 def last_readings(vitals: DataFrame) -> DataFrame:
     """(encounter_id, last_reading_at): latest reading time of every stay with readings."""
-    return reading_stats(vitals).select("encounter_id", "last_reading_at")
-
-
-def hot_stays(vitals: DataFrame, share: float = HOT_SHARE) -> DataFrame:
-    """Stays holding more than ``share`` of all readings: at most ``1 / share`` rows."""
-    # ``scalar()`` is a lazy scalar subquery over the same per-stay counts as
-    # ``last_readings``: building the plan runs no job.
-    stats = reading_stats(vitals)
-    total = stats.agg(F.sum("readings")).scalar()
-    return stats.where(F.col("readings") > total * F.lit(share)).select("encounter_id")
+    return vitals.groupBy("encounter_id").agg(F.max("recorded_at").alias("last_reading_at"))
 
 
 def encounter_end(index: DataFrame, vitals: DataFrame) -> DataFrame:
@@ -60,25 +38,17 @@ def encounter_end(index: DataFrame, vitals: DataFrame) -> DataFrame:
                     F.coalesce("discharge_date", "last_reading_at").alias("end_of_encounter")))
 
 
-def vitals_in_window(ends: DataFrame, vitals: DataFrame, hours: int = FINAL_HOURS,
-                     hot_share: float = HOT_SHARE) -> DataFrame:
+def vitals_in_window(ends: DataFrame, vitals: DataFrame, hours: int = FINAL_HOURS) -> DataFrame:
     """Distinct readings with end - ``hours`` <= recorded_at <= end, both ends included.
 
     Returns all six reading columns; stays with a NULL end give no rows.
-    Stays holding more than ``hot_share`` of all readings take the broadcast path.
     """
-    if not 0 < hot_share <= 1:
-        raise ValueError("hot_share must lie in (0, 1]")
     end = F.col("end_of_encounter")
-    known = ends.where(end.isNotNull()).select("encounter_id", "end_of_encounter")
-    hot = F.broadcast(hot_stays(vitals, hot_share))
-    # Bounded by 1 / hot_share rows, so the broadcast cannot grow with the data.
-    hot_ends = F.broadcast(known.join(hot, "encounter_id", "left_semi"))
+    days = F.sequence(sub_hours(end, hours).cast("date"), end.cast("date"))
+    windows = ends.where(end.isNotNull()).select("encounter_id", "end_of_encounter", F.explode(days).alias("__day"))
+    readings = vitals.select(*VITAL_COLUMNS, F.col("recorded_at").cast("date").alias("__day"))
     in_window = (F.col("recorded_at") >= sub_hours(end, hours)) & (F.col("recorded_at") <= end)
-    hot_rows = vitals.join(hot_ends, "encounter_id", "inner").where(in_window)
-    cold_rows = (vitals.join(hot, "encounter_id", "left_anti")
-                 .join(known.join(hot, "encounter_id", "left_anti"), "encounter_id", "inner").where(in_window))
-    return hot_rows.select(*VITAL_COLUMNS).unionByName(cold_rows.select(*VITAL_COLUMNS)).distinct()
+    return readings.join(windows, ["encounter_id", "__day"]).where(in_window).select(*VITAL_COLUMNS).distinct()
 
 
 def window_stats(window_rows: DataFrame) -> DataFrame:

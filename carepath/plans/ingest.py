@@ -9,6 +9,8 @@ contents published, and a rerun on the same files writes the same rows.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ def _parsed_sql(table: str) -> str:
                     f" THEN try_cast({x} AS TIMESTAMP) END")
         elif kind == "long":
             expr = (f"CASE WHEN regexp_full_match({x}, ' *[+-]?(\\d+(\\.\\d*)?|\\.\\d+) *')"
-                    f" THEN try_cast(round(try_cast(trim({x}) AS DECIMAL(38,6)), 0) AS BIGINT) END")
+                    f" THEN try_cast((try_cast(coalesce(nullif(regexp_extract({x}, '^ *[+-]?(\\d*)', 1), ''), '0') AS DECIMAL(38,0))"
+                    f" + regexp_matches({x}, '\\.[5-9]')::INT) * CASE WHEN {x} LIKE '%-%' THEN -1 ELSE 1 END AS BIGINT) END")
         else:
             expr = x
         typed.append(f"{expr} AS {f.name}")
@@ -40,7 +43,7 @@ def _parsed_sql(table: str) -> str:
     return f"""(WITH l AS (SELECT file_name, line_no, delivered_at, regexp_replace(line, '\r$', '') AS body
   FROM source_files WHERE line_no > 1 AND regexp_extract(file_name, '^landing/([^/]+)/', 1) = '{table}'),
 s AS (SELECT *, regexp_full_match(body, '^(?:"[^"]*(?:""[^"]*)*"|[^",]*)(?:,(?:"[^"]*(?:""[^"]*)*"|[^",]*)){{5}}$') AS shape_ok,
-  regexp_extract_all(body, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^",]*)', 1) AS raw FROM l),
+  regexp_extract_all(',' || body, ',("[^"]*(?:""[^"]*)*"|[^",]*)', 1) AS raw FROM l),
 t AS (SELECT *, list_transform(raw, lambda x: CASE WHEN x = '' OR x = '""' THEN NULL
   WHEN length(x) >= 2 AND x LIKE '"%"' THEN nullif(replace(x[2:-2], '""', '"'), 'NULL')
   ELSE nullif(x, 'NULL') END) AS txt FROM s),
@@ -56,8 +59,8 @@ f AS (SELECT file_name, max(delivered_at) AS delivered_at, regexp_extract(file_n
 c AS (SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE is_bad) AS bad_lines,
   min(line_no) FILTER (WHERE is_bad) AS first_bad_line FROM p GROUP BY 1)
 SELECT f.file_name, table_name, delivered_at, coalesce(data_lines, 0)::BIGINT AS data_lines,
-  coalesce(bad_lines, 0)::BIGINT AS bad_lines, first_bad_line, coalesce(bad_lines, 0) = 0 AS accepted
-FROM f LEFT JOIN c USING (file_name) WHERE table_name IN ({tables})"""
+  coalesce(bad_lines, 0)::BIGINT AS bad_lines, first_bad_line, coalesce(bad_lines, 0) = 0 AND table_name IN ({tables}) AS accepted
+FROM f LEFT JOIN c USING (file_name)"""
 
 VALIDATE_DELIVERED_FILES_SQL = _REPORT_SQL.format(
     parts=" UNION ALL ".join(f"SELECT file_name, line_no, is_bad FROM {PARSED_SQL[t]}" for t in SCHEMAS),
@@ -78,11 +81,10 @@ MERGE_ENCOUNTER_DELIVERIES_SQL = f"""WITH a AS ({_load_sql("encounters").replace
 SELECT encounter_id, patient_key, encounter_type, admission_type, admission_date, discharge_date FROM (
   SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY delivered_at DESC, file_name DESC,
     line_no DESC) AS rn FROM a) WHERE rn = 1"""
-LATE_FILE_REPORT_SQL = "WITH f AS (" + " UNION ALL ".join(
-    f"SELECT file_name, '{t}' AS table_name, first(delivered_at) AS delivered_at, min({e}) AS min_event_at, "
-    f"max({e}) AS max_event_at FROM {PARSED_SQL[t]} p WHERE file_name NOT IN "
-    f"(SELECT file_name FROM {PARSED_SQL[t]} q WHERE q.is_bad) GROUP BY file_name"
-    for t, e in EVENT_TIME.items()) + """)
+LATE_FILE_REPORT_SQL = f"WITH v AS ({VALIDATE_DELIVERED_FILES_SQL}), e AS (" + " UNION ALL ".join(
+    f"SELECT file_name, min({e}) AS min_event_at, max({e}) AS max_event_at FROM {PARSED_SQL[t]} p GROUP BY file_name"
+    for t, e in EVENT_TIME.items()) + """),
+f AS (SELECT file_name, table_name, delivered_at, min_event_at, max_event_at FROM v LEFT JOIN e USING (file_name) WHERE accepted)
 SELECT f.*, (SELECT max(g.max_event_at) FROM f g WHERE g.table_name = f.table_name
   AND g.delivered_at < f.delivered_at) AS prior_max_event_at,
   coalesce(min_event_at < (SELECT max(g.max_event_at) FROM f g WHERE g.table_name = f.table_name
@@ -177,22 +179,24 @@ def upsert_deliveries(spark: SparkSession, lines: DataFrame, target: str = "enco
     return replace_partitions(spark, latest, target, ID_BUCKET_COLUMN, touched, root)
 
 
-def merge_encounter_deliveries(spark: SparkSession, root: str, target: str = "encounters_current",
+def merge_encounter_deliveries(spark: SparkSession, root: str, target: str | None = None,
                                warehouse: str | None = None) -> DataFrame:
-    """Current encounters, one row per stay, from all accepted deliveries."""
+    """Current encounters, one row per stay, from all accepted deliveries.
+
+    Each folder of deliveries has its own stored table unless ``target`` names one.
+    """
+    target = target or f"encounters_current_{zlib.crc32(root.rstrip('/').encode()):08x}"
     merged = upsert_deliveries(spark, read_table(spark, root, "source_files"), target, warehouse)
     return merged.select(*SCHEMAS["encounters"].fieldNames())
 
 
 def late_files(lines: DataFrame) -> DataFrame:
     """Accepted files whose oldest record predates data delivered earlier for the table."""
-    parts = []
-    for table, event in EVENT_TIME.items():
-        rows = delivered.accepted_rows(lines, table)
-        parts.append(rows.groupBy("file_name").agg(
-            F.first("delivered_at").alias("delivered_at"), F.min(event).alias("min_event_at"),
-            F.max(event).alias("max_event_at")).withColumn("table_name", F.lit(table)))
-    files = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    parts = [delivered.parse_lines(lines, table).groupBy("file_name").agg(
+        F.min(event).alias("min_event_at"), F.max(event).alias("max_event_at")) for table, event in EVENT_TIME.items()]
+    # Accepted files with only a header have no event times, but are listed too.
+    accepted = delivered.file_report(lines).where("accepted").select("file_name", "table_name", "delivered_at")
+    files = accepted.join(parts[0].unionByName(parts[1]).unionByName(parts[2]), "file_name", "left")
     # Files delivered at the same instant are not "earlier" than each other, so the
     # running maximum is taken over whole delivery instants, in two levels: within
     # each delivery day, and across days through a one-row-per-day summary, so no

@@ -61,11 +61,11 @@ def register_model_views(encounters: DataFrame, diagnoses: DataFrame, vitals: Da
 
     index = index_encounters(encounters)
     views = {
-        "stg_encounters": encounters, "stg_diagnoses": diagnoses, "stg_vitals": vitals,
-        "int_index_encounters": index, "int_dx_counts": dx_summary(diagnoses),
-        "int_vitals_24h_agg": vitals_final_24h(index, vitals),
-        "int_readmission_flags": readmission_flags(index, diagnoses),
-        "readmission_mart_view": readmission_mart(encounters, diagnoses, vitals, now),
+        "raw_stays": encounters, "raw_diagnoses": diagnoses, "raw_readings": vitals,
+        "index_stays": index, "stay_diagnoses": dx_summary(diagnoses),
+        "final_day_vitals": vitals_final_24h(index, vitals),
+        "stay_returns": readmission_flags(index, diagnoses),
+        "analyst_table": readmission_mart(encounters, diagnoses, vitals, now),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

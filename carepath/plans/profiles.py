@@ -41,7 +41,7 @@ def completeness_profile(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("null_share", (F.col("null_count") / F.col("row_count")).cast("double"))
+    return out.withColumn("null_share", F.try_divide("null_count", "row_count").cast("double"))
 
 
 CATEGORY_PROFILE_SQL = r"""SELECT 'encounter_type' AS column_name, encounter_type AS stored_value, count(*) AS row_count,

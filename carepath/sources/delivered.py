@@ -26,7 +26,7 @@ from carepath.sources.tables import NULLABLE, SCHEMAS
 # Written as an unrolled loop so long fields do not recurse per character.
 _FIELD = r'"[^"]*(?:""[^"]*)*"|[^",]*'
 _SIX_FIELDS = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{5}}$"
-_EACH_FIELD = rf"(?:^|,)({_FIELD})"
+_EACH_FIELD = rf",({_FIELD})"   # of a line with a comma put before it
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 _NUMBER_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *$"
 
@@ -49,8 +49,11 @@ def _typed(text: Column, data_type) -> Column:
     if isinstance(data_type, TimestampNTZType):
         return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
     if isinstance(data_type, LongType):
-        rounded = F.round(F.trim(text).try_cast("decimal(38,6)"), 0)
-        return F.when(text.rlike(_NUMBER_TEXT), rounded.try_cast("long"))
+        # The first digit behind the point decides, however many follow.
+        whole = F.regexp_extract(text, r"^ *[+-]?(\d*)", 1)
+        whole = F.when(whole == "", "0").otherwise(whole).try_cast("decimal(38,0)")
+        size = whole + F.regexp_like(text, F.lit(r"\.[5-9]")).cast("int")
+        return F.when(text.rlike(_NUMBER_TEXT), F.when(F.contains(text, F.lit("-")), -size).otherwise(size).try_cast("long"))
     if isinstance(data_type, StringType):
         return text
     raise TypeError(f"unsupported column type {data_type}")
@@ -67,7 +70,8 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     data = (lines.where((table_of(F.col("file_name")) == table) & (F.col("line_no") > 1))
             .select(*LINE_COLUMNS, body.alias("__line")))
     data = data.withColumn("__shape_ok", F.col("__line").rlike(_SIX_FIELDS)).withColumn(
-        "__raw", F.when(F.col("__shape_ok"), F.regexp_extract_all(F.col("__line"), F.lit(_EACH_FIELD), 1)))
+        "__raw", F.when(F.col("__shape_ok"), F.regexp_extract_all(
+            F.concat(F.lit(","), F.col("__line")), F.lit(_EACH_FIELD), 1)))
     texts = F.transform(F.col("__raw"), _unwrap)
     # A one-row generator materializes the six texts, so the typing below reads
     # plain columns instead of repeating the split and unwrapping per use.
@@ -94,8 +98,12 @@ def all_files(lines: DataFrame) -> DataFrame:
 
 
 def file_report(lines: DataFrame, tables: list[str] | None = None) -> DataFrame:
-    """Per file: table, delivery time, data lines, bad lines, first bad line, accepted."""
-    tables = tables or list(SCHEMAS)
+    """Per file: table, delivery time, data lines, bad lines, first bad line, accepted.
+
+    Without ``tables`` every file is listed. One in a folder that names no table
+    is not accepted; none of its lines counts, since there are no columns to read it by.
+    """
+    every, tables = tables is None, tables or list(SCHEMAS)
     parsed = None
     for t in tables:
         part = parse_lines(lines, t).select("file_name", "line_no", "is_bad")
@@ -103,12 +111,13 @@ def file_report(lines: DataFrame, tables: list[str] | None = None) -> DataFrame:
     counts = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"), F.count_if("is_bad").alias("bad_lines"),
         F.min(F.when(F.col("is_bad"), F.col("line_no"))).alias("first_bad_line"))
-    files = all_files(lines).where(F.col("table_name").isin(tables))
+    known = F.col("table_name").isin(tables)
+    files = all_files(lines).where(known | F.lit(every))
     return files.join(counts, "file_name", "left").select(
         "file_name", "table_name", "delivered_at",
         F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
         F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"),
-        "first_bad_line", (F.coalesce("bad_lines", F.lit(0)) == 0).alias("accepted"))
+        "first_bad_line", (known & (F.coalesce("bad_lines", F.lit(0)) == 0)).alias("accepted"))
 
 
 def accepted_rows(lines: DataFrame, table: str) -> DataFrame:

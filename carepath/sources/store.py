@@ -17,6 +17,12 @@ from pyspark.sql.types import StructType
 from carepath.session import run_id
 
 
+# What Spark reports for a folder that was written without any row; its schema can't be told.
+NO_DATA_FILES = "UNABLE_TO_INFER_SCHEMA"
+# What it reports for a folder that was never written.
+NO_FOLDER = "PATH_NOT_FOUND"
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -96,7 +102,9 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition
     df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
     try:
         written = {int(r[0]) for r in spark.read.parquet(path).select(partition_col).distinct().collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != NO_DATA_FILES:
+            raise
         written = set()   # every listed partition became empty
     name = _quote(table)
     for v in sorted(values):

@@ -29,13 +29,13 @@ from carepath.plans import mart as mart_plan
 from carepath.plans.profiles import HEART_RATE_RANGE, SPO2_RANGE, flag_implausible
 from carepath.sources import delivered
 from carepath.sources.tables import SCHEMAS
-from carepath.streaming.state import BUCKET, ScopedResults, bucket_of, land, read_landed
+from carepath.streaming.state import BATCH, BUCKET, ScopedResults, bucket_of, has_rows, land, read_landed
 
 BUCKETS = 64
 LINES_SCHEMA = "file_name string, line_no long, line string, delivered_at timestamp_ntz"
 
 
-def read_stream(spark: SparkSession, path: str, table: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """A parquet folder read as a stream, a bounded number of new files per micro-batch."""
     schema = SCHEMAS[table] if table else LINES_SCHEMA
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(schema).parquet(path)
@@ -115,10 +115,9 @@ class MaintainedView:
     def _landed(self, table: str, key: str, keys: DataFrame) -> DataFrame:
         # At most BUCKETS small integers reach the driver; they prune the folders read.
         buckets = [r[0] for r in keys.select(bucket_of(F.col(key), BUCKETS).alias(BUCKET)).distinct().collect()]
-        try:
-            rows = read_landed(self.spark, self.landed_path(table, key), SCHEMAS[table], buckets)
-        except Exception:
-            rows = self.spark.createDataFrame([], SCHEMAS[table])
+        path = self.landed_path(table, key)
+        rows = (read_landed(self.spark, path, SCHEMAS[table], buckets) if has_rows(self.spark, path)
+                else self.spark.createDataFrame([], SCHEMAS[table]))
         return rows.join(keys, key, "left_semi")
 
     def landed(self, table: str, encounter_ids: DataFrame) -> DataFrame:
@@ -248,11 +247,16 @@ def file_ingest(spark: SparkSession, lines: DataFrame, tables_root: str, log_pat
                 checkpoint: str) -> StreamingQuery:
     """Append the typed rows of each accepted arriving file to its table, once per file.
 
-    ``log_path`` records every processed file; with the query checkpoint it
-    lets a restarted job skip what was done. Tables land under
-    ``{tables_root}/{table}``, partitioned by micro-batch id.
+    ``log_path`` records every processed file, and ``{log_path}_rejected`` those
+    not accepted. A file named in the log by an earlier batch is skipped,
+    whatever path it arrives under. Tables land under ``{tables_root}/{table}``,
+    partitioned by micro-batch id.
     """
     def handler(batch: DataFrame, batch_id: int) -> None:
+        if has_rows(spark, log_path):
+            # A batch that runs again must not find its own files in the log.
+            done = spark.read.parquet(log_path).where(F.col(BATCH) < batch_id).select("file_name")
+            batch = batch.join(done, "file_name", "left_anti")
         batch = batch.persist()
         report = delivered.file_report(batch).checkpoint()
         for table in SCHEMAS:
@@ -260,6 +264,7 @@ def file_ingest(spark: SparkSession, lines: DataFrame, tables_root: str, log_pat
             land(rows, f"{tables_root}/{table}", batch_id)
         log = report.select("file_name", "table_name", "delivered_at", "accepted",
                             F.when(F.col("accepted"), F.col("data_lines")).otherwise(F.lit(0)).alias("rows_written"))
+        land(log.where("NOT accepted"), f"{log_path}_rejected", batch_id)
         land(log, log_path, batch_id)
         batch.unpersist()
 

@@ -11,9 +11,12 @@ special rows, and replaying a batch rewrites the same partitions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.sources.store import NO_DATA_FILES, NO_FOLDER
+
 BATCH = "_batch"
 BUCKET = "_bucket"
 
@@ -23,6 +26,17 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """False only where nothing was written yet, or only empty batches were."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in (NO_FOLDER, NO_DATA_FILES):
+            return False
+        raise
+
+
 def _write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
@@ -61,11 +75,8 @@ class ScopedResults:
         _write_partitions(rows.withColumn(BATCH, F.lit(batch_id)), self.rows_path, [BATCH])
 
     def exists(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.parquet(self.scopes_path).schema
-            return True
-        except Exception:
-            return False
+        """Whether any scope was stored yet; a storage error is raised, not taken for an empty table."""
+        return has_rows(spark, self.scopes_path)
 
     def current(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame:
         """For every scope, the rows written by the latest batch that touched it."""

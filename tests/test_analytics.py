@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, data_dir, duck_rows
+from table_checks import assert_same, data_dir, duck_rows
 
 from carepath.operators import encounters as enc_ops
 from carepath.operators import returns as ret_ops

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, data_dir
+from table_checks import assert_same, data_dir
 
 from carepath.plans import checks as C
 from carepath.plans import profiles as P

@@ -18,34 +18,39 @@ def T(s: str) -> dt.datetime:
 
 
 SAMPLE_ENCOUNTERS = [
-    ("E001", "P001", "Inpatient", "Emergency", "2024-01-01 08:00", "2024-01-05 10:00"),
-    ("E002", "P001", "Inpatient", "Emergency", "2024-01-15 09:00", "2024-01-18 11:00"),
-    ("E003", "P001", "Outpatient", "Urgent", "2024-01-25 07:30", "2024-01-25 15:00"),
-    ("E004", "P002", "Inpatient", "Emergency", "2024-02-01 08:00", "2024-02-05 12:00"),
-    ("E005", "P002", "Outpatient", "Urgent", "2024-03-10 09:00", "2024-03-10 14:00"),
-    ("E006", "P003", "Inpatient", "Elective", "2024-01-10 08:00", "2024-01-12 10:00"),
-    ("E007", "P004", "Inpatient", "Emergency", "2024-01-01 06:00", None),
-    ("E008", "P004", "Inpatient", "Urgent", "2024-01-20 09:00", "2024-01-22 10:00"),
-    ("E009", "P005", "Inpatient", "Emergency", "2024-01-01 07:00", None),
-    ("E010", "P005", "Outpatient", "Urgent", "2024-01-15 08:00", "2024-01-16 09:00"),
+    # Two returns in a row after discharges, then none.
+    ("K1", "rosa", "Inpatient", "Urgent", "2023-05-02 14:20", "2023-05-09 16:00"),
+    ("K2", "rosa", "Inpatient", "Emergency", "2023-05-27 06:15", "2023-06-01 12:30"),
+    ("K3", "rosa", "Outpatient", "Urgent", "2023-06-12 10:00", "2023-06-12 18:45"),
+    # The next stay comes too late.
+    ("L1", "omar", "Inpatient", "Emergency", "2023-07-03 02:10", "2023-07-08 09:00"),
+    ("L2", "omar", "Inpatient", "Urgent", "2023-08-30 11:00", "2023-08-31 08:00"),
+    # Elective stays are not assessed.
+    ("M1", "lin", "Inpatient", "Elective", "2023-08-14 07:00", "2023-08-19 10:00"),
+    # Open stays: one whose next stay shares a code, one whose next stay doesn't.
+    ("N1", "ida", "Inpatient", "Emergency", "2023-09-04 05:00", None),
+    ("N2", "ida", "Inpatient", "Urgent", "2023-09-27 13:00", "2023-09-29 09:30"),
+    ("O1", "finn", "Outpatient", "Urgent", "2023-10-02 07:45", None),
+    ("O2", "finn", "Inpatient", "Emergency", "2023-10-20 22:00", "2023-10-23 12:00"),
 ]
-SAMPLE_CODES = {"E001": ["I10", "E11", "J45"], "E002": ["R07"], "E007": ["I10", "E11"], "E008": ["I10", "Z00"],
-                "E009": ["J18"], "E010": ["M54"]}
+SAMPLE_CODES = {"K1": ["N39", "K21"], "K2": ["T81"], "L2": ["L03"], "N1": ["K35", "D64", "E87"], "N2": ["E87"],
+                "O1": ["G45"], "O2": ["H81", "R42"]}
 SAMPLE_READINGS = [
-    ("E001", "2024-01-03 08:00", 80, 97), ("E001", "2024-01-04 12:00", 85, 96), ("E001", "2024-01-05 09:00", 91, 94),
-    ("E007", "2024-01-01 08:00", 72, 98), ("E007", "2024-01-02 14:00", 78, 97), ("E007", "2024-01-02 10:00", 76, 96),
+    ("K1", "2023-05-08 15:00", 101, 91), ("K1", "2023-05-08 20:00", 70, 93), ("K1", "2023-05-09 09:00", 76, 96),
+    ("K1", "2023-05-09 15:30", 82, 99), ("N1", "2023-09-04 09:00", 120, 88), ("N1", "2023-09-05 19:00", 64, 95),
+    ("N1", "2023-09-06 18:00", 68, 97),
 ]
 # encounter_id: (dx_count, avg hr, var hr, avg spo2, var spo2, min spo2, is_readmitted, days)
 EXPECTED = {
-    "E001": (3, 88.0, 18.0, 95.0, 2.0, 94, True, 10),
-    "E002": (1, None, None, None, None, None, True, 7),
-    "E003": (0, None, None, None, None, None, False, None),
-    "E004": (0, None, None, None, None, None, False, None),
-    "E005": (0, None, None, None, None, None, False, None),
-    "E007": (2, 77.0, 2.0, 96.5, 0.5, 96, True, 19),
-    "E008": (2, None, None, None, None, None, False, None),
-    "E009": (1, None, None, None, None, None, False, None),
-    "E010": (1, None, None, None, None, None, False, None),
+    "K1": (2, 76.0, 36.0, 96.0, 9.0, 93, True, 18),
+    "K2": (1, None, None, None, None, None, True, 11),
+    "K3": (0, None, None, None, None, None, False, None),
+    "L1": (0, None, None, None, None, None, False, None),
+    "L2": (1, None, None, None, None, None, False, None),
+    "N1": (3, 66.0, 8.0, 96.0, 2.0, 95, True, 23),
+    "N2": (1, None, None, None, None, None, False, None),
+    "O1": (1, None, None, None, None, None, False, None),
+    "O2": (2, None, None, None, None, None, False, None),
 }
 
 

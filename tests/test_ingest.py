@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same, data_dir
+from table_checks import assert_same, data_dir
 
 from carepath.plans import ingest as I
 from carepath.sources import delivered
@@ -48,6 +48,10 @@ HEADER = "vital_id,encounter_id,patient_key,recorded_at,heart_rate,sp_02"
     ('V1,E1,,2024-01-01 10:00:00,80,97', True),      # required field empty
     ('V1,E1,P1,2024-01-01 10:00:00,8o,97', True),    # not a number
     ('"V1,E1,P1,2024-01-01 10:00:00,80,97', True),   # unterminated quote
+    (',E1,P1,2024-01-01 10:00:00,80,97', True),      # first field empty
+    (',', True),
+    (',,,,,', True),
+    ('', True),
 ])
 def test_line_rules(spark, line, bad):
     lines = _lines(spark, "landing/vitals/v.csv", [HEADER, line])
@@ -62,6 +66,24 @@ def test_typed_values(spark):
     assert row["recorded_at"] == dt.datetime(2024, 1, 1) and row["heart_rate"] == 86 and row["sp_02"] == -3
 
 
+@pytest.mark.parametrize("text,value", [("85.4999999", 85), ("85.5", 86), ("-0.5", -1), (".5", 1), ("-.4", 0), ("7.", 7), ("+3.50", 4)])
+def test_numbers_round_half_away_from_zero(spark, text, value):
+    lines = _lines(spark, "landing/vitals/v.csv", [HEADER, f"V1,E1,P1,2024-01-01,{text},97"])
+    assert delivered.parse_lines(lines, "vitals").first()["heart_rate"] == value
+
+
+def test_every_file_is_reported(spark):
+    good = _lines(spark, "landing/vitals/a.csv", [HEADER, "V1,E1,P1,2024-01-01,80,97"])
+    lines = good.unionByName(_lines(spark, "landing/labs/b.csv", ["x", "1"])).unionByName(_lines(spark, "landing/vitals/c.csv", [HEADER]))
+    assert {r["file_name"][-5:]: r["accepted"] for r in delivered.file_report(lines).collect()} == {"a.csv": True, "b.csv": False, "c.csv": True}
+    assert {r["file_name"][-5:]: r["min_event_at"] is None for r in I.late_files(lines).collect()} == {"a.csv": False, "c.csv": True}
+
+
+def test_merges_of_different_folders_stay_apart(spark):
+    sizes = [I.merge_encounter_deliveries(spark, data_dir(d)).count() for d in ("sf0.01", "sf0.001", "sf0.01")]
+    assert sizes[0] == sizes[2] > sizes[1]
+
+
 def test_rejected_file_leaves_table_unchanged(spark, tmp_path):
     good = _lines(spark, "landing/vitals/a.csv", [HEADER, "V1,E1,P1,2024-01-01 10:00:00,80,97"])
     I.full_reload(spark, good, "vitals", "reload_probe", str(tmp_path))

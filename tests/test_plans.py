@@ -4,7 +4,7 @@ the same results under another session time zone and partition count."""
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir, spark_rows
+from table_checks import data_dir, spark_rows
 
 from carepath.plans import profiles, readmission, reports
 

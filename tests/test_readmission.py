@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, data_dir
+from table_checks import assert_same, data_dir
 
 from carepath.operators import encounters as enc_ops
 from carepath.operators import returns as ret_ops
@@ -47,22 +47,15 @@ def test_model_views_are_queryable(spark):
     from carepath.sources.tables import read_clinical
     t = read_clinical(spark, data_dir("sf0.001"))
     names = register_model_views(t.encounters, t.diagnoses, t.vitals, R.BUILD_TIME)
-    assert "int_readmission_flags" in names
-    n = spark.sql("SELECT count(*) FROM readmission_mart_view").collect()[0][0]
-    assert n == spark.sql("SELECT count(*) FROM int_index_encounters").collect()[0][0]
+    assert "stay_returns" in names
+    n = spark.sql("SELECT count(*) FROM analyst_table").collect()[0][0]
+    assert n == spark.sql("SELECT count(*) FROM index_stays").collect()[0][0]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_window_rows_do_not_depend_on_the_hot_split(spark, folder):
+def test_window_join_reads_vitals_twice_at_most(spark):
     from carepath.operators import vitals as vit_ops
-    root = data_dir(folder)
+    root = data_dir("sf0.001")
     vitals = read_table(spark, root, "vitals")
-    ends = vit_ops.encounter_end(enc_ops.index_encounters(read_table(spark, root, "encounters")), vitals)
-    # A tiny share sends every stay with readings down the broadcast path; 1.0 sends none.
-    results = [vit_ops.vitals_in_window(ends, vitals, hot_share=s) for s in (1e-12, vit_ops.HOT_SHARE, 1.0)]
-    hot_count = vit_ops.hot_stays(vitals, 1e-12).count()
-    assert hot_count == vitals.select("encounter_id").distinct().count()
-    first = results[0]
-    for other in results[1:]:
-        assert first.exceptAll(other).count() == 0 and other.exceptAll(first).count() == 0
-    assert first.count() > 0
+    stats = vit_ops.vitals_final_24h(enc_ops.index_encounters(read_table(spark, root, "encounters")), vitals)
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("heart_rate") and plan.count("vital_id") and plan.count("Relation") <= 3   # one of them the stays
