@@ -37,6 +37,26 @@ def text_terms(text: str | None) -> Counter:
     return counts
 
 
+def term_counter(vocabulary: list[str]):
+    """A function from a text to the sorted (place, count) pairs of the vocabulary's terms in it."""
+    whole = {term: n for n, term in enumerate(vocabulary) if not term.endswith("*")}
+    stems = {term[:-1]: n for n, term in enumerate(vocabulary) if term.endswith("*")}
+
+    def count(text: str | None) -> list[tuple[int, int]]:
+        found = Counter()
+        for word, n in Counter(WORD.findall((text or "").lower())).items():
+            if word in whole:
+                found[whole[word]] += n
+            if len(word) > 4:
+                if (stem := word[:4]) in stems:
+                    found[stems[stem]] += n
+                if (stem := word[:5]) in stems:
+                    found[stems[stem]] += n
+        return sorted(found.items())
+
+    return count
+
+
 class NearestExamples:
     """An inverted index of labelled unit vectors in blocks, with each term's largest weight per block."""
 
@@ -119,11 +139,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                     .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_examples))
     examples = F.broadcast(chosen)  # at most max_examples rows
     vocabulary = telling_terms(rows.join(examples, "id"), terms, least_ratio)
-    places = {term: n for n, term in enumerate(vocabulary)}
+    count_terms = term_counter(vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted((places[t], n) for t, n in text_terms(text).items() if t in places) for text in batch.column(1).to_pylist()]
+            found = [count_terms(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([[t for t, _ in f] for f in found], pa.list_(pa.int32())),
                                               pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32()))], names=["id", "terms", "counts"])
 

@@ -8,7 +8,7 @@ import pytest
 from carepath.llm.html_text import block_features, main_text, page_blocks, train
 from carepath.llm.labelled_pages import labelled_pages
 from carepath.llm.quality import quality_scores, rising_steps
-from carepath.llm.toxicity import NearestExamples, toxicity_scores, without_toxic
+from carepath.llm.toxicity import NearestExamples, term_counter, text_terms, toxicity_scores, without_toxic
 
 
 def prose(rng, n):
@@ -44,6 +44,14 @@ def test_toxic_texts_found(spark, labelled):
     assert toxicity_scores(docs.limit(0), known).count() == 0
 
 
+def test_terms_count_alike():
+    rng = random.Random(5)
+    for _ in range(50):
+        text = prose(rng, 60)
+        terms = sorted(text_terms(text) | text_terms(prose(rng, 20)))[::3]
+        assert {terms[n]: k for n, k in term_counter(terms)(text)} == {t: k for t, k in text_terms(text).items() if t in terms}
+
+
 def test_neighbours_are_exact():
     rng = np.random.default_rng(2)
     full = rng.random((500, 30)) * (rng.random((500, 30)) < 0.15)
