@@ -129,7 +129,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     ``labels`` has the ids to learn from and their labels 0 or 1; at most
     ``max_examples`` of them, chosen by a hash of the id, become examples. Other
-    labels and ids without a text are ignored. Texts that share no telling term
+    labels and ids without a text are ignored, and rows repeating an id are one
+    example but are each scored. Texts that share no telling term
     with any example score half the examples' share of toxic ones and have no
     evidence, as do null and empty ones; without examples all scores are 0.
     """
@@ -150,7 +151,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     counted = stored(rows.mapInArrow(vectors, f"id {kind}, terms array<int>, counts array<int>"))
     seen = {r[0]: r[1] for r in counted.select(F.explode("terms").alias("t")).groupBy("t").count().collect()}  # at most `terms` rows
     rarity = np.log((1 + counted.count()) / (1 + np.array([seen.get(n, 0) for n in range(len(vocabulary))], float))) + 1
-    known = counted.join(examples, "id").orderBy("id", "terms", "counts").collect()
+    # One row per example, however often the documents repeat its id.
+    known = counted.join(examples, "id").groupBy("id", "label").agg(F.min(F.struct("terms", "counts")).alias("v")).select(
+        "id", "label", "v.*").orderBy("id").collect()
 
     def unit(at: list[int], counts: list[int]) -> np.ndarray:
         weight = (1 + np.log(np.asarray(counts, float))) * rarity[at]

@@ -42,6 +42,10 @@ def test_toxic_texts_found(spark, labelled):
     assert kept.columns == docs.columns and 1000 in [r[0] for r in kept.collect()]
     assert {r["score"] for r in toxicity_scores(docs, known.limit(0)).collect()} == {0.0}
     assert toxicity_scores(docs.limit(0), known).count() == 0
+    # A labelled document that comes a thousand times is one example, and each of its rows gets the same score.
+    copies = docs.where("doc_id = 3").crossJoin(spark.range(1000)).drop("id")
+    again = toxicity_scores(docs.unionByName(copies), known).where("doc_id = 3").groupBy("score").count().collect()
+    assert [r["count"] for r in again] == [1001]
 
 
 def test_terms_count_alike():
