@@ -1,7 +1,7 @@
 """Quality checks and schema tests on the analyst table.
 
-The checked table is the analyst table built from the raw tables with a given
-build time. All numeric checks run in one aggregate over the table; the
+Single checks build the analyst table from the raw tables with a given build
+time; the quality scan and the audit read the table as it was published. All numeric checks run in one aggregate over the table; the
 reference check is one anti-join against the raw encounters. Failing checks
 are reported as rows, never raised, so every check always runs.
 """
@@ -153,16 +153,14 @@ def quality_scan(mart: DataFrame, encounters: DataFrame, checked_at: str,
     return rows.unionByName(ref)
 
 
-def scan_mart_quality(spark: SparkSession, root: str, built_at: str = BUILD_TIME, checked_at: str = CHECK_TIME,
-                      report_table: str = REPORT_TABLE, warehouse: str | None = None) -> DataFrame:
-    """Run the six checks and append this run's report to a stored report table.
+def scan_stored_mart(spark: SparkSession, encounters: DataFrame, checked_at: str, table: str = mart_plan.MART_TABLE,
+                     report_table: str = REPORT_TABLE, warehouse: str | None = None) -> DataFrame:
+    """Run the six checks on the published analyst ``table`` and keep their report.
 
-    The stored table is partitioned by the check instant, so each run's report
+    The report table is partitioned by the check instant, so each run's report
     stays whole and a rerun of the same instant replaces only its own report.
     """
-    t = read_clinical(spark, root)
-    mart = mart_plan.readmission_mart(t.encounters, t.diagnoses, t.vitals, built_at)
-    report = quality_scan(mart, t.encounters, checked_at)
+    report = quality_scan(spark.table(table), encounters, checked_at)
     stamped = report.withColumn("checked_at", F.lit(checked_at))
     path = f"{warehouse or default_root(spark)}/{report_table}"
     (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -171,6 +169,51 @@ def scan_mart_quality(spark: SparkSession, root: str, built_at: str = BUILD_TIME
     return stored.select("check_name", "measure", "passed")
 
 
+def scan_mart_quality(spark: SparkSession, root: str, built_at: str = BUILD_TIME, checked_at: str = CHECK_TIME,
+                      warehouse: str | None = None) -> DataFrame:
+    """Publish the analyst table, then run the six checks on its stored rows and keep their report."""
+    t = read_clinical(spark, root)
+    mart_plan.build_readmission_mart(spark, t.encounters, t.diagnoses, t.vitals, built_at, root=warehouse)
+    return scan_stored_mart(spark, t.encounters, checked_at, warehouse=warehouse)
+
+
+def differing_rows(stored: DataFrame, rebuilt: DataFrame, key: str = "encounter_id", ignored: str = "_loaded_at",
+                   tolerance: float = 1e-9) -> DataFrame:
+    """Where a stored table and a fresh build differ: the key, ``status`` and ``changed_columns``.
+
+    A key is 'missing' when only the build has it, 'extra' when only the stored
+    table has it, and 'changed' when a column other than ``ignored`` differs.
+    NULL equals NULL. Doubles are equal within ``tolerance``, absolute or
+    relative, since sums taken in another order differ in their last bits.
+    """
+    old, new = (df.select(F.struct(*rebuilt.columns).alias(side)) for df, side in ((stored, "old"), (rebuilt, "new")))
+    both = old.join(new, F.col(f"old.{key}") == F.col(f"new.{key}"), "full_outer")
+
+    def differs(column: str, kind: str):
+        a, b = F.col(f"old.{column}"), F.col(f"new.{column}")
+        same = a.eqNullSafe(b)
+        if kind == "double":
+            near = F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+            same = same | F.coalesce(near, F.lit(False))
+        return F.when(~same, F.lit(column))
+
+    changed = F.array_compact(F.array(*(
+        differs(f.name, f.dataType.typeName()) for f in rebuilt.schema.fields if f.name not in (key, ignored))))
+    status = F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "extra").when(F.size(changed) > 0, "changed")
+    return both.select(F.coalesce(f"old.{key}", f"new.{key}").alias(key), status.alias("status"), changed.alias("changed")).where(
+        "status IS NOT NULL").select(key, "status", F.when(F.col("status") == "changed", F.col("changed")).alias("changed_columns"))
+
+
+def audit_stored_mart(spark: SparkSession, encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame, checked_at: str,
+                      table: str = mart_plan.MART_TABLE, warehouse: str | None = None) -> DataFrame:
+    """Check the published analyst ``table`` and list the stays on which it differs from what current sources give.
+
+    The table itself is only read. The six checks' report is kept beside it.
+    """
+    scan_stored_mart(spark, encounters, checked_at, table, f"{table}_quality_reports", warehouse)
+    return differing_rows(spark.table(table), mart_plan.readmission_mart(encounters, diagnoses, vitals, checked_at))
+
+
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct diagnosis and reading rows naming an encounter that does not exist."""
     encounters = read_table(spark, root, "encounters")

@@ -32,3 +32,13 @@ JOBS = [
 def test_matches_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same(job(spark, root), sql, root)
+
+
+def test_stored_rows_that_differ(spark):
+    """Rows made up for the test: one equal up to rounding, one changed, one missing, one left over."""
+    schema = "encounter_id string, a double, b string, _loaded_at string"
+    stored = spark.createDataFrame([("same", 0.3, None, "x"), ("other", 1.0, "u", "x"), ("old", None, None, "x")], schema)
+    fresh = spark.createDataFrame([("same", 0.1 + 0.2, None, "y"), ("other", None, "v", "y"), ("new", None, None, "y")], schema)
+    got = sorted((r[0], r[1], r[2]) for r in C.differing_rows(stored, fresh).collect())
+    assert got == [("new", "missing", None), ("old", "extra", None), ("other", "changed", ["a", "b"])]
+    assert C.differing_rows(stored, stored).count() == 0
