@@ -26,15 +26,11 @@ WORD = re.compile(r"\w+")
 BLOCK = 64
 
 
-def text_terms(text: str | None) -> Counter:
-    """Counts of a text's words and, marked by a star, of their first four and five letters."""
-    counts = Counter()
-    for word, n in Counter(WORD.findall((text or "").lower())).items():
-        counts[word] += n
-        if len(word) > 4:
-            counts[word[:4] + "*"] += n
-            counts[word[:5] + "*"] += n
-    return counts
+def text_terms(text: str | None) -> set[str]:
+    """A text's words and, marked by a star, the first four and five letters of the longer ones."""
+    words = set(WORD.findall((text or "").lower()))
+    longer = [word for word in words if len(word) > 4]
+    return words.union([word[:4] + "*" for word in longer], [word[:5] + "*" for word in longer])
 
 
 def term_counter(vocabulary: list[str]):
@@ -48,10 +44,9 @@ def term_counter(vocabulary: list[str]):
             if word in whole:
                 found[whole[word]] += n
             if len(word) > 4:
-                if (stem := word[:4]) in stems:
-                    found[stems[stem]] += n
-                if (stem := word[:5]) in stems:
-                    found[stems[stem]] += n
+                for stem in (word[:4], word[:5]):
+                    if stem in stems:
+                        found[stems[stem]] += n
         return sorted(found.items())
 
     return count
@@ -102,12 +97,14 @@ def telling_terms(texts: DataFrame, terms: int, least: float) -> list[str]:
     """The terms most tied to label 1 by the log-likelihood ratio of their document counts; (text, label) in."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter()
+            seen = {0: Counter(), 1: Counter()}
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen.update((term, label) for term in text_terms(text))
-                seen[None, label] += 1
-            yield pa.RecordBatch.from_pydict({"term": [t for t, _ in seen], "label": [y for _, y in seen], "n": [*seen.values()]},
-                                             schema=pa.schema([("term", pa.string()), ("label", pa.int32()), ("n", pa.int64())]))
+                seen[label].update(text_terms(text))
+                seen[label][None] += 1
+            for label, terms in seen.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(terms.keys(), pa.string()), pa.array([label] * len(terms), pa.int32()), pa.array(terms.values(), pa.int64())],
+                    names=["term", "label", "n"])
 
     counts = texts.select("text", F.col("label").cast("int")).mapInArrow(count, "term string, label int, n long").groupBy("term").agg(
         F.sum(F.col("n") * F.col("label")).alias("a"), F.sum(F.col("n") * (1 - F.col("label"))).alias("b"))

@@ -1,6 +1,7 @@
 """Toxicity, quality and main text on held-out rows; all texts and pages are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -53,7 +54,11 @@ def test_terms_count_alike():
     for _ in range(50):
         text = prose(rng, 60)
         terms = sorted(text_terms(text) | text_terms(prose(rng, 20)))[::3]
-        assert {terms[n]: k for n, k in term_counter(terms)(text)} == {t: k for t, k in text_terms(text).items() if t in terms}
+        counts = Counter()
+        for word in text.split():
+            counts.update([word, word[:4] + "*", word[:5] + "*"] if len(word) > 4 else [word])
+        assert text_terms(text) == set(counts)
+        assert {terms[n]: k for n, k in term_counter(terms)(text)} == {t: k for t, k in counts.items() if t in terms}
 
 
 def test_neighbours_are_exact():
