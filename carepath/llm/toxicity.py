@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,19 +35,28 @@ def text_terms(text: str | None) -> set[str]:
 
 
 def term_counter(vocabulary: list[str]):
-    """A function from a text to the sorted (place, count) pairs of the vocabulary's terms in it."""
-    whole = {term: n for n, term in enumerate(vocabulary) if not term.endswith("*")}
-    stems = {term[:-1]: n for n, term in enumerate(vocabulary) if term.endswith("*")}
+    """A function from a text to the sorted (place, count) pairs of the vocabulary's terms in it.
+
+    One pass of an automaton finds every place where a term's letters stand; the
+    letters around them tell whether a word or the beginning of one does.
+    """
+    found_by = ahocorasick.Automaton()
+    ends: dict[str, list[tuple[int, bool]]] = {}
+    for place, term in enumerate(vocabulary):
+        ends.setdefault(term.removesuffix("*"), []).append((place, term.endswith("*")))
+    for letters, places in ends.items():
+        found_by.add_word(letters, (len(letters), places))
+    found_by.make_automaton()
 
     def count(text: str | None) -> list[tuple[int, int]]:
-        found = Counter()
-        for word, n in Counter(WORD.findall((text or "").lower())).items():
-            if word in whole:
-                found[whole[word]] += n
-            if len(word) > 4:
-                for stem in (word[:4], word[:5]):
-                    if stem in stems:
-                        found[stems[stem]] += n
+        text, found = (text or "").lower(), Counter()
+        for last, (size, places) in found_by.iter(text) if vocabulary else ():
+            if last >= size and WORD.match(text, last - size, last - size + 1):
+                continue
+            more = WORD.match(text, last + 1, last + 2) is not None
+            for place, beginning in places:
+                if (more or size > 4) if beginning else not more:
+                    found[place] += 1
         return sorted(found.items())
 
     return count
@@ -73,18 +83,16 @@ class NearestExamples:
         order = order[reach[order] > 0]
         found, close, least, at, step = np.empty(0, int), np.empty(0), 0.0, 0, 4
         while at < len(order) and reach[order[at]] >= least - 1e-12:
-            blocks = np.sort(order[at:at + step])
+            visited = np.zeros(self.most.shape[1], bool)
+            visited[order[at:at + step]] = True
             at, step = at + step, step * 2
-            sums = np.zeros((len(blocks), BLOCK))
+            sums = np.zeros(visited.size * BLOCK)
             for t, w in zip(terms, weights):
-                rows = self.rows[self.starts[t]:self.starts[t + 1]]
-                low, high = np.searchsorted(rows, blocks * BLOCK), np.searchsorted(rows, (blocks + 1) * BLOCK)
-                for n in np.flatnonzero(high > low):
-                    part = slice(self.starts[t] + low[n], self.starts[t] + high[n])
-                    sums[n, self.rows[part] - blocks[n] * BLOCK] += w * self.weights[part]
-            n, lane = np.nonzero(sums)
-            found = np.concatenate((found, blocks[n] * BLOCK + lane))
-            close = np.concatenate((close, sums[n, lane]))
+                part = slice(self.starts[t], self.starts[t + 1])
+                here = visited[self.rows[part] // BLOCK]
+                sums[self.rows[part][here]] += w * self.weights[part][here]
+            rows = np.flatnonzero(sums)
+            found, close = np.concatenate((found, rows)), np.concatenate((close, sums[rows]))
             if len(found) > k:
                 least = np.partition(close, -k)[-k]
                 stay = close >= least - 1e-12
