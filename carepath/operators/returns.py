@@ -8,18 +8,18 @@ code with it.
 Scale: a patient's timeline is cut into calendar buckets ``window_days + 1``
 days wide. An anchor in bucket b can only be matched by admissions in b or
 b + 1, so each admission is offered to its own bucket and the one before, and
-every join or window is keyed on (patient, bucket). A patient with a very long
+the pair joins are keyed on (patient, bucket). A patient with a very long
 history (such as the placeholder key for unidentified patients) is spread over
 many buckets instead of one task, and no pairs are formed across buckets.
 
 The flags do not form pairs at all: the earliest return after an anchor is the
-nearest later admission on the patient's timeline, found with a running window
-over the bucket, sorted once.
+nearest later admission on the patient's timeline, found with running windows
+over each patient's day and over a few rows for each of the patient's days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.timefns import add_days, day_bucket, day_diff
@@ -86,16 +86,15 @@ def qualifying_returns(index: DataFrame, diagnoses: DataFrame, window_days: int
     return standard.unionByName(open_stay).select("path", *PAIR_COLUMNS)
 
 
-def _nearest_later(anchors: DataFrame, admissions: DataFrame, keys: list[str]) -> DataFrame:
-    """For each anchor row, the nearest admission strictly after it on the same keys.
+def _two_later(anchors: DataFrame, admissions: DataFrame, keys: list[str]) -> DataFrame:
+    """For each anchor row, the two nearest admissions strictly after it on the same keys, as ``later``.
 
     Both inputs carry ``keys``, ``t`` and an id (``self_id`` for anchors,
     ``ret_id`` for admissions). Sorting each key group by time descending,
     the nearest later admission is the last admission before the anchor, a
     running (unbounded preceding) frame that Spark evaluates in one pass. At
     equal times anchors sort first, so an admission at the anchor time is not
-    "later". The result also carries the admission after that one (``n1.nxt``)
-    so a caller can skip the anchor's own admission.
+    "later".
     """
     rows = (anchors.select(*keys, "t", "self_id", F.lit(None).cast("string").alias("ret_id"), F.lit(0).alias("kind"))
             .unionByName(admissions.select(*keys, "t", F.lit(None).cast("string").alias("self_id"), "ret_id",
@@ -104,51 +103,62 @@ def _nearest_later(anchors: DataFrame, admissions: DataFrame, keys: list[str]) -
              .orderBy(F.col("t").desc(), F.col("kind").asc(), F.col("ret_id").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
     is_adm = F.col("kind") == 1
-    rows = rows.withColumn("nxt", F.last(F.when(is_adm, F.struct("t", F.col("ret_id").alias("id"))), True).over(frame))
-    rows = rows.withColumn("n1", F.last(F.when(is_adm, F.struct("t", F.col("ret_id").alias("id"), "nxt")), True)
-                           .over(frame))
-    return rows.where(F.col("kind") == 0).select(*keys, "t", "self_id", "n1")
+    admission = F.struct("t", F.col("ret_id").alias("id"))
+    rows = rows.withColumn("after", F.last(F.when(is_adm, admission), True).over(frame))
+    rows = rows.withColumn("first", F.last(F.when(is_adm, F.struct(admission.alias("it"), "after")), True).over(frame))
+    return rows.where(F.col("kind") == 0).select(*keys, "t", "self_id", F.array("first.it", "first.after").alias("later"))
+
+
+def nearest_later(anchors: DataFrame, admissions: DataFrame, keys: list[str]) -> DataFrame:
+    """For each anchor row, the nearest other admission strictly after it on the same keys, as ``ret`` (t, id).
+
+    Inputs as in ``_two_later``; anchors with no later admission are left out.
+    The search runs within each day first. For the days after, an anchor's day
+    looks at the first two admissions of every later day, one of which may be
+    the anchor's own. So no task orders more than one day of a key's rows, or
+    three rows for each of its days.
+    """
+    day = F.col("t").cast("date")
+    anchors, admissions = anchors.withColumn("day", day), admissions.withColumn("day", day)
+    same_day = _two_later(anchors, admissions, [*keys, "day"])
+    place = F.row_number().over(Window.partitionBy(*keys, "day").orderBy("t", "ret_id"))
+    first_two = admissions.withColumn("place", place).where("place <= 2")
+    last_moment = F.date_add("day", 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")
+    day_ends = anchors.select(*keys, "day").distinct().select(*keys, last_moment.alias("t"), F.lit("").alias("self_id"))
+    next_days = _two_later(day_ends, first_two, keys).select(*keys, day.alias("day"), F.col("later").alias("next_days"))
+    found = same_day.join(next_days, [*keys, "day"]).withColumn("ret", F.get(F.filter(
+        F.concat("later", "next_days"), lambda a: a.isNotNull() & (a["id"] != F.col("self_id"))), F.lit(0)))
+    return found.where("ret IS NOT NULL").select(*keys, "t", "self_id", "ret")
+
+
+def next_admissions(anchors: DataFrame, index: DataFrame) -> DataFrame:
+    """Each anchor's (patient_key, t, self_id) next admission of the patient in another index stay, however late."""
+    return nearest_later(anchors, index.select(
+        "patient_key", F.col("admission_date").alias("t"), F.col("encounter_id").alias("ret_id")), ["patient_key"])
+
+
+def _link(t: Column) -> list[Column]:
+    return [F.col("self_id").alias("encounter_id"), F.col("ret.id").alias("return_encounter_id"),
+            F.col("ret.t").alias("return_admitted_at"), day_diff(t, F.col("ret.t")).alias("days_to_readmission")]
 
 
 def _earliest_standard(split: DataFrame, index: DataFrame, window_days: int) -> DataFrame:
-    width = window_days + 1
     anchors = split.where(~F.col("is_open")).select(
-        "patient_key", F.col("anchor_at").alias("t"), F.col("encounter_id").alias("self_id"),
-        day_bucket(F.col("anchor_at"), width).alias("bucket"))
-    admissions = _admissions_by_bucket(index, width).select(
-        "patient_key", "bucket", F.col("return_admitted_at").alias("t"), F.col("return_encounter_id").alias("ret_id"))
-    near = _nearest_later(anchors, admissions, ["patient_key", "bucket"])
-    # A discharge recorded before its own admission makes that admission "later":
-    # skip it and take the admission after it.
-    first = F.when(F.col("n1.id") == F.col("self_id"), F.col("n1.nxt")).otherwise(
-        F.struct(F.col("n1.t").alias("t"), F.col("n1.id").alias("id")))
-    near = near.withColumn("ret", first)
-    return near.where(F.col("ret.t") <= add_days(F.col("t"), window_days)).select(
-        F.col("self_id").alias("encounter_id"), F.col("ret.id").alias("return_encounter_id"),
-        F.col("ret.t").alias("return_admitted_at"),
-        day_diff(F.col("t"), F.col("ret.t")).alias("days_to_readmission"))
+        "patient_key", F.col("anchor_at").alias("t"), F.col("encounter_id").alias("self_id"))
+    return next_admissions(anchors, index).where(F.col("ret.t") <= add_days(F.col("t"), window_days)).select(*_link(F.col("t")))
 
 
 def _earliest_open(split: DataFrame, index: DataFrame, diagnoses: DataFrame, window_days: int) -> DataFrame:
-    width = window_days + 1
     codes = encounter_codes(diagnoses)
-    anchors = (split.where(F.col("is_open")).join(codes, "encounter_id", "inner")
-               .select("patient_key", "diagnosis_code", F.col("anchor_at").alias("t"),
-                       F.col("encounter_id").alias("self_id"),
-                       day_bucket(F.col("anchor_at"), width).alias("bucket")))
-    admissions = (_admissions_by_bucket(index.join(codes, "encounter_id", "inner"), width, "diagnosis_code")
-                  .select("patient_key", "diagnosis_code", "bucket", F.col("return_admitted_at").alias("t"),
-                          F.col("return_encounter_id").alias("ret_id")))
-    # An open stay's own admission equals its anchor, so it is never "later".
-    near = _nearest_later(anchors, admissions, ["patient_key", "diagnosis_code", "bucket"])
-    hits = near.where(F.col("n1.t") <= add_days(F.col("t"), window_days)).select(
-        "self_id", "t", F.struct(F.col("n1.t").alias("t"), F.col("n1.id").alias("id")).alias("ret"))
+    anchors = split.where(F.col("is_open")).join(codes, "encounter_id").select(
+        "patient_key", "diagnosis_code", F.col("anchor_at").alias("t"), F.col("encounter_id").alias("self_id"))
+    admissions = index.join(codes, "encounter_id").select(
+        "patient_key", "diagnosis_code", F.col("admission_date").alias("t"), F.col("encounter_id").alias("ret_id"))
+    hits = nearest_later(anchors, admissions, ["patient_key", "diagnosis_code"]).where(
+        F.col("ret.t") <= add_days(F.col("t"), window_days))
     # The earliest return over all shared codes; at equal times the smaller id.
     best = hits.groupBy("self_id").agg(F.min("ret").alias("ret"), F.first("t").alias("t"))
-    return best.select(
-        F.col("self_id").alias("encounter_id"), F.col("ret.id").alias("return_encounter_id"),
-        F.col("ret.t").alias("return_admitted_at"),
-        day_diff(F.col("t"), F.col("ret.t")).alias("days_to_readmission"))
+    return best.select(*_link(F.col("t")))
 
 
 def earliest_return_links(index: DataFrame, diagnoses: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:

@@ -81,6 +81,14 @@ MERGE_ENCOUNTER_DELIVERIES_SQL = f"""WITH a AS ({_load_sql("encounters").replace
 SELECT encounter_id, patient_key, encounter_type, admission_type, admission_date, discharge_date FROM (
   SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY delivered_at DESC, file_name DESC,
     line_no DESC) AS rn FROM a) WHERE rn = 1"""
+ENCOUNTER_VERSION_HISTORY_SQL = f"""WITH a AS ({_load_sql("encounters").replace(
+    "SELECT encounter_id,", "SELECT delivered_at, file_name, line_no, encounter_id,", 1)}),
+r AS (SELECT *, row(patient_key, encounter_type, admission_type, admission_date, discharge_date) AS state FROM a
+  QUALIFY row_number() OVER (PARTITION BY encounter_id, delivered_at ORDER BY file_name DESC, line_no DESC) = 1),
+v AS (SELECT * FROM r QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY encounter_id ORDER BY delivered_at))
+SELECT encounter_id, patient_key, encounter_type, admission_type, admission_date, discharge_date, delivered_at AS valid_from,
+  lead(delivered_at) OVER w AS valid_to, lead(delivered_at) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY encounter_id ORDER BY delivered_at)"""
 LATE_FILE_REPORT_SQL = f"WITH v AS ({VALIDATE_DELIVERED_FILES_SQL}), e AS (" + " UNION ALL ".join(
     f"SELECT file_name, min({e}) AS min_event_at, max({e}) AS max_event_at FROM {PARSED_SQL[t]} p GROUP BY file_name"
     for t, e in EVENT_TIME.items()) + """),
@@ -190,6 +198,30 @@ def merge_encounter_deliveries(spark: SparkSession, root: str, target: str | Non
     return merged.select(*SCHEMAS["encounters"].fieldNames())
 
 
+def version_history(rows: DataFrame) -> DataFrame:
+    """Every version of each stay with the period in which it was current.
+
+    ``rows`` are typed encounter records with their delivery position. A record
+    that repeats the stay's previous one adds nothing; a return to earlier
+    values is a new version. Windows hold one stay's deliveries.
+    """
+    columns = SCHEMAS["encounters"].fieldNames()
+    position = F.struct("file_name", "line_no")
+    delivered_once = rows.groupBy("encounter_id", "delivered_at").agg(F.max_by(F.struct(*columns), position).alias("record"))
+    in_order = Window.partitionBy("encounter_id").orderBy("delivered_at")
+    versions = delivered_once.withColumn("before", F.lag("record").over(in_order)).where(~F.col("record").eqNullSafe(F.col("before")))
+    return versions.withColumn("valid_to", F.lead("delivered_at").over(in_order)).select(
+        "record.*", F.col("delivered_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def encounter_version_history(spark: SparkSession, root: str, target: str = "encounter_versions",
+                              warehouse: str | None = None) -> DataFrame:
+    """Every delivered version of each stay, stored as ``target``; rejected files are in ``{target}_file_report``."""
+    lines = read_table(spark, root, "source_files")
+    publish(spark, delivered.file_report(lines, ["encounters"]), report_name(target), warehouse)
+    return publish(spark, version_history(delivered.accepted_rows(lines, "encounters")), target, warehouse)
+
+
 def late_files(lines: DataFrame) -> DataFrame:
     """Accepted files whose oldest record predates data delivered earlier for the table."""
     parts = [delivered.parse_lines(lines, table).groupBy("file_name").agg(

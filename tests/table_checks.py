@@ -12,7 +12,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["encounters", "diagnoses", "vitals", "source_files"]
+TABLES = ["encounters", "diagnoses", "vitals", "source_files", "dispositions"]
 
 
 def data_dir(name: str) -> str:

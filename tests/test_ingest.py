@@ -117,3 +117,11 @@ def test_merge_in_batches_equals_merge_at_once(spark, tmp_path):
     cols = ["encounter_id", "patient_key", "encounter_type", "admission_type", "admission_date", "discharge_date"]
     once = I.merge_encounter_deliveries(spark, data_dir("odd"), "merge_probe_once", str(tmp_path))
     assert again.select(*cols).exceptAll(once).count() == 0 and once.exceptAll(again.select(*cols)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_version_history(spark, folder):
+    """The history equals its SQL statement, and its current versions are the merged stays."""
+    history = I.encounter_version_history(spark, data_dir(folder))
+    assert_same(history, I.ENCOUNTER_VERSION_HISTORY_SQL, data_dir(folder))
+    assert_same(history.where("is_current").drop("valid_from", "valid_to", "is_current"), I.MERGE_ENCOUNTER_DELIVERIES_SQL, data_dir(folder))
