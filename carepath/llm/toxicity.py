@@ -73,17 +73,25 @@ class NearestExamples:
         order = np.lexsort((rows, term))
         self.rows, self.weights = rows[order], weight[order]
         self.starts = np.searchsorted(term[order], np.arange(terms + 1))
-        self.most = np.zeros((terms, -(-len(vectors) // BLOCK)))
-        np.maximum.at(self.most, (term, rows // BLOCK), weight)
+        self.blocks = -(-len(vectors) // BLOCK)
+        # Each term's blocks and its largest weight in each; only blocks with the term take room.
+        pairs, place = np.unique(term * self.blocks + rows // BLOCK, return_inverse=True)
+        self.most = np.zeros(len(pairs))
+        np.maximum.at(self.most, place, weight)
+        self.most_block = pairs % max(1, self.blocks)
+        self.most_starts = np.searchsorted(pairs, np.arange(terms + 1) * self.blocks)
 
     def nearest(self, terms: list[int], weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Examples of the k highest cosines above 0, with all that tie with the last, and the cosines."""
-        reach = weights @ self.most[terms]
+        reach = np.zeros(self.blocks)
+        for t, w in zip(terms, weights):
+            part = slice(self.most_starts[t], self.most_starts[t + 1])
+            reach[self.most_block[part]] += w * self.most[part]
         order = np.argsort(-reach, kind="stable")
         order = order[reach[order] > 0]
         found, close, least, at, step = np.empty(0, int), np.empty(0), 0.0, 0, 4
         while at < len(order) and reach[order[at]] >= least - 1e-12:
-            visited = np.zeros(self.most.shape[1], bool)
+            visited = np.zeros(self.blocks, bool)
             visited[order[at:at + step]] = True
             at, step = at + step, step * 2
             sums = np.zeros(visited.size * BLOCK)
@@ -101,8 +109,13 @@ class NearestExamples:
         return found[order], close[order]
 
 
-def telling_terms(texts: DataFrame, terms: int, least: float) -> list[str]:
-    """The terms most tied to label 1 by the log-likelihood ratio of their document counts; (text, label) in."""
+def telling_terms(texts: DataFrame, least: float) -> list[str]:
+    """The terms tied to label 1 by a log-likelihood ratio of at least ``least``; (text, label) in.
+
+    The ratio compares in how many texts a term stands; its share of the toxic
+    ones must be over twice that of the clean ones. Copies of a text count
+    once, so that one much-copied text doesn't make its harmless words telling.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = {0: Counter(), 1: Counter()}
@@ -114,7 +127,7 @@ def telling_terms(texts: DataFrame, terms: int, least: float) -> list[str]:
                     [pa.array(terms.keys(), pa.string()), pa.array([label] * len(terms), pa.int32()), pa.array(terms.values(), pa.int64())],
                     names=["term", "label", "n"])
 
-    counts = texts.select("text", F.col("label").cast("int")).mapInArrow(count, "term string, label int, n long").groupBy("term").agg(
+    counts = texts.select("text", F.col("label").cast("int")).distinct().mapInArrow(count, "term string, label int, n long").groupBy("term").agg(
         F.sum(F.col("n") * F.col("label")).alias("a"), F.sum(F.col("n") * (1 - F.col("label"))).alias("b"))
     counts = stored(counts)
     total = counts.where("term IS NULL").first()
@@ -123,13 +136,13 @@ def telling_terms(texts: DataFrame, terms: int, least: float) -> list[str]:
     yes, share = F.col("a"), total["a"] / (total["a"] + total["b"])
     n = F.col("a") + F.col("b")
     ratio = 2 * (yes * F.log(yes / (n * share)) + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (n * (1 - share)))).otherwise(0.0))
-    rows = counts.where("term IS NOT NULL").where(yes > 2 * n * share).withColumn("r", ratio).where(F.col("r") >= least) \
-        .orderBy(F.desc("r"), "term").limit(terms).collect()
+    rows = counts.where("term IS NOT NULL").where(yes * (1 - share) > 2 * F.col("b") * share).withColumn("r", ratio).where(F.col("r") >= least) \
+        .orderBy(F.desc("r"), "term").collect()  # terms of the examples alone
     return [r["term"] for r in rows]
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                    max_examples: int = 20000, terms: int = 1000, neighbours: int = 15, least_ratio: float = 15.0) -> DataFrame:
+                    max_examples: int = 20000, neighbours: int = 15, least_ratio: float = 15.0) -> DataFrame:
     """(id, ``score``, ``evidence``): how likely each text is toxic, and its nearest examples' ids.
 
     ``labels`` has the ids to learn from and their labels 0 or 1; at most
@@ -144,7 +157,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     chosen = stored(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1) AND id IS NOT NULL")
                     .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_examples))
     examples = F.broadcast(chosen)  # at most max_examples rows
-    vocabulary = telling_terms(rows.join(examples, "id"), terms, least_ratio)
+    vocabulary = telling_terms(rows.join(examples, "id"), least_ratio)
     count_terms = term_counter(vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +167,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                                               pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32()))], names=["id", "terms", "counts"])
 
     counted = stored(rows.mapInArrow(vectors, f"id {kind}, terms array<int>, counts array<int>"))
-    seen = {r[0]: r[1] for r in counted.select(F.explode("terms").alias("t")).groupBy("t").count().collect()}  # at most `terms` rows
+    seen = {r[0]: r[1] for r in counted.select(F.explode("terms").alias("t")).groupBy("t").count().collect()}  # one row per term
     rarity = np.log((1 + counted.count()) / (1 + np.array([seen.get(n, 0) for n in range(len(vocabulary))], float))) + 1
     # One row per example, however often the documents repeat its id.
     known = counted.join(examples, "id").groupBy("id", "label").agg(F.min(F.struct("terms", "counts")).alias("v")).select(

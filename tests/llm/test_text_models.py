@@ -5,11 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carepath.llm.html_text import block_features, main_text, page_blocks, train
 from carepath.llm.labelled_pages import labelled_pages
 from carepath.llm.quality import quality_scores, rising_steps
-from carepath.llm.toxicity import NearestExamples, term_counter, text_terms, toxicity_scores, without_toxic
+from carepath.llm.toxicity import NearestExamples, telling_terms, term_counter, text_terms, toxicity_scores, without_toxic
 
 
 def prose(rng, n):
@@ -49,6 +50,22 @@ def test_toxic_texts_found(spark, labelled):
     assert [r["count"] for r in again] == [1001]
 
 
+def test_copies_leave_insults_telling(spark, labelled):
+    """Made-up copies of one long toxic text, some with a word of their own, push no insult out of the terms."""
+    rows, labels = labelled
+    rng = random.Random(4)
+    long = " ".join(["grumbolt", *("".join(rng.choices("bcdfgaeiou", k=9)) for _ in range(1500))])
+    docs = spark.createDataFrame([*rows, *((2000 + i, long, "") for i in range(400))], "doc_id long, text string, label string")
+    known = spark.createDataFrame([*labels[:400], *((2000 + i, 1, 1) for i in range(400))], "doc_id long, quality int, toxic int")
+    texts = docs.drop("label").join(known.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    terms = telling_terms(texts, 15.0)
+    assert {"grumbolt", "snarfling", "zwac*"} <= set(terms) and not set(terms) & set(long.split()[1:])
+    varied = texts.withColumn("text", F.when(F.col("doc_id") >= 2000, F.concat_ws(" ", "text", "doc_id")).otherwise(F.col("text")))
+    assert {"grumbolt", "snarfling", "zwac*"} <= set(telling_terms(varied, 15.0))
+    got = {r["doc_id"]: r["score"] for r in toxicity_scores(docs, known).collect()}
+    assert np.mean([(got[i] >= 0.5) == toxic for i, _, toxic in labels[400:]]) > 0.98
+
+
 def test_terms_count_alike():
     rng = random.Random(5)
     for _ in range(50):
