@@ -6,7 +6,8 @@ clean ones; their document frequencies come from the whole corpus. Examples lie
 inverted index cut into blocks, with each term's largest weight per block. A
 text visits blocks in the order of the similarity they could reach at most and
 stops once no block can hold a neighbour, so its neighbours are exact. They
-vote by similarity.
+vote by similarity. Labelled texts kept out of the index then show how often
+each level of the vote is right, and a rising function turns it into a probability.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepath.llm.quality import rising_steps
 from carepath.llm.shared import stored
 
 WORD = re.compile(r"\w+")
 BLOCK = 64
+LEVELS = 20
 
 
 def text_terms(text: str | None) -> set[str]:
@@ -141,47 +144,72 @@ def telling_terms(texts: DataFrame, least: float) -> list[str]:
     return [r["term"] for r in rows]
 
 
+def calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How likely label 1 is at votes of 0, 1 / LEVELS, ... 1, from votes for texts of known label.
+
+    Every level also has one vote's worth of belief in the vote itself, which
+    alone speaks where no text does.
+    """
+    level = np.rint(votes * LEVELS).astype(int)
+    n, right = (np.bincount(level, w, LEVELS + 1) for w in (np.ones(len(level)), labels))
+    return rising_steps(right + np.arange(LEVELS + 1) / LEVELS, n + 1)
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                     max_examples: int = 20000, neighbours: int = 15, least_ratio: float = 15.0) -> DataFrame:
     """(id, ``score``, ``evidence``): how likely each text is toxic, and its nearest examples' ids.
 
     ``labels`` has the ids to learn from and their labels 0 or 1; at most
-    ``max_examples`` of them, chosen by a hash of the id, become examples. Other
+    ``max_examples`` of them, chosen by a hash of the id, are used. A fifth of
+    these, by a hash of the text, calibrates the score; the others are the examples. Other
     labels and ids without a text are ignored, and rows repeating an id are one
     example but are each scored. Texts that share no telling term
-    with any example score half the examples' share of toxic ones and have no
-    evidence, as do null and empty ones; without examples all scores are 0.
+    with any example have no evidence and score as low as the calibration puts half
+    the examples' share of toxic ones, as do null and empty ones; without examples all scores are 0.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = stored(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1) AND id IS NOT NULL")
                     .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_examples))
     examples = F.broadcast(chosen)  # at most max_examples rows
-    vocabulary = telling_terms(rows.join(examples, "id"), least_ratio)
+    copy = F.xxhash64("text")
+    vocabulary = telling_terms(rows.where(F.pmod(copy, F.lit(5)) != 0).join(examples, "id"), least_ratio)
     count_terms = term_counter(vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [count_terms(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([[t for t, _ in f] for f in found], pa.list_(pa.int32())),
-                                              pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32()))], names=["id", "terms", "counts"])
+                                              pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32())), batch.column(2)],
+                                             names=["id", "terms", "counts", "copy"])
 
-    counted = stored(rows.mapInArrow(vectors, f"id {kind}, terms array<int>, counts array<int>"))
+    counted = stored(rows.withColumn("copy", copy).mapInArrow(vectors, f"id {kind}, terms array<int>, counts array<int>, copy long"))
     seen = {r[0]: r[1] for r in counted.select(F.explode("terms").alias("t")).groupBy("t").count().collect()}  # one row per term
     rarity = np.log((1 + counted.count()) / (1 + np.array([seen.get(n, 0) for n in range(len(vocabulary))], float))) + 1
     # One row per example, however often the documents repeat its id.
-    known = counted.join(examples, "id").groupBy("id", "label").agg(F.min(F.struct("terms", "counts")).alias("v")).select(
+    labelled = counted.join(examples, "id").groupBy("id", "label").agg(F.min(F.struct("terms", "counts", "copy")).alias("v")).select(
         "id", "label", "v.*").orderBy("id").collect()
 
     def unit(at: list[int], counts: list[int]) -> np.ndarray:
         weight = (1 + np.log(np.asarray(counts, float))) * rarity[at]
         return weight / np.sqrt((weight ** 2).sum())
 
+    known = [r for r in labelled if r["copy"] % 5]
     share = sum(r["label"] for r in known) / len(known) if known else 0.0
     used = [r for r in known if r["terms"]]
     index = NearestExamples([(r["terms"], unit(r["terms"], r["counts"])) for r in used], [r["label"] for r in used],
                             [r["id"] for r in used], len(vocabulary))
 
+    def vote(at: list[int], counts: list[int]) -> tuple[float, list]:
+        """The share of toxic ones among the nearest examples, by similarity, and the ids of the first three."""
+        near, close = index.nearest(at, unit(at, counts), neighbours) if at else (np.empty(0, int), np.empty(0))
+        return float((close @ index.labels[near] + share / 2) / (close.sum() + 1)) if len(near) else share / 2, [index.ids[n] for n in near[:3]]
+
+    # Copies of a text count once here too.
+    held = {(r["copy"], r["label"]): r for r in labelled if r["copy"] % 5 == 0}.values() if known else []
+    likely = calibration(np.array([vote(r["terms"], r["counts"])[0] for r in held], float), np.array([r["label"] for r in held], float))
+    steps = np.arange(LEVELS + 1) / LEVELS
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: dict[tuple, tuple] = {}
         for batch in batches:
@@ -191,9 +219,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                 if key not in before:
                     if len(before) > 50000:
                         before.clear()
-                    near, close = index.nearest(at, unit(at, counts), neighbours) if at else (np.empty(0, int), np.empty(0))
-                    vote = (close @ index.labels[near] + share / 2) / (close.sum() + 1) if len(near) else share / 2
-                    before[key] = float(vote), [index.ids[n] for n in near[:3]]
+                    level, nearest = vote(at, counts)
+                    before[key] = float(np.interp(level, steps, likely)) if known else 0.0, nearest
                 out.append(before[key])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in out], pa.float64()),
                                               pa.array([e for _, e in out], pa.list_(batch.schema.field("id").type))], names=["id", "score", "evidence"])

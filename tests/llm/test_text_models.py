@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carepath.llm.html_text import block_features, main_text, page_blocks, train
 from carepath.llm.labelled_pages import labelled_pages
 from carepath.llm.quality import quality_scores, rising_steps
-from carepath.llm.toxicity import NearestExamples, telling_terms, term_counter, text_terms, toxicity_scores, without_toxic
+from carepath.llm.toxicity import NearestExamples, calibration, telling_terms, term_counter, text_terms, toxicity_scores, without_toxic
 
 
 def prose(rng, n):
@@ -66,6 +66,18 @@ def test_copies_leave_insults_telling(spark, labelled):
     assert np.mean([(got[i] >= 0.5) == toxic for i, _, toxic in labels[400:]]) > 0.98
 
 
+def test_votes_calibrated_on_texts_kept_out(spark, labelled):
+    rows, labels = labelled
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    got = toxicity_scores(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    nearest = {r[0] for r in got.select(F.explode("evidence")).collect()}
+    kept_out = {r[0] for r in docs.where(F.pmod(F.xxhash64("text"), F.lit(5)) == 0).select("doc_id").collect()}
+    assert nearest and kept_out and not nearest & kept_out
+    likely = calibration(np.repeat([0.1, 0.3], 50), np.repeat([0, 1], 50))
+    assert (np.diff(likely) >= 0).all() and likely[2] < 0.05 and likely[6] > 0.9
+    assert np.allclose(calibration(np.empty(0), np.empty(0)), np.linspace(0, 1, len(likely)))
+
+
 def test_terms_count_alike():
     rng = random.Random(5)
     for _ in range(50):
