@@ -7,17 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.llm.clustering import centroid_clusters
 from carepath.llm.embeddings import embedding_groups
 from carepath.llm.html_text import main_text, train
 from carepath.llm.labelled_pages import labelled_pages
 from carepath.llm.line_dedup import line_repeats
 from carepath.llm.mixing import mix_sources
 from carepath.llm.packing import pack_documents
+from carepath.llm.private_data import KINDS, personal_spans, span_text
 from carepath.llm.quality import quality_scores
 from carepath.llm.simhash import simhash_groups
 from carepath.llm.token_counts import token_counts
 from carepath.llm.topk import top_products
 from carepath.llm.toxicity import toxicity_scores
+from carepath.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +88,25 @@ def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, under the multilingual vocabulary in the folder TOKENIZER_DIR names."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return token_counts(_table(spark, folder, "documents"), ranks)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four leading components of the distinct vectors' covariance, at unit variance.
+
+    ``deviation`` is null where its exact value doesn't fit a long.
+    """
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data or words that give it away, with counts and a digest per document."""
+    found = personal_spans(_table(spark, folder, "documents"))
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"),
+                        span_text(F.col("spans")).alias("spans"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster among 40, after five rounds of moving the centroids."""
+    return centroid_clusters(_table(spark, folder, "embeddings"))
