@@ -14,6 +14,9 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepath.plans import mart as mart_plan
+from carepath.plans.checks import scan_stored_mart
+from carepath.plans.readmission import BUILD_TIME, CHECK_TIME
 from carepath.sources import delivered
 from carepath.sources.store import ensure_table, publish, publish_partitioned, replace_partitions
 from carepath.sources.tables import EVENT_TIME, NULLABLE, SCHEMAS, read_table
@@ -198,6 +201,31 @@ def merge_encounter_deliveries(spark: SparkSession, root: str, target: str | Non
     return merged.select(*SCHEMAS["encounters"].fieldNames())
 
 
+def build_mart_from_files(spark: SparkSession, landing: str, now: str = BUILD_TIME, checked_at: str = CHECK_TIME,
+                          prefix: str = "delivered_", warehouse: str | None = None) -> DataFrame:
+    """From a landing zone of compressed files to the stored, checked analyst table; returns the table.
+
+    The files' lines are stored first, so each file is decompressed once and the
+    later steps run in parallel on them. Then come, each named with ``prefix``: the
+    ``file_report`` with accepted and rejected files, the typed ``encounters`` (one
+    row per stay, later deliveries winning), ``diagnoses`` and ``vitals`` from the accepted files,
+    ``readmission_mart``, and ``quality_reports`` with its six checks. A rejected
+    file or a failed check is reported and stops nothing.
+    """
+    lines = publish(spark, delivered.read_landing_zone(spark, landing), f"{prefix}lines", warehouse)
+    report = publish(spark, delivered.file_report(lines), f"{prefix}file_report", warehouse)
+    accepted = report.where("accepted").select("file_name")
+    tables = {}
+    for table, schema in SCHEMAS.items():
+        rows = delivered.parse_lines(lines, table).join(accepted, "file_name", "left_semi")
+        if table == "encounters":
+            rows = latest_versions(rows, "encounter_id", schema.fieldNames())
+        tables[table] = publish(spark, rows.select(*schema.fieldNames()), f"{prefix}{table}", warehouse)
+    mart = mart_plan.build_readmission_mart(spark, **tables, now=now, table=f"{prefix}{mart_plan.MART_TABLE}", root=warehouse)
+    scan_stored_mart(spark, tables["encounters"], checked_at, f"{prefix}{mart_plan.MART_TABLE}", f"{prefix}quality_reports", warehouse)
+    return mart
+
+
 def version_history(rows: DataFrame) -> DataFrame:
     """Every version of each stay with the period in which it was current.
 

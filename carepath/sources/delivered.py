@@ -16,7 +16,7 @@ allowed). Numbers round half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
@@ -25,10 +25,11 @@ from carepath.sources.tables import NULLABLE, SCHEMAS
 # A quoted field (with "" as an escaped quote) or an unquoted run without quotes or commas.
 # Written as an unrolled loop so long fields do not recurse per character.
 _FIELD = r'"[^"]*(?:""[^"]*)*"|[^",]*'
-_SIX_FIELDS = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{5}}$"
+# \z is the end of the text; $ would also match before a last line break.
+_SIX_FIELDS = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{5}}\z"
 _EACH_FIELD = rf",({_FIELD})"   # of a line with a comma put before it
-_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-_NUMBER_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *$"
+_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+_NUMBER_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
 
 LINE_COLUMNS = ["file_name", "line_no", "delivered_at"]
 
@@ -40,7 +41,7 @@ def table_of(file_name: Column) -> Column:
 
 def _unwrap(raw: Column) -> Column:
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.regexp_replace(F.substring(raw, 2, 2**31 - 1), r'"$', "")
+    inner = F.regexp_replace(F.substring(raw, 2, 2**31 - 1), r'"\z', "")
     text = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(raw)
     return F.when((raw == "") | (raw == '""') | (text == "NULL"), F.lit(None).cast("string")).otherwise(text)
 
@@ -66,7 +67,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     and ``is_bad``. Bad lines keep their position so reports can name them.
     """
     schema = SCHEMAS[table]
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     data = (lines.where((table_of(F.col("file_name")) == table) & (F.col("line_no") > 1))
             .select(*LINE_COLUMNS, body.alias("__line")))
     data = data.withColumn("__shape_ok", F.col("__line").rlike(_SIX_FIELDS)).withColumn(
@@ -127,20 +128,40 @@ def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     return parsed.join(rejected, "file_name", "left_anti").drop("is_bad")
 
 
-def read_text_files(spark, paths: list[str] | str, delivered_at=None) -> DataFrame:
-    """Delivered comma-separated files on storage, as the line layout the parser reads.
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to the rows of a text source.
 
-    Each file becomes (file_name, line_no, line, delivered_at), numbered from
-    1. ``file_name`` is the path from its ``landing/`` folder on. A compressed
-    file cannot be split, so each file is read whole by one task; deliveries
-    should stay file-sized, and are converted to Parquet once on arrival.
+    Within one block of a file Spark's running row ids have no gaps, so a line's
+    id less the block's first gives its place, and the blocks before it add
+    theirs. A compressed file is one block. Files are read line by line, so none
+    has to fit in memory; the block sizes are a summary of a few rows per file.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"(landing/.*)$", 1).alias("file_name"), F.col("value"))
-    pieces = F.split(F.col("value"), "\n")
-    # A final newline leaves one empty piece after the last line.
-    pieces = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    lines = files.select("file_name", F.posexplode(pieces).alias("pos", "line"))
+    block = ["__path", "__start"]
+    lines = files.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.file_block_start").alias("__start"),
+                         F.monotonically_increasing_id().alias("__at"))
+    blocks = lines.groupBy(*block).agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    earlier = Window.partitionBy("__path").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*block, (F.coalesce(F.sum("__lines").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__shift"))
+    return lines.join(blocks, block).withColumn("line_no", F.col("__at") + F.col("__shift")).drop(*block, "__at", "__shift")
+
+
+def read_text_files(spark: SparkSession, paths: list[str] | str, delivered_at=None) -> DataFrame:
+    """Delivered comma-separated files on storage, plain or compressed, as the line layout the parser reads.
+
+    Each line becomes (file_name, line_no, line, delivered_at). ``file_name`` is
+    the path from its ``landing/`` folder on, less the ending of a gzip file.
+    """
+    lines = numbered_lines(spark.read.option("lineSep", "\n").text(paths).withColumn(
+        "file_name", F.regexp_extract(F.col("_metadata.file_path"), r"(landing/.*?)(?:\.gz)?\z", 1)))
     stamp = F.lit(delivered_at).cast("timestamp_ntz") if delivered_at is not None else F.localtimestamp()
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line",
-                        stamp.alias("delivered_at"))
+    return lines.select("file_name", "line_no", F.col("value").alias("line"), stamp.alias("delivered_at"))
+
+
+def read_landing_zone(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a landing zone laid out as ``delivered_at=<time>/file_name=<name>/<text file>``, compressed or not.
+
+    The folders tell when each file arrived and what it is called, with special
+    characters escaped as Spark writes them.
+    """
+    files = spark.read.schema("value string, delivered_at timestamp_ntz, file_name string").option("lineSep", "\n").text(path)
+    return numbered_lines(files).select("file_name", "line_no", F.col("value").alias("line"), "delivered_at")

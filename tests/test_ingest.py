@@ -41,6 +41,9 @@ HEADER = "vital_id,encounter_id,patient_key,recorded_at,heart_rate,sp_02"
     ('"V1","E1","P1","2024-01-01 10:00:00"," 85.5 ",NULL', False),
     ('V1,E1,P1,2024-01-01 10:00:00,,""\r', False),
     ('V1,E1,P1,2024-01-01,80,97', False),
+    ('V1,E1,P1,2024-01-01 10:00:00,80,97\r\r', True),   # only one carriage return is dropped
+    ('V1,E1,P1,2024-01-01 10:00:00,80,"97\r"', True),
+    ('V1,E1,P1,"2024-01-01\n",80,97', True),
     ('V1,E1,P1,2024-02-30 10:00:00,80,97', True),   # impossible date
     ('V1,E1,P1,2024-1-01 10:00:00,80,97', True),    # not the fixed format
     ('V1,E1,P1,2024-01-01 10:00:00,80', True),      # five fields
@@ -125,3 +128,23 @@ def test_version_history(spark, folder):
     history = I.encounter_version_history(spark, data_dir(folder))
     assert_same(history, I.ENCOUNTER_VERSION_HISTORY_SQL, data_dir(folder))
     assert_same(history.where("is_current").drop("valid_from", "valid_to", "is_current"), I.MERGE_ENCOUNTER_DELIVERIES_SQL, data_dir(folder))
+
+
+def test_lines_are_numbered_across_blocks_and_in_gzip_files(spark, tmp_path):
+    import gzip
+    folder = tmp_path / "landing" / "vitals"
+    folder.mkdir(parents=True)
+    text = "".join(f"line {n} {'x' * (n % 7)}\n" for n in range(1, 2001))
+    (folder / "plain.csv").write_text(text)
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (folder / "none.csv").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")   # the plain file is read in several blocks
+        lines = delivered.read_text_files(spark, str(folder), "2024-02-01 00:00:00")
+        assert lines.rdd.getNumPartitions() > 3
+        rows = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == sorted((f"landing/vitals/{name}.csv", n + 1, line) for name in ("plain", "packed")
+                          for n, line in enumerate(text.splitlines()))
