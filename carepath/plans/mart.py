@@ -50,28 +50,6 @@ def readmission_mart(encounters: DataFrame, diagnoses: DataFrame, vitals: DataFr
     )
 
 
-def register_model_views(encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame,
-                         now: dt.datetime | str | None = None) -> list[str]:
-    """Expose each stage of the build as a named, unstored view for analysts.
-
-    The views are lazy: querying one plans just the work it needs.
-    """
-    from carepath.operators.diagnoses import dx_summary
-    from carepath.operators.returns import readmission_flags
-
-    index = index_encounters(encounters)
-    views = {
-        "raw_stays": encounters, "raw_diagnoses": diagnoses, "raw_readings": vitals,
-        "index_stays": index, "stay_diagnoses": dx_summary(diagnoses),
-        "final_day_vitals": vitals_final_24h(index, vitals),
-        "stay_returns": readmission_flags(index, diagnoses),
-        "analyst_table": readmission_mart(encounters, diagnoses, vitals, now),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
-
-
 def build_readmission_mart(spark: SparkSession, encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame,
                            now: dt.datetime | str | None = None, table: str = MART_TABLE,
                            root: str | None = None) -> DataFrame:

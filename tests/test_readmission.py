@@ -42,16 +42,6 @@ def test_flags_equal_collapsed_pairs(spark):
     assert by_pairs.exceptAll(by_window).count() == 0
 
 
-def test_model_views_are_queryable(spark):
-    from carepath.plans.mart import register_model_views
-    from carepath.sources.tables import read_clinical
-    t = read_clinical(spark, data_dir("sf0.001"))
-    names = register_model_views(t.encounters, t.diagnoses, t.vitals, R.BUILD_TIME)
-    assert "stay_returns" in names
-    n = spark.sql("SELECT count(*) FROM analyst_table").collect()[0][0]
-    assert n == spark.sql("SELECT count(*) FROM index_stays").collect()[0][0]
-
-
 def test_window_join_reads_vitals_twice_at_most(spark):
     from carepath.operators import vitals as vit_ops
     root = data_dir("sf0.001")
