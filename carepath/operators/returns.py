@@ -19,7 +19,7 @@ over each patient's day and over a few rows for each of the patient's days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.timefns import add_days, day_bucket, day_diff
@@ -137,28 +137,24 @@ def next_admissions(anchors: DataFrame, index: DataFrame) -> DataFrame:
         "patient_key", F.col("admission_date").alias("t"), F.col("encounter_id").alias("ret_id")), ["patient_key"])
 
 
-def _link(t: Column) -> list[Column]:
-    return [F.col("self_id").alias("encounter_id"), F.col("ret.id").alias("return_encounter_id"),
-            F.col("ret.t").alias("return_admitted_at"), day_diff(t, F.col("ret.t")).alias("days_to_readmission")]
+def _searches(index: DataFrame, diagnoses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What to search for returns: anchors (patient_key, match, t, self_id) and admissions (patient_key, match, t, ret_id).
 
-
-def _earliest_standard(split: DataFrame, index: DataFrame, window_days: int) -> DataFrame:
-    anchors = split.where(~F.col("is_open")).select(
-        "patient_key", F.col("anchor_at").alias("t"), F.col("encounter_id").alias("self_id"))
-    return next_admissions(anchors, index).where(F.col("ret.t") <= add_days(F.col("t"), window_days)).select(*_link(F.col("t")))
-
-
-def _earliest_open(split: DataFrame, index: DataFrame, diagnoses: DataFrame, window_days: int) -> DataFrame:
-    codes = encounter_codes(diagnoses)
-    anchors = split.where(F.col("is_open")).join(codes, "encounter_id").select(
-        "patient_key", "diagnosis_code", F.col("anchor_at").alias("t"), F.col("encounter_id").alias("self_id"))
-    admissions = index.join(codes, "encounter_id").select(
-        "patient_key", "diagnosis_code", F.col("admission_date").alias("t"), F.col("encounter_id").alias("ret_id"))
-    hits = nearest_later(anchors, admissions, ["patient_key", "diagnosis_code"]).where(
-        F.col("ret.t") <= add_days(F.col("t"), window_days))
-    # The earliest return over all shared codes; at equal times the smaller id.
-    best = hits.groupBy("self_id").agg(F.min("ret").alias("ret"), F.first("t").alias("t"))
-    return best.select(*_link(F.col("t")))
+    One search serves both rules. Discharged stays look for any later admission
+    of the patient (``match`` is empty), open ones for one with the same code
+    (``match`` is '=' and the code). Only patients with an open stay have
+    their admissions listed by code.
+    """
+    codes = encounter_codes(diagnoses).select("encounter_id", F.concat(F.lit("="), "diagnosis_code").alias("match"))
+    anchor, admission = ([F.col(time).alias("t"), F.col("encounter_id").alias(name)]
+                         for time, name in (("anchor_at", "self_id"), ("admission_date", "ret_id")))
+    split = discharge_split(index)
+    anchors = split.where(~F.col("is_open")).select("patient_key", F.lit("").alias("match"), *anchor).unionByName(
+        split.where("is_open").join(codes, "encounter_id").select("patient_key", "match", *anchor))
+    open_patients = split.where("is_open").select("patient_key").distinct()
+    by_code = index.join(open_patients, "patient_key", "left_semi").join(codes, "encounter_id")
+    return anchors, index.select("patient_key", F.lit("").alias("match"), *admission).unionByName(
+        by_code.select("patient_key", "match", *admission))
 
 
 def earliest_return_links(index: DataFrame, diagnoses: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
@@ -168,14 +164,33 @@ def earliest_return_links(index: DataFrame, diagnoses: DataFrame, window_days: i
     days_to_readmission. The earliest return has the smallest day count; ties
     go to the earlier admission, then the smaller return id.
     """
-    split = discharge_split(index)
-    return _earliest_standard(split, index, window_days).unionByName(
-        _earliest_open(split, index, diagnoses, window_days))
+    hits = nearest_later(*_searches(index, diagnoses), ["patient_key", "match"]).where(
+        F.col("ret.t") <= add_days(F.col("t"), window_days))
+    # The earliest return over all shared codes; at equal times the smaller id.
+    best = hits.groupBy("self_id").agg(F.min("ret").alias("ret"), F.first("t").alias("t"))
+    return best.select(F.col("self_id").alias("encounter_id"), F.col("ret.id").alias("return_encounter_id"),
+                       F.col("ret.t").alias("return_admitted_at"), day_diff(F.col("t"), F.col("ret.t")).alias("days_to_readmission"))
 
 
 def earliest_returns(index: DataFrame, diagnoses: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """(encounter_id, days_to_readmission) for index stays with a qualifying return."""
-    return earliest_return_links(index, diagnoses, window_days).select("encounter_id", "days_to_readmission")
+    """(encounter_id, days_to_readmission) for index stays with a qualifying return.
+
+    Counting days doesn't need the return itself. An anchor meets its own day's
+    last two admissions and the first two of each day in the window, one of which may be its own.
+    """
+    anchors, admissions = _searches(index, diagnoses)
+    day, keys = F.col("t").cast("date").alias("day"), ["patient_key", "match", "day"]
+    stays = admissions.select("patient_key", "match", day, F.struct("t", F.col("ret_id").alias("id")).alias("stay"))
+    days = stays.unionByName(anchors.select("patient_key", "match", day, F.lit(None).alias("stay"))).groupBy(*keys).agg(
+        F.array_sort(F.collect_list("stay")).alias("stays"))   # leaves out the anchors' nulls
+    following = Window.partitionBy("patient_key", "match").orderBy(F.unix_date("day")).rangeBetween(1, window_days)
+    near = days.select(*keys, F.concat(F.slice(F.reverse("stays"), 1, 2), F.flatten(
+        F.collect_list(F.slice("stays", 1, 2)).over(following))).alias("near"))
+    t = F.col("t")
+    returns = F.filter("near", lambda s: (s["id"] != F.col("self_id")) & (s["t"] > t) & (s["t"] <= add_days(t, window_days)))
+    found = anchors.withColumn("day", day).join(near, keys).select(
+        F.col("self_id").alias("encounter_id"), F.array_min(F.transform(returns, lambda s: day_diff(t, s["t"]))).alias("days"))
+    return found.where("days IS NOT NULL").groupBy("encounter_id").agg(F.min("days").alias("days_to_readmission"))
 
 
 def readmission_flags(index: DataFrame, diagnoses: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Quality checks and schema tests on the analyst table.
 
-Single checks build the analyst table from the raw tables with a given build
-time; the quality scan and the audit read the table as it was published. All numeric checks run in one aggregate over the table; the
+Single checks compute only the columns they test from the raw tables; the
+quality scan and the audit read the table as it was published. All numeric checks run in one aggregate over the table; the
 reference check is one anti-join against the raw encounters. Failing checks
 are reported as rows, never raised, so every check always runs.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from carepath.functions.timefns import utc_instant
 from carepath.operators import quality as q
-from carepath.operators.vitals import STAT_COLUMNS
+from carepath.operators.encounters import index_encounters
+from carepath.operators.vitals import vitals_final_24h
 from carepath.plans import mart as mart_plan
 from carepath.plans.readmission import BUILD_TIME, CHECK_TIME, INDEX_SQL
 from carepath.sources.store import default_root
@@ -25,9 +26,12 @@ MAX_AGE_HOURS = 24.0
 REPORT_TABLE = "mart_quality_reports"
 
 
-def _checked_mart(spark: SparkSession, root: str, built_at: str) -> DataFrame:
-    t = read_clinical(spark, root)
-    return mart_plan.readmission_mart(t.encounters, t.diagnoses, t.vitals, built_at)
+def _mart_rows(spark: SparkSession, root: str, built_at: str = BUILD_TIME) -> DataFrame:
+    """The analyst table's rows with their keys and load time, which come from the encounters alone.
+
+    The table has one row per index stay, so checks of these columns need no returns or vitals.
+    """
+    return index_encounters(read_table(spark, root, "encounters")).withColumn("_loaded_at", mart_plan.as_instant(built_at))
 
 
 CHECK_FRESHNESS_SQL = INDEX_SQL + """SELECT max(_loaded_at)::TIMESTAMPTZ AS newest_loaded_at,
@@ -80,28 +84,28 @@ WHERE encounter_id NOT IN (SELECT encounter_id FROM encounters)"""
 def check_freshness(spark: SparkSession, root: str, built_at: str = BUILD_TIME, checked_at: str = CHECK_TIME,
                     max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
     """Whether the newest ``_loaded_at`` is under ``max_age_hours`` old at ``checked_at``."""
-    return q.check_freshness(_checked_mart(spark, root, built_at), checked_at, "_loaded_at", max_age_hours)
+    return q.check_freshness(_mart_rows(spark, root, built_at), checked_at, "_loaded_at", max_age_hours)
 
 
-def check_missing(spark: SparkSession, root: str, built_at: str = BUILD_TIME) -> DataFrame:
+def check_missing(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts of the two key columns."""
-    return q.check_missing(_checked_mart(spark, root, built_at), KEY_COLUMNS)
+    return q.check_missing(_mart_rows(spark, root), KEY_COLUMNS)
 
 
-def check_range(spark: SparkSession, root: str, built_at: str = BUILD_TIME) -> DataFrame:
-    """Present vitals values outside their plausible range."""
-    return q.check_range(_checked_mart(spark, root, built_at), RANGE_BOUNDS)
+def check_range(spark: SparkSession, root: str) -> DataFrame:
+    """Present vitals values outside their plausible range; stays without readings have none to check."""
+    index = index_encounters(read_table(spark, root, "encounters"))
+    return q.check_range(vitals_final_24h(index, read_table(spark, root, "vitals")), RANGE_BOUNDS)
 
 
-def check_reference(spark: SparkSession, root: str, built_at: str = BUILD_TIME) -> DataFrame:
+def check_reference(spark: SparkSession, root: str) -> DataFrame:
     """Analyst-table encounter ids with no raw encounter."""
-    mart = _checked_mart(spark, root, built_at)
-    return q.check_reference(mart, read_table(spark, root, "encounters"), "encounter_id")
+    return q.check_reference(_mart_rows(spark, root), read_table(spark, root, "encounters"), "encounter_id")
 
 
-def null_key_rows(spark: SparkSession, root: str, built_at: str = BUILD_TIME) -> DataFrame:
+def null_key_rows(spark: SparkSession, root: str) -> DataFrame:
     """Analyst-table rows breaking the not-null rule, once per failed column."""
-    return q.null_key_rows(_checked_mart(spark, root, built_at), KEY_COLUMNS,
+    return q.null_key_rows(_mart_rows(spark, root), KEY_COLUMNS,
                            ["patient_key", "encounter_id", "admission_date"])
 
 
@@ -117,9 +121,9 @@ def mart_schema_tests(mart: DataFrame, encounters: DataFrame) -> DataFrame:
     return nulls.unionByName(rel).withColumn("passed", F.col("failures") == 0)
 
 
-def test_mart_schema(spark: SparkSession, root: str, built_at: str = BUILD_TIME) -> DataFrame:
+def test_mart_schema(spark: SparkSession, root: str) -> DataFrame:
     """Run the analyst table's schema tests."""
-    return mart_schema_tests(_checked_mart(spark, root, built_at), read_table(spark, root, "encounters"))
+    return mart_schema_tests(_mart_rows(spark, root), read_table(spark, root, "encounters"))
 
 
 def _check_row(name: str, count_column: str):

@@ -52,12 +52,11 @@ admissions AS (
   SELECT encounter_id AS id, patient_key, '' AS match, admission_date AS t FROM index_encounters
   UNION ALL SELECT encounter_id, patient_key, '=' || diagnosis_code, admission_date
   FROM index_encounters LEFT SEMI JOIN open_patients USING (patient_key) JOIN codes USING (encounter_id)),
-days AS (
-  SELECT patient_key, match, CAST(t AS DATE) AS day, array_sort(collect_list(struct(t, id))) AS stays FROM admissions GROUP BY ALL
-  UNION ALL SELECT DISTINCT patient_key, match, CAST(t AS DATE), CAST(array() AS ARRAY<STRUCT<t: TIMESTAMP_NTZ, id: STRING>>) FROM anchors),
-summary AS (SELECT patient_key, match, day, flatten(collect_list(stays)) AS stays FROM days GROUP BY ALL),
+days AS (SELECT patient_key, match, day, array_sort(collect_list(stay)) AS stays FROM (
+  SELECT patient_key, match, CAST(t AS DATE) AS day, struct(t, id) AS stay FROM admissions
+  UNION ALL SELECT patient_key, match, CAST(t AS DATE), NULL FROM anchors) GROUP BY ALL),
 ahead AS (SELECT patient_key, match, day, concat(slice(reverse(stays), 1, 2), flatten(collect_list(slice(stays, 1, 2)) OVER (
-  PARTITION BY patient_key, match ORDER BY unix_date(day) RANGE BETWEEN 1 FOLLOWING AND {WINDOW_DAYS} FOLLOWING))) AS stays FROM summary),
+  PARTITION BY patient_key, match ORDER BY unix_date(day) RANGE BETWEEN 1 FOLLOWING AND {WINDOW_DAYS} FOLLOWING))) AS stays FROM days),
 returns AS (SELECT a.id, min(array_min(transform(
     filter(stays, s -> s.id <> a.id AND s.t > a.t AND s.t <= a.t + INTERVAL '{WINDOW_DAYS}' DAY), s -> datediff(s.t, a.t)))) AS days
   FROM anchors a JOIN ahead ON a.patient_key = ahead.patient_key AND a.match = ahead.match AND CAST(a.t AS DATE) = ahead.day

@@ -1,4 +1,4 @@
-"""Hand-built stays: the nine-scenario sample with its hand-derived analyst table, and boundary cases.
+"""The analyst table of random stays against a plain loop over all pairs, and boundary cases.
 
 All rows below are made up for the tests.
 """
@@ -6,6 +6,7 @@ All rows below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from random import Random
 
 import pytest
 
@@ -17,43 +18,6 @@ def T(s: str) -> dt.datetime:
     return dt.datetime.fromisoformat(s)
 
 
-SAMPLE_ENCOUNTERS = [
-    # Two returns in a row after discharges, then none.
-    ("K1", "rosa", "Inpatient", "Urgent", "2023-05-02 14:20", "2023-05-09 16:00"),
-    ("K2", "rosa", "Inpatient", "Emergency", "2023-05-27 06:15", "2023-06-01 12:30"),
-    ("K3", "rosa", "Outpatient", "Urgent", "2023-06-12 10:00", "2023-06-12 18:45"),
-    # The next stay comes too late.
-    ("L1", "omar", "Inpatient", "Emergency", "2023-07-03 02:10", "2023-07-08 09:00"),
-    ("L2", "omar", "Inpatient", "Urgent", "2023-08-30 11:00", "2023-08-31 08:00"),
-    # Elective stays are not assessed.
-    ("M1", "lin", "Inpatient", "Elective", "2023-08-14 07:00", "2023-08-19 10:00"),
-    # Open stays: one whose next stay shares a code, one whose next stay doesn't.
-    ("N1", "ida", "Inpatient", "Emergency", "2023-09-04 05:00", None),
-    ("N2", "ida", "Inpatient", "Urgent", "2023-09-27 13:00", "2023-09-29 09:30"),
-    ("O1", "finn", "Outpatient", "Urgent", "2023-10-02 07:45", None),
-    ("O2", "finn", "Inpatient", "Emergency", "2023-10-20 22:00", "2023-10-23 12:00"),
-]
-SAMPLE_CODES = {"K1": ["N39", "K21"], "K2": ["T81"], "L2": ["L03"], "N1": ["K35", "D64", "E87"], "N2": ["E87"],
-                "O1": ["G45"], "O2": ["H81", "R42"]}
-SAMPLE_READINGS = [
-    ("K1", "2023-05-08 15:00", 101, 91), ("K1", "2023-05-08 20:00", 70, 93), ("K1", "2023-05-09 09:00", 76, 96),
-    ("K1", "2023-05-09 15:30", 82, 99), ("N1", "2023-09-04 09:00", 120, 88), ("N1", "2023-09-05 19:00", 64, 95),
-    ("N1", "2023-09-06 18:00", 68, 97),
-]
-# encounter_id: (dx_count, avg hr, var hr, avg spo2, var spo2, min spo2, is_readmitted, days)
-EXPECTED = {
-    "K1": (2, 76.0, 36.0, 96.0, 9.0, 93, True, 18),
-    "K2": (1, None, None, None, None, None, True, 11),
-    "K3": (0, None, None, None, None, None, False, None),
-    "L1": (0, None, None, None, None, None, False, None),
-    "L2": (1, None, None, None, None, None, False, None),
-    "N1": (3, 66.0, 8.0, 96.0, 2.0, 95, True, 23),
-    "N2": (1, None, None, None, None, None, False, None),
-    "O1": (1, None, None, None, None, None, False, None),
-    "O2": (2, None, None, None, None, None, False, None),
-}
-
-
 def _frames(spark, encounters, codes, readings):
     enc = spark.createDataFrame(
         [(e, p, et, at, T(a), T(d) if d else None) for e, p, et, at, a, d in encounters], ENCOUNTERS_SCHEMA)
@@ -72,14 +36,34 @@ def _mart(spark, encounters, codes, readings):
     return {r["encounter_id"]: r for r in rows}
 
 
-def test_nine_scenarios(spark):
-    mart = _mart(spark, SAMPLE_ENCOUNTERS, SAMPLE_CODES, SAMPLE_READINGS)
-    assert set(mart) == set(EXPECTED)
-    for eid, want in EXPECTED.items():
-        r = mart[eid]
-        got = (r["dx_count"], r["avg_heart_rate_final_24h"], r["var_heart_rate_final_24h"], r["avg_spo2_final_24h"],
-               r["var_spo2_final_24h"], r["min_spo2_final_24h"], r["is_readmitted"], r["days_to_readmission"])
-        assert got == pytest.approx(want) if None not in want else got == want, eid
+def _plain_days(encounters, codes):
+    """Each index stay's days to its earliest return, by comparing every stay with every other."""
+    index = [e for e in encounters if e[3] != "Elective"]
+    found = {}
+    for stay, patient, _, _, admitted, discharged in index:
+        anchor = T(discharged or admitted)
+        days = [(T(other[4]).date() - anchor.date()).days for other in index
+                if other[0] != stay and other[1] == patient and anchor < T(other[4]) <= anchor + dt.timedelta(days=30)
+                and (discharged or set(codes.get(stay, [])) & set(codes.get(other[0], [])))]
+        found[stay] = min(days, default=None)
+    return found
+
+
+def test_random_stays_equal_a_plain_loop(spark):
+    random = Random(8)
+    encounters, codes = [], {}
+    for n in range(600):
+        admitted = dt.datetime(2023, 1, 1) + dt.timedelta(hours=random.randrange(0, 24 * 120, 6))
+        # Some discharges lie before the admission, and some stays are open.
+        discharged = random.choice([None, str(admitted + dt.timedelta(hours=random.randrange(-48, 240, 6)))])
+        kind = random.choice(["Urgent", "Emergency", "Elective", "elective"])
+        encounters.append((f"S{n}", f"P{random.randrange(n % 80 + 1)}", "Inpatient", kind, str(admitted), discharged))
+        codes[f"S{n}"] = random.choices(["A", "B", "C", "D", "E"], k=random.randrange(3))
+    mart = _mart(spark, encounters, codes, [])
+    expected = _plain_days(encounters, codes)
+    assert {stay: row["days_to_readmission"] for stay, row in mart.items()} == expected
+    assert all(row["is_readmitted"] == (expected[stay] is not None) and row["dx_count"] == len(codes[stay]) for stay, row in mart.items())
+    assert len({days for days in expected.values()}) > 20
 
 
 D = "2023-06-01 10:00:00"
