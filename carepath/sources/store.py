@@ -5,7 +5,8 @@ write has finished does the catalog entry move to it (``CREATE TABLE`` the
 first time, ``ALTER TABLE ... SET LOCATION`` afterwards), a single metadata
 switch. Readers see the whole previous version or the whole new one; a failed
 or stopped write leaves a stray folder and the old version published. Old
-version folders are kept for readers still scanning them.
+version folders are kept for readers still scanning them; see
+``carepath.sources.history`` for retiring them.
 """
 
 from __future__ import annotations
@@ -41,18 +42,23 @@ def switch_location(spark: SparkSession, table: str, path: str) -> None:
         spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{path}'")
 
 
-def publish(spark: SparkSession, df: DataFrame, table: str, root: str | None = None,
-            partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version of ``table`` and switch the table to it."""
-    path = f"{(root or default_root(spark))}/{table}/v_{run_id()}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def new_version_path(spark: SparkSession, table: str, root: str | None = None) -> str:
+    """A fresh folder for the next version of ``table``."""
+    return f"{(root or default_root(spark))}/{table}/v_{run_id()}"
+
+
+def publish_to(spark: SparkSession, df: DataFrame, table: str, path: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and switch ``table`` to it."""
+    df.write.mode("errorifexists").parquet(path)
     switch_location(spark, table, path)
     return spark.table(table)
 
 
+def publish(spark: SparkSession, df: DataFrame, table: str, root: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version of ``table`` and switch the table to it."""
+    return publish_to(spark, df, table, new_version_path(spark, table, root))
+
+
 def ensure_table(spark: SparkSession, table: str, schema: StructType, root: str | None = None) -> DataFrame:
     """Create ``table`` empty with ``schema`` if it does not exist yet."""
     if not spark.catalog.tableExists(table):
