@@ -10,7 +10,8 @@ a whole.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -19,66 +20,96 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 UNSEEN = {"script", "style", "noscript", "template", "head", "title", "iframe", "object", "svg", "select", "textarea", "button"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
-          "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
+# Elements that stand within a line of text and don't end its block.
+INLINE = {"a", "abbr", "audio", "b", "bdi", "bdo", "big", "button", "canvas", "cite", "code", "data", "del", "dfn", "em", "font", "i", "iframe",
+          "ins", "kbd", "label", "mark", "noscript", "object", "picture", "q", "s", "samp", "script", "select", "small", "span", "strike",
+          "strong", "style", "sub", "sup", "svg", "template", "textarea", "time", "tt", "u", "var", "video"}
 NAME = re.compile(r"[a-z]+")
 
 
 class Blocks(HTMLParser):
-    """Collects a page's blocks: text, share of it inside links, and the ancestors' tags and names."""
+    """Collects a page's blocks: text, share of it inside links, and the ancestors' tags and names.
 
-    def __init__(self):
+    Each open element keeps the names on its path, so a deeply nested page takes
+    time in proportion to its length. With ``known``, other names are left out.
+    """
+
+    def __init__(self, known: Container[str] | None = None):
         super().__init__(convert_charrefs=True)
+        self.known = known
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.containers: list[int] = []      # places of the open elements that aren't inline
+        self.count: Counter[str] = Counter()
         self.blocks: list[tuple[str, float, tuple[str, ...]]] = []
         self.text: list[str] = []
-        self.linked = self.links = self.unseen = 0
+        self.linked = self.unseen = 0
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            path = tuple(dict.fromkeys(name for tag, names in self.open if tag not in INLINE for name in (tag, *names)))
-            self.blocks.append((text, min(1.0, self.linked / len(text)), path))
+            self.blocks.append((text, min(1.0, self.linked / len(text)), self.open[-1][1] if self.open else ()))
         self.text, self.linked = [], 0
 
     def drop(self, at: int) -> None:
         for tag, _ in self.open[at:]:
-            self.links -= tag == "a"
+            self.count[tag] -= 1
             self.unseen -= tag in UNSEEN
         del self.open[at:]
+        while self.containers and self.containers[-1] >= at:
+            self.containers.pop()
+
+    def end_head(self) -> None:
+        """The body begins, whether or not the page says so."""
+        if self.count["head"]:
+            self.flush()
+            self.drop(next(n for n, (tag, _) in enumerate(self.open) if tag == "head"))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID:
+        if tag not in IN_HEAD:
+            self.end_head()
+        if tag == "hr":
+            self.flush()
+        elif tag == "br":
             self.text.append(" ")
+        if tag in VOID:
             return
+        path = self.open[-1][1] if self.open else ()
         if tag not in INLINE:
             self.flush()
-            if tag == "body":
-                self.drop(next((n for n, (t, _) in enumerate(self.open) if t == "head"), len(self.open)))
             # A block ends an open paragraph, and an item ends the item before it.
-            outer = next((n for n in range(len(self.open) - 1, -1, -1) if self.open[n][0] not in INLINE), -1)
-            if outer >= 0 and (self.open[outer][0] == "p" or self.open[outer][0] == tag == "li"):
-                self.drop(outer)
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop")).lower()
-        self.open.append((tag, tuple("." + n for n in NAME.findall(names))))
-        self.links += tag == "a"
+            outer = self.open[self.containers[-1]][0] if self.containers else ""
+            if outer == "p" or outer == tag == "li":
+                self.drop(self.containers[-1])
+                path = self.open[-1][1] if self.open else ()
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop")).lower()
+            new = [n for n in (tag, *("." + n for n in NAME.findall(names))) if self.known is None or n in self.known]
+            if not set(new) <= set(path):
+                path = tuple(dict.fromkeys((*path, *new)))
+            self.containers.append(len(self.open))
+        self.open.append((tag, path))
+        self.count[tag] += 1
         self.unseen += tag in UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((n for n in range(len(self.open) - 1, -1, -1) if self.open[n][0] == tag), None)
-        if at is not None:
+        if self.count[tag]:
             if tag not in INLINE:
                 self.flush()
+            at = len(self.open) - 1
+            while self.open[at][0] != tag:
+                at -= 1
             self.drop(at)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.unseen:
             self.text.append(data)
-            self.linked += len(data) * (self.links > 0)
+            self.linked += len(data) * (self.count["a"] > 0)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, float, tuple[str, ...]]]:
-    parser = Blocks()
+def page_blocks(html: str | None, known: Container[str] | None = None) -> list[tuple[str, float, tuple[str, ...]]]:
+    parser = Blocks(known)
     parser.feed(html or "")
     parser.close()
     parser.flush()
@@ -174,7 +205,7 @@ def main_text(pages: DataFrame, model: BlockModel, id_col: str = "page_id", html
         for batch in batches:
             texts = []
             for html in batch.column("_html").to_pylist():
-                blocks = page_blocks(html)
+                blocks = page_blocks(html, model.leaning)
                 labels = model.labels([block_features(*b) for b in blocks])
                 texts.append("\n\n".join(b[0] for b, label in zip(blocks, labels) if label))
             kept = [n for n in batch.schema.names if n != "_html"]

@@ -22,6 +22,28 @@ from pyspark.sql import functions as F
 # How the byte-pair vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of white space so long that the pattern above could not back out of them.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{500,}")
+
+
+class Encoder:
+    """The tokens of texts with white space of any length."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.text, self.blank = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                                 for pattern in (SPLIT, r"\s+"))
+
+    def tokens(self, text: str) -> np.ndarray:
+        """The text's token ids. A run of white space is one piece, without its last character if text follows."""
+        parts, start = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self.text.encode_to_numpy(text[start:run.start()], disallowed_special=()),
+                      self.blank.encode_to_numpy(text[run.start():end], disallowed_special=())]
+            start = end
+        parts.append(self.text.encode_to_numpy(text[start:], disallowed_special=()))
+        return np.concatenate(parts).astype(np.int64)
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file's tokens and ids: one base64 token and its rank per line."""
@@ -60,7 +82,7 @@ def token_counts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", field
         return [p for p in pattern.findall(text) if p] or [""]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = Encoder(ranks.value)
         lengths = np.zeros(max(ranks.value.values()) + 1, np.int64)
         for token, rank in ranks.value.items():
             lengths[rank] = len(token)
@@ -76,7 +98,7 @@ def token_counts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", field
                     names += [fields[k]] * len(own)
                     numbers += range(len(own))
                 edges = np.cumsum([len(p.encode()) for p in parts])
-                ends = np.cumsum(lengths[np.asarray(encoding.encode_to_numpy("".join(parts), disallowed_special=()), np.int64)])
+                ends = np.cumsum(lengths[encoder.tokens("".join(parts))])
                 counts = np.bincount(token_owners(ends, edges), minlength=len(parts)) if len(ends) else np.zeros(len(parts), int)
                 rows += [n] * len(parts)
                 chars += map(len, parts)

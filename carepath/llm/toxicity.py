@@ -2,7 +2,9 @@
 
 The terms are words and beginnings of words, which catch a stem behind any
 ending, and of these the ones that labelled toxic texts use far more often than
-clean ones; their document frequencies come from the whole corpus. Examples lie in an
+clean ones. Similarity is what two texts share in these terms, measured by the
+lengths of their whole TF-IDF vectors, so that one chance hit in a long clean text
+counts little. Document frequencies come from the whole corpus. Examples lie in an
 inverted index cut into blocks, with each term's largest weight per block. A
 text visits blocks in the order of the similarity they could reach at most and
 stops once no block can hold a neighbour, so its neighbours are exact. They
@@ -14,7 +16,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import ahocorasick
 import numpy as np
@@ -28,6 +31,9 @@ from carepath.llm.shared import stored
 WORD = re.compile(r"\w+")
 BLOCK = 64
 LEVELS = 20
+BUCKETS = 1 << 18
+# What the vote may be smoothed with; the calibration texts choose.
+SMOOTHING = (0.01, 0.03, 0.1, 0.3, 1.0)
 
 
 def text_terms(text: str | None) -> set[str]:
@@ -144,6 +150,48 @@ def telling_terms(texts: DataFrame, least: float) -> list[str]:
     return [r["term"] for r in rows]
 
 
+def word_rarity(texts: DataFrame) -> np.ndarray:
+    """The inverse document frequency of each word's bucket, from all texts.
+
+    Words share buckets by a hash, so what executors receive has one size for any
+    corpus. A bucket is as frequent as its words together.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, total = np.zeros(BUCKETS, np.int64), 0
+        for batch in batches:
+            total += batch.num_rows
+            for text in batch.column(0).drop_null():
+                words = set(WORD.findall(text.as_py().lower()))
+                np.add.at(seen, word_buckets(words), 1)
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(seen[found], total))], names=["bucket", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    bucket, n = counts["bucket"].to_numpy(), counts["n"].to_numpy()
+    seen = np.zeros(BUCKETS)
+    seen[bucket[bucket >= 0]] = n[bucket >= 0]
+    return np.log((1 + n[bucket < 0].sum()) / (1 + np.minimum(seen, n[bucket < 0].sum()))) + 1
+
+
+def word_buckets(words) -> np.ndarray:
+    """The bucket of each word."""
+    return np.fromiter((crc32(word.encode()) % BUCKETS for word in words), np.int64, len(words))
+
+
+def square_measurer(vocabulary: list[str], rarity: np.ndarray) -> Callable[[str | None], float]:
+    """A function from a text to the squared length of its TF-IDF vector without the vocabulary's terms."""
+    told = frozenset(vocabulary)
+
+    def measure(text: str | None) -> float:
+        counts = Counter(WORD.findall((text or "").lower()))
+        for word in told.intersection(counts):
+            del counts[word]
+        weight = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * rarity[word_buckets(counts)]
+        return float(weight @ weight)
+
+    return measure
+
+
 def calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """How likely label 1 is at votes of 0, 1 / LEVELS, ... 1, from votes for texts of known label.
 
@@ -175,52 +223,66 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     copy = F.xxhash64("text")
     vocabulary = telling_terms(rows.where(F.pmod(copy, F.lit(5)) != 0).join(examples, "id"), least_ratio)
     count_terms = term_counter(vocabulary)
+    measure = square_measurer(vocabulary, word_rarity(rows))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [count_terms(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([[t for t, _ in f] for f in found], pa.list_(pa.int32())),
-                                              pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32())), batch.column(2)],
-                                             names=["id", "terms", "counts", "copy"])
+                                              pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32())), batch.column(2),
+                                              pa.array([measure(t) if f else 0.0 for t, f in zip(batch.column(1).to_pylist(), found)], pa.float64())],
+                                             names=["id", "terms", "counts", "copy", "rest"])
 
-    counted = stored(rows.withColumn("copy", copy).mapInArrow(vectors, f"id {kind}, terms array<int>, counts array<int>, copy long"))
+    counted = stored(rows.withColumn("copy", copy).mapInArrow(vectors, f"id {kind}, terms array<int>, counts array<int>, copy long, rest double"))
     seen = {r[0]: r[1] for r in counted.select(F.explode("terms").alias("t")).groupBy("t").count().collect()}  # one row per term
     rarity = np.log((1 + counted.count()) / (1 + np.array([seen.get(n, 0) for n in range(len(vocabulary))], float))) + 1
     # One row per example, however often the documents repeat its id.
-    labelled = counted.join(examples, "id").groupBy("id", "label").agg(F.min(F.struct("terms", "counts", "copy")).alias("v")).select(
+    labelled = counted.join(examples, "id").groupBy("id", "label").agg(F.min(F.struct("terms", "counts", "copy", "rest")).alias("v")).select(
         "id", "label", "v.*").orderBy("id").collect()
 
-    def unit(at: list[int], counts: list[int]) -> np.ndarray:
+    def vector(at: list[int], counts: list[int], rest: float) -> np.ndarray:
+        """The telling terms' part of a text's unit vector; ``rest`` is the square of its other words."""
         weight = (1 + np.log(np.asarray(counts, float))) * rarity[at]
-        return weight / np.sqrt((weight ** 2).sum())
+        return weight / np.sqrt((weight ** 2).sum() + rest)
 
     known = [r for r in labelled if r["copy"] % 5]
     share = sum(r["label"] for r in known) / len(known) if known else 0.0
     used = [r for r in known if r["terms"]]
-    index = NearestExamples([(r["terms"], unit(r["terms"], r["counts"])) for r in used], [r["label"] for r in used],
+    index = NearestExamples([(r["terms"], vector(r["terms"], r["counts"], r["rest"])) for r in used], [r["label"] for r in used],
                             [r["id"] for r in used], len(vocabulary))
 
-    def vote(at: list[int], counts: list[int]) -> tuple[float, list]:
-        """The share of toxic ones among the nearest examples, by similarity, and the ids of the first three."""
-        near, close = index.nearest(at, unit(at, counts), neighbours) if at else (np.empty(0, int), np.empty(0))
-        return float((close @ index.labels[near] + share / 2) / (close.sum() + 1)) if len(near) else share / 2, [index.ids[n] for n in near[:3]]
+    def vote(at: list[int], counts: list[int], rest: float) -> tuple[float, float, list]:
+        """The nearest examples' similarity, all and toxic ones', and the ids of the first three."""
+        near, close = index.nearest(at, vector(at, counts, rest), neighbours) if at else (np.empty(0, int), np.empty(0))
+        return float(close.sum()), float(close @ index.labels[near]), [index.ids[n] for n in near[:3]]
+
+    def level(every, toxic, smoothing: float):
+        return (toxic + smoothing * share / 2) / (every + smoothing)
 
     # Copies of a text count once here too.
     held = {(r["copy"], r["label"]): r for r in labelled if r["copy"] % 5 == 0}.values() if known else []
-    likely = calibration(np.array([vote(r["terms"], r["counts"])[0] for r in held], float), np.array([r["label"] for r in held], float))
+    votes = np.array([vote(r["terms"], r["counts"], r["rest"])[:2] for r in held], float).reshape(-1, 2)
+    truth = np.array([r["label"] for r in held], float)
+    fits = []
+    for smoothing in SMOOTHING:
+        levels = level(votes[:, 0], votes[:, 1], smoothing)
+        likely = calibration(levels, truth)
+        fits.append((float(((np.interp(levels, np.arange(LEVELS + 1) / LEVELS, likely) - truth) ** 2).sum()), -smoothing, likely))
+    _, smoothing, likely = min(fits, key=lambda fit: fit[:2])
+    smoothing = -smoothing
     steps = np.arange(LEVELS + 1) / LEVELS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: dict[tuple, tuple] = {}
         for batch in batches:
             out = []
-            for at, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                key = (*at, *counts)
+            for at, counts, rest in zip(*(batch.column(name).to_pylist() for name in ("terms", "counts", "rest"))):
+                key = (*at, *counts, rest)
                 if key not in before:
                     if len(before) > 50000:
                         before.clear()
-                    level, nearest = vote(at, counts)
-                    before[key] = float(np.interp(level, steps, likely)) if known else 0.0, nearest
+                    every, toxic, nearest = vote(at, counts, rest)
+                    before[key] = float(np.interp(level(every, toxic, smoothing), steps, likely)) if known else 0.0, nearest
                 out.append(before[key])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in out], pa.float64()),
                                               pa.array([e for _, e in out], pa.list_(batch.schema.field("id").type))], names=["id", "score", "evidence"])

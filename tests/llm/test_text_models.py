@@ -1,7 +1,9 @@
 """Toxicity, quality and main text on held-out rows; all texts and pages are made up for the tests."""
 
 import random
+import time
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -135,3 +137,35 @@ def test_main_text(spark):
     text = "Fish & ships\n\nOne long sentence about the sea. It goes on — and on.\n\nAnother paragraph, unclosed."
     assert got == [(1, "u", text, len(text)), (1, "u", text, len(text)), (2, None, "", 0), (3, "", "", 0)]
     assert main_text(pages.limit(0), model).count() == 0
+
+
+def test_blocks_of_odd_pages():
+    def texts(html):
+        return [b[0] for b in page_blocks(html)]
+
+    assert texts("<head><title>x</title><h1>A title</h1><p>Text") == ["A title", "Text"]
+    assert texts("<html><head><meta charset=utf-8>Text at once") == ["Text at once"]
+    assert texts("<p>One <script>var a;</script>whole <img src=a>para<button>Share</button>graph<p>foot<wbr>ball<hr>after") == [
+        "One whole paragraph", "football", "after"]
+    assert texts("</b></p>loose</div> ends") == ["loose ends"]
+    deep = "".join(f"<div class='c{'x' * (n % 50)}'><b>t{n}" for n in range(50_000))
+    begun = time.monotonic()
+    assert len(page_blocks(deep)) == 50_000 and len(page_blocks("<p>" + "</i>" * 50_000 + "<b>" * 50_000 + "x")) == 1
+    assert time.monotonic() - begun < 20
+
+
+def test_labels_are_the_likeliest_of_all():
+    """Viterbi against every labelling of short made-up pages."""
+    rng = np.random.default_rng(9)
+    model = train(labelled_pages(20))
+    names = list(model.places)
+    for size in range(1, 9):
+        model.follows = rng.normal(0, 2, (2, 2))
+        blocks = [list(rng.choice(names, 4)) for _ in range(size)]
+        gain = [sum(model.leaning[f] for f in b) for b in blocks]
+
+        def score(labels):
+            return sum(g for g, on in zip(gain, labels) if on) + sum(model.follows[a, b] for a, b in zip(labels, labels[1:]))
+
+        best = max(score(labels) for labels in product((0, 1), repeat=size))
+        assert score(model.labels(blocks)) == pytest.approx(best)

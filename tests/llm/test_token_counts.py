@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 import tiktoken
 
-from carepath.llm.token_counts import SPLIT, read_ranks, token_counts
+from carepath.llm.token_counts import SPLIT, Encoder, read_ranks, token_counts
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
 pytestmark = pytest.mark.skipif(not os.path.exists(RANKS), reason="TOKENIZER_DIR names no vocabulary")
@@ -37,3 +37,13 @@ def test_equals_token_walk(spark):
             at += size
     assert got == expected
     assert token_counts(docs.limit(0), RANKS).count() == 0
+
+
+def test_long_white_space(spark):
+    ranks = read_ranks(RANKS)
+    plain, encoder = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), Encoder(ranks)
+    for blank in (" " * 4000, "\n" * 3001, " \t\r\n\u2003" * 600):
+        for text in (blank, f"a{blank}", f"{blank}b", f"a,{blank}b {blank}\nc", f"{blank}\x1c{blank}9"):
+            assert encoder.tokens(text).tolist() == plain.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b")], "doc_id long, text string")
+    assert token_counts(docs, RANKS).first()["n_tokens"] > 2
