@@ -44,6 +44,11 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
         "source", "source_size", F.least("limit", F.col("level") * F.col("w")).alias("target"))
 
 
+def part_number(order: Column, parts: int) -> Column:
+    """Which of so many even parts of the range of hashes a hash lies in, for up to 2^40 parts."""
+    return F.floor(F.pmod(order, F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.lit(float(parts)))
+
+
 def _let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once."""
     return F.transform(F.array(value), use)[0]
@@ -99,7 +104,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     parts = max(1, -(-most_rows // GROUP))
     level = rated.where("due > 0").select(*columns, item.alias("item"))
     while True:
-        part = F.floor(F.pmod(F.col("item.order"), F.lit(1 << 40)) * F.lit(parts) / F.lit(1 << 40))
+        part = part_number(F.col("item.order"), parts)
         first = F.array_sort(F.collect_list("item"))
         grouped = level.groupBy(*columns, part.alias("part")).agg(first.alias("items"))
         none = F.array().cast(f"array<struct<order:bigint,id:{docs.schema[id_col].dataType.simpleString()},size:double,due:double,taken:boolean>>")

@@ -10,7 +10,9 @@ once. Shards of documents dealt by hash are packed side by side.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from carepath.llm.shared import stored
 from carepath.llm.words import words
 
 SHARD_ROWS = 16384
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def best_fit(sizes: list[int], clusters: list, sources: list, capacity: int, per_source: int) -> tuple[list[int], list[int]]:
@@ -58,10 +61,35 @@ def best_fit(sizes: list[int], clusters: list, sources: list, capacity: int, per
     return bins, offsets
 
 
+def cut_text(text: str, capacity: int) -> list[str]:
+    """The text in pieces of ``capacity`` words, each but the first beginning with a word; joined they are the text."""
+    starts = [m.start() for n, m in enumerate(WORD.finditer(text)) if n % capacity == 0]
+    return [text[a:b] for a, b in zip([0, *starts[1:]], [*starts[1:], len(text)])]
+
+
+def piece_texts(rows: DataFrame, capacity: int) -> DataFrame:
+    """(row, piece, text) from rows with their text and ``size`` in words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, texts = [], [], []
+            for row, text, size in zip(*(batch.column(name).to_pylist() for name in ("row", "text", "size"))):
+                pieces = [text] if size <= capacity else cut_text(text, capacity)
+                rows += [row] * len(pieces)
+                places += range(len(pieces))
+                texts += pieces
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(places, pa.int32()), pa.array(texts, pa.string())],
+                                             names=["row", "piece", "text"])
+
+    return rows.select("row", "text", "size").mapInArrow(run, "row long, piece int, text string")
+
+
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                   capacity: int = 4096, per_source: int = 4) -> DataFrame:
+                   capacity: int = 4096, per_source: int = 4, with_text: bool = False) -> DataFrame:
     """One row per piece of a document: id, ``piece``, ``start``, ``n_words``, ``bin_id``, ``bin_offset``.
 
+    ``with_text`` adds each piece's ``text``. A sequence is its pieces' texts in
+    order of ``bin_offset``; a document is its pieces' texts joined in order.
+
     Sizes are words. A document longer than ``capacity`` fills bins of its own
     with its leading pieces; its last piece is packed like a short document.
     Documents with the same words but for ASCII case are one duplicate cluster.
@@ -71,14 +99,15 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = words(text_col)
     sized = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.size(parts).alias("size"),
-        F.xxhash64(F.lower(F.array_join(parts, " "))).alias("cluster"), F.monotonically_increasing_id().alias("row")))
+        F.xxhash64(F.lower(F.array_join(parts, " "))).alias("cluster"), F.monotonically_increasing_id().alias("row"),
+        *[F.col(text_col).alias("text")] * with_text))
     shards = max(1, -(-sized.count() // SHARD_ROWS))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("size", "descending"), ("cluster", "ascending"), ("row", "ascending")])
         size = table["size"].to_numpy()
         bins, offsets = best_fit(size.tolist(), table["cluster"].to_pylist(), table["source"].to_pylist(), capacity, per_source)
-        return pa.table({"id": table["id"], "start": table["start"], "n_words": table["size"], "shard": table["shard"],
+        return pa.table({"id": table["id"], "row": table["row"], "start": table["start"], "n_words": table["size"], "shard": table["shard"],
                          "bin": np.array(bins, np.int64), "bin_offset": np.array(offsets, np.int32)})
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -87,13 +116,16 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "source", "cluster", "row", start.alias("start"), (F.col("size") - start).alias("size"),
         F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))
     packed = last.groupBy("shard").applyInArrow(
-        pack, f"id {kind}, start int, n_words int, shard bigint, bin bigint, bin_offset int").withColumn(
+        pack, f"id {kind}, row long, start int, n_words int, shard bigint, bin bigint, bin_offset int").withColumn(
         "bin_id", F.concat_ws("-", F.lit("s"), "shard", "bin")).drop("shard", "bin")
     leading = sized.where(F.col("size") > capacity).select(
         "id", "row", F.explode(F.sequence(F.lit(0), start - capacity, F.lit(capacity))).alias("start")).select(
-        "id", "start", F.lit(capacity).alias("n_words"), F.lit(0).alias("bin_offset"),
+        "id", "row", "start", F.lit(capacity).alias("n_words"), F.lit(0).alias("bin_offset"),
         F.concat_ws("-", F.lit("d"), "row", "start").alias("bin_id"))
-    empty = sized.where("size = 0").select("id", F.lit(0).alias("start"), F.lit(0).alias("n_words"),
+    empty = sized.where("size = 0").select("id", "row", F.lit(0).alias("start"), F.lit(0).alias("n_words"),
                                            F.lit(None).cast("int").alias("bin_offset"), F.lit(None).cast("string").alias("bin_id"))
-    return packed.unionByName(leading).unionByName(empty).select(
-        F.col("id").alias(id_col), (F.col("start") / capacity).cast("int").alias("piece"), "start", "n_words", "bin_id", "bin_offset")
+    piece = (F.col("start") / capacity).cast("int").alias("piece")
+    pieces = packed.unionByName(leading).unionByName(empty).select("*", piece)
+    if with_text:
+        pieces = pieces.join(piece_texts(sized, capacity), ["row", "piece"])
+    return pieces.select(F.col("id").alias(id_col), "piece", "start", "n_words", "bin_id", "bin_offset", *["text"] * with_text)

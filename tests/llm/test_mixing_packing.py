@@ -4,9 +4,10 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from carepath.llm import mixing
-from carepath.llm.packing import best_fit, pack_documents
+from carepath.llm.packing import best_fit, cut_text, pack_documents
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -102,3 +103,14 @@ def test_best_fit_takes_the_tightest_compatible_bin():
                 and sum(sources[i] == sources[n] for i in v) < 2]
         assert (room[b] == min(fits)) if fits else b not in held
         held[b].append(n)
+
+
+def test_part_numbers_of_a_huge_source(spark):
+    hashes = [0, 1, -1, (1 << 63) - 1, -(1 << 63), 123456789012345678]
+    rows = spark.createDataFrame([(h,) for h in hashes], "h long").select("h", mixing.part_number(F.col("h"), 1 << 24).alias("p")).collect()
+    assert {r.h: r.p for r in rows} == {h: (h % (1 << 40)) * (1 << 24) >> 40 for h in hashes}
+
+
+def test_pieces_are_the_text():
+    text = " a  b\n c d\te f "
+    assert cut_text(text, 2) == [" a  b\n ", "c d\t", "e f "] and cut_text("", 2) == [""] and cut_text("a b", 2) == ["a b"]
