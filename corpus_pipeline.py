@@ -2,7 +2,10 @@
 
 Run it with ``run(spark, folder)``, where the folder holds documents.parquet and
 labels.parquet. Every stage takes (spark, docs, folder) and returns the
-documents it keeps; the last returns the sequences.
+documents it keeps; the last returns the sequences' pieces with their text.
+
+Every stage takes null and empty texts, null and repeated ids and empty tables.
+Rows repeating an id are one document wherever a stage drops documents or lines.
 """
 
 from __future__ import annotations
@@ -19,28 +22,28 @@ from carepath.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without the documents that labelled toxic examples speak against."""
+    """Without the documents that labelled toxic examples speak against. Those without text or id stay."""
     return without_toxic(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without lines that an earlier document has too; ``n_chars`` follows the text."""
+    """Without lines that an earlier document has too; ``n_chars`` follows the text. Null texts stay null."""
     return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies; all without words are one group. Null ids stay."""
     return one_of_each_group(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the source mix takes it."""
+    """Each document as often as the source mix takes it; those without words are left out."""
     return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where every piece of every document goes in the training sequences."""
-    return pack_documents(docs)
+    """Every piece of every document with its text and its place in the training sequences."""
+    return pack_documents(docs, with_text=True)
 
 
 STAGES = [
