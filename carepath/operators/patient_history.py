@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from carepath.functions.text import strip_upper
 from carepath.functions.timefns import add_days, hours_between
 from carepath.operators.returns import WINDOW_DAYS
+from carepath.operators.timeline import MOMENT, SEEN_AFTER, SEEN_AT_ONCE, totals_at
 
 STAYS_DAYS = 365
 EMERGENCY_DAYS = 180
 EMERGENCY = "Emergency"
 
-# Order of rows with equal times: a moment sees what comes before it.
-SEEN_AT_ONCE, MOMENT, SEEN_AFTER = 0, 1, 2
-
 
 def _two_smallest(rows: DataFrame) -> DataFrame:
     """Add ``near``: the two smallest ``stay`` values up to each row of its patient, side and day, nulls for none."""
@@ -68,26 +66,6 @@ def returns_known(index: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame
         "patient_key", "encounter_id", F.greatest("other_at", "admission_date").alias("known_at"))
 
 
-def totals_at(moments: DataFrame, events: DataFrame, totals: dict[str, Column]) -> DataFrame:
-    """``moments`` with running totals of the patient's events up to each.
-
-    Both carry patient_key, ``at`` and ``tier``, the order at equal times. ``totals``
-    maps names to sums or maxima over columns of ``events``; a moment without earlier events has nulls.
-    """
-    day = F.col("at").cast("date").alias("day")
-    rows = moments.unionByName(events, allowMissingColumns=True).select("*", day)
-    within = Window.partitionBy("patient_key", "day").orderBy("at", "tier").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("patient_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy("patient_key", "day").agg(*(total.alias(name) for name, total in totals.items()))
-    # Summing sums and taking the largest maximum both carry totals on from day to day.
-    again = {name: F.max(name) if name.startswith("last_") else F.sum(name) for name in totals}
-    before = days.select("patient_key", "day", *(total.over(earlier).alias(f"{name}_before") for name, total in again.items()))
-    here = rows.select("*", *(total.over(within).alias(f"{name}_today") for name, total in totals.items())).where(F.col("tier") == MOMENT)
-    both = {name: F.greatest(f"{name}_before", f"{name}_today") if name.startswith("last_")
-            else F.coalesce(f"{name}_before", F.lit(0)) + F.coalesce(f"{name}_today", F.lit(0)) for name in totals}
-    return here.join(before, ["patient_key", "day"]).select(*moments.columns, *(total.alias(name) for name, total in both.items()))
-
-
 def history_features(index: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """One row per index stay with the patient's history as known at its admission.
 

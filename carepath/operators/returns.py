@@ -12,7 +12,7 @@ the pair joins are keyed on (patient, bucket). A patient with a very long
 history (such as the placeholder key for unidentified patients) is spread over
 many buckets instead of one task, and no pairs are formed across buckets.
 
-The flags do not form pairs at all: the earliest return after an anchor is the
+Flags and counts do not form pairs at all: the earliest return after an anchor is the
 nearest later admission on the patient's timeline, found with running windows
 over each patient's day and over a few rows for each of the patient's days.
 """
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from carepath.functions.timefns import add_days, day_bucket, day_diff
 from carepath.operators.diagnoses import encounter_codes
 from carepath.operators.encounters import discharge_split
+from carepath.operators.timeline import MOMENT, SEEN_AT_ONCE, totals_at
 
 WINDOW_DAYS = 30
 
@@ -86,6 +87,26 @@ def qualifying_returns(index: DataFrame, diagnoses: DataFrame, window_days: int
     return standard.unionByName(open_stay).select("path", *PAIR_COLUMNS)
 
 
+def count_later_stays(stays: DataFrame, index: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """(encounter_id, admission_type, ``n``): each stay's later stays in its window, counted by their admission type.
+
+    ``stays`` are some of the ``index`` stays. No pairs are formed: the count is the difference between
+    the patient's admissions up to the window's end and up to its start. Types without a later stay are left out.
+    """
+    start, keys = F.coalesce("discharge_date", "admission_date"), ("patient_key", "admission_type")
+    # A stay discharged before its admission would otherwise be its own return.
+    own = (F.col("admission_date") > start) & (F.col("admission_date") <= add_days(start, window_days))
+    types = index.select(*keys).distinct()
+    ends = F.explode(F.array(F.struct(start.alias("at"), F.lit(-1).alias("sign")),
+                             F.struct(add_days(start, window_days).alias("at"), F.lit(1).alias("sign"))))
+    moments = stays.select("patient_key", "encounter_id", F.when(own, F.col("admission_type")).alias("own_type"), ends.alias("end")).join(
+        types, "patient_key").select(*keys, "encounter_id", "own_type", "end.*", F.lit(MOMENT).alias("tier"))
+    admissions = index.select(*keys, F.col("admission_date").alias("at"), F.lit(SEEN_AT_ONCE).alias("tier"), F.lit(1).alias("stay"))
+    counts = totals_at(moments, admissions, {"stays": F.sum("stay")}, keys).groupBy("encounter_id", "admission_type").agg(
+        (F.sum(F.col("sign") * F.col("stays")) - F.max(F.when(F.col("own_type") == F.col("admission_type"), 1).otherwise(0))).alias("n"))
+    return counts.where("n > 0")
+
+
 def _two_later(anchors: DataFrame, admissions: DataFrame, keys: list[str]) -> DataFrame:
     """For each anchor row, the two nearest admissions strictly after it on the same keys, as ``later``.
 

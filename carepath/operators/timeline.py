@@ -14,9 +14,12 @@ daily counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Order of rows with equal times: a moment sees what comes before it.
+SEEN_AT_ONCE, MOMENT, SEEN_AFTER = 0, 1, 2
+
 
 def order_stays(stays: DataFrame) -> DataFrame:
     """Add stay_number, stay_count and ``prev`` (the previous stay's struct).
@@ -68,3 +71,23 @@ def with_prior_stays(rows: DataFrame, index: DataFrame, days: int = 365) -> Data
                          F.coalesce(F.sum("__stays").over(running), F.lit(0)).alias("prior_stays"))
     return (rows.withColumn("__day", day).join(prior, ["patient_key", "__day"], "left")
             .withColumn("prior_stays", F.coalesce("prior_stays", F.lit(0)).cast("long")).drop("__day"))
+
+
+def totals_at(moments: DataFrame, events: DataFrame, totals: dict[str, Column], keys: tuple[str, ...] = ("patient_key",)) -> DataFrame:
+    """``moments`` with running totals of the events with the same ``keys`` up to each.
+
+    Both carry the keys, ``at`` and ``tier``, the order at equal times. ``totals``
+    maps names to sums or maxima over columns of ``events``; a moment without earlier events has nulls.
+    """
+    day = F.col("at").cast("date").alias("day")
+    rows = moments.unionByName(events, allowMissingColumns=True).select("*", day)
+    within = Window.partitionBy(*keys, "day").orderBy("at", "tier").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*keys, "day").agg(*(total.alias(name) for name, total in totals.items()))
+    # Summing sums and taking the largest maximum both carry totals on from day to day.
+    again = {name: F.max(name) if name.startswith("last_") else F.sum(name) for name in totals}
+    before = days.select(*keys, "day", *(total.over(earlier).alias(f"{name}_before") for name, total in again.items()))
+    here = rows.select("*", *(total.over(within).alias(f"{name}_today") for name, total in totals.items())).where(F.col("tier") == MOMENT)
+    both = {name: F.greatest(f"{name}_before", f"{name}_today") if name.startswith("last_")
+            else F.coalesce(f"{name}_before", F.lit(0)) + F.coalesce(f"{name}_today", F.lit(0)) for name in totals}
+    return here.join(before, [*keys, "day"]).select(*moments.columns, *(total.alias(name) for name, total in both.items()))

@@ -313,15 +313,16 @@ GROUP BY 1, 2"""
 
 
 def return_type_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Qualifying return pairs counted by index and return admission types."""
+    """Qualifying return pairs counted by index and return admission types; only open stays' returns are listed to count them."""
     index = enc_ops.index_encounters(read_table(spark, root, "encounters"))
-    pairs = ret_ops.qualifying_returns(index, read_table(spark, root, "diagnoses"))
     types = index.select("encounter_id", "admission_type")
-    typed = (pairs.join(types.toDF("index_encounter_id", "index_admission_type"), "index_encounter_id")
-             .join(types.toDF("return_encounter_id", "return_admission_type"), "return_encounter_id"))
-    per_index = typed.groupBy("index_admission_type", "return_admission_type", "index_encounter_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    return per_index.groupBy("index_admission_type", "return_admission_type").agg(
+    open_stay = ret_ops.open_stay_returns(index, read_table(spark, root, "diagnoses")).join(
+        types.withColumnRenamed("encounter_id", "return_encounter_id"), "return_encounter_id").groupBy(
+        F.col("index_encounter_id").alias("encounter_id"), "admission_type").agg(F.count(F.lit(1)).alias("n"))
+    counts = ret_ops.count_later_stays(index.where("discharge_date IS NOT NULL"), index).unionByName(open_stay)
+    typed = counts.withColumnRenamed("admission_type", "return_admission_type").join(
+        types.withColumnRenamed("admission_type", "index_admission_type"), "encounter_id")
+    return typed.groupBy("index_admission_type", "return_admission_type").agg(
         F.sum("n").cast("long").alias("pairs"), F.count(F.lit(1)).alias("index_encounters"))
 
 
@@ -381,15 +382,14 @@ def open_stay_code_match(spark: SparkSession, root: str, window_days: int = ret_
     index = enc_ops.index_encounters(read_table(spark, root, "encounters"))
     diagnoses = read_table(spark, root, "diagnoses")
     open_stays = enc_ops.discharge_split(index).where(F.col("is_open"))
-    anchors = open_stays.select(F.col("encounter_id").alias("index_encounter_id"), "patient_key", "anchor_at")
-    cands = ret_ops._pairs(anchors, index, window_days).groupBy("index_encounter_id").agg(
-        F.count(F.lit(1)).alias("candidates"))
+    cands = ret_ops.count_later_stays(index.where("discharge_date IS NULL"), index, window_days).groupBy("encounter_id").agg(
+        F.sum("n").alias("candidates"))
     matched = ret_ops.open_stay_returns(index, diagnoses, window_days).groupBy("index_encounter_id").agg(
         F.count(F.lit(1)).alias("matched"))
     n_codes = dx_ops.encounter_codes(diagnoses).groupBy("encounter_id").agg(F.count(F.lit(1)).alias("index_codes"))
     return (open_stays.select("encounter_id", "patient_key")
             .join(n_codes, "encounter_id", "left")
-            .join(cands.withColumnRenamed("index_encounter_id", "encounter_id"), "encounter_id", "left")
+            .join(cands, "encounter_id", "left")
             .join(matched.withColumnRenamed("index_encounter_id", "encounter_id"), "encounter_id", "left")
             .select("encounter_id", "patient_key",
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("index_codes", "candidates", "matched")]))
