@@ -26,6 +26,8 @@ from carepath.llm.shared import comparison_cells, connected_components, merged,
 SEED = 42
 CELL_ROWS = 16384
 MOST_PER_KEY = 8192
+# A fingerprint is common when more than one in this many rows has it, so there are fewer common ones than this.
+COMMON_PART = 1000
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -124,7 +126,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     of null ids alone has component null. An empty table gives no rows.
     """
     marks = stored(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = marks.groupBy("fp").agg(F.min("id").alias("node"))
+    distinct = marks.groupBy("fp").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n"))
     masks = []
     parts, first = radius + 2, 0
     for k in range(parts):
@@ -145,8 +147,11 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = docs.schema[id_col].dataType.simpleString()
     links = cells.select("fp", "node", "key", "cell").groupBy("cell").applyInArrow(link, f"a {kind}, b {kind}")
     groups = distinct.join(connected_components(links), "node", "left")
-    roots = groups.select("fp", F.coalesce("component", "node").alias("component_id"))
-    return marks.join(roots, "fp").select(
+    roots = stored(groups.select("fp", F.coalesce("component", "node").alias("component_id"), "n"))
+    # Rows of common fingerprints stay where they are; the others are few for each, so they spread evenly.
+    common = F.broadcast(roots.where(F.col("n") * COMMON_PART > marks.count()))
+    found = marks.join(common, "fp").unionByName(marks.join(common, "fp", "left_anti").join(roots, "fp"))
+    return found.select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 

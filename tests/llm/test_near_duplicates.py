@@ -45,7 +45,10 @@ def texts():
     return [None, "", " \n\t", "one word", *base, *near, *[base[0]] * 40]
 
 
-def test_groups_equal_all_pairs(spark, texts):
+@pytest.mark.parametrize("common_part", [10, sim.COMMON_PART])
+def test_groups_equal_all_pairs(spark, texts, common_part, monkeypatch):
+    # At 10 only the texts repeated most often count as common, at the default all of so few rows do.
+    monkeypatch.setattr(sim, "COMMON_PART", common_part)
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     got = {r[0]: (r[1], r[2]) for r in sim.simhash_groups(
         spark.createDataFrame(rows, "doc_id long, text string, fp string")).collect()}
