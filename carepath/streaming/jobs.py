@@ -2,12 +2,12 @@
 
 Append-only outputs (deduplicated readings, range alerts) use Spark's
 stateful deduplication and the file sink, whose commit log makes output
-exactly-once across restarts. Views that late rows can revise (final-24-hour
+exactly-once across restarts. Hourly counts compare each batch with the
+readings landed before it. Views that late rows can revise (final-24-hour
 vitals, readmission flags, the analyst table, current encounters) are
 maintained micro-batch by micro-batch: each batch lands its rows under its
 own id, finds the stays or patients it touched and recomputes just those with
-the same batch operators the full jobs use. Hourly counts use a streaming
-window aggregation in update mode. Progress lives in each query's checkpoint
+the same batch operators the full jobs use. Progress lives in each query's checkpoint
 folder, so a stopped job resumes where it was and a replayed batch rewrites
 only its own output.
 """
@@ -29,7 +29,7 @@ from carepath.plans import mart as mart_plan
 from carepath.plans.profiles import HEART_RATE_RANGE, SPO2_RANGE, flag_implausible
 from carepath.sources import delivered
 from carepath.sources.tables import SCHEMAS
-from carepath.streaming.state import BATCH, BUCKET, ScopedResults, bucket_of, has_rows, land, read_landed
+from carepath.streaming.state import BATCH, BUCKET, ScopedResults, bucket_of, has_rows, land, land_new, read_landed
 
 BUCKETS = 64
 LINES_SCHEMA = "file_name string, line_no long, line string, delivered_at timestamp_ntz"
@@ -49,8 +49,8 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _start(df: DataFrame, checkpoint: str, out_path: str | None = None,
-           handler: Callable[[DataFrame, int], None] | None = None, mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+           handler: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if handler is not None:
         return writer.foreachBatch(handler).start()
     return writer.format("parquet").start(out_path)
@@ -75,20 +75,26 @@ def range_alerts(readings: DataFrame, out_path: str, checkpoint: str) -> Streami
 HOURLY_COLUMNS = ["encounter_id", "hour_start", "readings", "heart_rate_mean", "sp_02_min"]
 
 
-def hourly_vitals(spark: SparkSession, readings: DataFrame, state_path: str, checkpoint: str) -> StreamingQuery:
-    """Distinct readings per stay and clock hour, revised as late readings arrive."""
-    distinct = readings.dropDuplicates(SCHEMAS["vitals"].fieldNames())
-    hourly = distinct.groupBy("encounter_id", F.window("recorded_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("heart_rate").alias("heart_rate_mean"),
-        F.min("sp_02").alias("sp_02_min"))
-    results = ScopedResults(state_path, ["encounter_id", "hour_start"])
+def hourly_vitals(readings: DataFrame, state_path: str, checkpoint: str) -> StreamingQuery:
+    """Distinct readings per stay and clock hour, revised as late readings arrive.
 
+    Each batch adds the sums of its new readings; ``current_hours`` puts them together.
+    """
     def handler(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("encounter_id", F.col("w.start").alias("hour_start"), "readings", "heart_rate_mean",
-                            "sp_02_min")
-        results.write(rows, rows, batch_id)
+        new = land_new(batch, SCHEMAS["vitals"].fieldNames(), f"{state_path}/readings", batch_id)
+        hours = new.groupBy("encounter_id", F.window("recorded_at", "1 hour")["start"].alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("readings"), F.sum("heart_rate").alias("heart_rate_sum"),
+            F.count("heart_rate").alias("heart_rates"), F.min("sp_02").alias("sp_02_min"))
+        land(hours, f"{state_path}/hours", batch_id)
+
+    return _start(readings, checkpoint, handler=handler)
+
 
-    return _start(hourly, checkpoint, handler=handler, mode="update")
+def current_hours(spark: SparkSession, state_path: str) -> DataFrame:
+    """The hourly counts and averages over all readings that ``hourly_vitals`` has taken in."""
+    return spark.read.parquet(f"{state_path}/hours").groupBy("encounter_id", "hour_start").agg(
+        F.sum("readings").alias("readings"), (F.sum("heart_rate_sum") / F.sum("heart_rates")).alias("heart_rate_mean"),
+        F.min("sp_02_min").alias("sp_02_min")).select(*HOURLY_COLUMNS)
 
 
 class MaintainedView:

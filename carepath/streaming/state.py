@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from carepath.sources.store import NO_DATA_FILES, NO_FOLDER
 
@@ -52,6 +53,25 @@ def land(rows: DataFrame, path: str, batch_id: int, bucket_key: str | None = Non
     _write_partitions(out, path, parts)
 
 
+def land_new(rows: DataFrame, keys: list[str], path: str, batch_id: int) -> DataFrame:
+    """Land one row for each of the batch's ``keys`` that no earlier batch landed; returns these rows.
+
+    The landed rows are themselves the memory of what was seen. They are
+    looked up with one join a batch, which stays fast where a key-value store
+    would be asked for every row. A batch that runs again picks the same rows.
+    """
+    spark, others = rows.sparkSession, [c for c in rows.columns if c not in keys]
+    new = rows.select(*keys).distinct()
+    if others:
+        new = rows.groupBy(*keys).agg(F.min(F.struct(*others)).alias("rest")).select(*keys, "rest.*")
+    if has_rows(spark, path):
+        earlier = spark.read.parquet(path).where(F.col(BATCH) < batch_id).select(*[F.col(k).alias(f"__{k}") for k in keys])
+        new = new.join(earlier, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys], "left_anti")
+    land(new.select(*rows.columns), path, batch_id)
+    schema = StructType([*rows.schema.fields, StructField(BATCH, LongType())])
+    return spark.read.schema(schema).parquet(path).where(F.col(BATCH) == batch_id).drop(BATCH)
+
+
 def read_landed(spark: SparkSession, path: str, schema, buckets: list[int] | None = None) -> DataFrame:
     """All landed rows (optionally only some buckets, pruned by folder), without bookkeeping columns."""
     df = spark.read.parquet(path)
