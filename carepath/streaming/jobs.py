@@ -1,9 +1,8 @@
 """Streaming jobs over arriving readings, encounters, diagnoses and delivered files.
 
-Append-only outputs (deduplicated readings, range alerts) use Spark's
-stateful deduplication and the file sink, whose commit log makes output
-exactly-once across restarts. Hourly counts compare each batch with the
-readings landed before it. Views that late rows can revise (final-24-hour
+Range alerts use Spark's stateful deduplication and the file sink, whose
+commit log makes output exactly-once across restarts. Deduplicated readings
+and hourly counts compare each batch with the readings landed before it. Views that late rows can revise (final-24-hour
 vitals, readmission flags, the analyst table, current encounters) are
 maintained micro-batch by micro-batch: each batch lands its rows under its
 own id, finds the stays or patients it touched and recomputes just those with
@@ -57,8 +56,11 @@ def _start(df: DataFrame, checkpoint: str, out_path: str | None = None,
 
 
 def dedup_readings(readings: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Pass each vital_id on once; the first row seen is kept and never replaced."""
-    return _start(readings.dropDuplicates(["vital_id"]), checkpoint, out_path)
+    """Pass each vital_id on once; a row from the first batch with the id is kept and never replaced."""
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        land_new(batch, ["vital_id"], out_path, batch_id)
+
+    return _start(readings, checkpoint, handler=handler)
 
 
 def range_alerts(readings: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:

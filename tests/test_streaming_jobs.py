@@ -6,6 +6,7 @@ from datetime import datetime
 
 from carepath.sources.tables import SCHEMAS
 from carepath.streaming import jobs
+from carepath.streaming.state import land_new
 
 
 def _reading(vital_id, minute, heart_rate, sp_02=97):
@@ -33,3 +34,18 @@ def test_hours_count_copies_once_without_a_store_of_rows(spark, tmp_path):
     assert [tuple(r) for r in jobs.current_hours(spark, state).collect()] == [
         ("E1", datetime(2024, 3, 1, 7), 4, (60 + 80 + 99) / 3, 91)]
     assert not any(p["stateOperators"] for q in queries for p in q.recentProgress)
+
+
+def test_first_reading_of_an_id_stays_without_a_store_of_ids(spark, tmp_path):
+    out = f"{tmp_path}/out"
+    queries = _run(spark, tmp_path, lambda readings: jobs.dedup_readings(readings, out, f"{tmp_path}/checkpoint"))
+    kept = spark.read.parquet(out).select("vital_id", "heart_rate")
+    assert sorted(map(tuple, kept.collect())) == [("V1", 60), ("V2", None), ("V3", 80)]
+    assert not any(p["stateOperators"] for q in queries for p in q.recentProgress)
+
+
+def test_a_batch_that_runs_again_lands_the_same_rows(spark, tmp_path):
+    first, second = (spark.createDataFrame(rows, SCHEMAS["vitals"]) for rows in BATCHES[:2])
+    for batch_id, rows in enumerate([first, second, first]):
+        land_new(rows, ["vital_id"], f"{tmp_path}/out", batch_id % 2)
+    assert sorted(r.vital_id for r in spark.read.parquet(f"{tmp_path}/out").collect()) == ["V1", "V2", "V3"]
