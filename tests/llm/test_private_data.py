@@ -59,3 +59,11 @@ def test_copies_are_no_evidence(spark):
     found = personal_spans(spark.createDataFrame(rows, SCHEMA)).collect()
     assert all([s.kind for s in r.spans] == ["phone"] for r in found)
     assert personal_spans(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_far_from_a_value_give_it_away(spark):
+    fillers = ["amber birch cedar dune ember fjord", "grove heath inlet jetty knoll lagoon", "marsh nook orchard pond quarry ridge"]
+    rows = [(n, f"Tamsin {filler * 9} t.w@mail.example.com", "") for n, filler in enumerate(fillers)]
+    rows += [(9, " ".join(fillers * 30), "")]
+    found = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in personal_spans(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(("term", 0) in found[n] and len(found[n]) == 2 for n in range(3)) and found[9] == []
