@@ -70,14 +70,13 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     body = F.regexp_replace(F.col("line"), r"\r\z", "")
     data = (lines.where((table_of(F.col("file_name")) == table) & (F.col("line_no") > 1))
             .select(*LINE_COLUMNS, body.alias("__line")))
-    data = data.withColumn("__shape_ok", F.col("__line").rlike(_SIX_FIELDS)).withColumn(
-        "__raw", F.when(F.col("__shape_ok"), F.regexp_extract_all(
-            F.concat(F.lit(","), F.col("__line")), F.lit(_EACH_FIELD), 1)))
-    texts = F.transform(F.col("__raw"), _unwrap)
-    # A one-row generator materializes the six texts, so the typing below reads
-    # plain columns instead of repeating the split and unwrapping per use.
+    data = data.withColumn("__shape_ok", F.col("__line").rlike(_SIX_FIELDS))
+    raw = F.when(F.col("__shape_ok"), F.regexp_extract_all(F.concat(F.lit(","), F.col("__line")), F.lit(_EACH_FIELD), 1))
+    # One-row generators materialize the split and then the six texts, so what
+    # follows reads plain columns instead of repeating the work for every use.
+    data = data.select(*LINE_COLUMNS, "__shape_ok", F.explode(F.array(raw)).alias("__raw"))
     data = data.select(*LINE_COLUMNS, "__shape_ok", F.inline(F.array(F.struct(
-        *[texts[i].alias(f"__text_{f.name}") for i, f in enumerate(schema.fields)]))))
+        *[_unwrap(F.get("__raw", F.lit(i))).alias(f"__text_{f.name}") for i, f in enumerate(schema.fields)]))))
     typed = [_typed(F.col(f"__text_{f.name}"), f.dataType).alias(f.name) for f in schema.fields]
     data = data.select(*LINE_COLUMNS, "__shape_ok", *[F.col(f"__text_{f.name}") for f in schema.fields], *typed)
     problems = [~F.col("__shape_ok")]
@@ -98,16 +97,22 @@ def all_files(lines: DataFrame) -> DataFrame:
         F.max("delivered_at").alias("delivered_at")).withColumn("table_name", table_of(F.col("file_name")))
 
 
-def file_report(lines: DataFrame, tables: list[str] | None = None) -> DataFrame:
+def parse_tables(lines: DataFrame, tables: list[str] | None = None) -> dict[str, DataFrame]:
+    """The parsed data lines of each table's files; keep them where both the file report and the rows are needed."""
+    return {t: parse_lines(lines, t) for t in tables or SCHEMAS}
+
+
+def file_report(lines: DataFrame, tables: list[str] | None = None, parsed_tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per file: table, delivery time, data lines, bad lines, first bad line, accepted.
 
     Without ``tables`` every file is listed. One in a folder that names no table
     is not accepted; none of its lines counts, since there are no columns to read it by.
+    ``parsed_tables`` are the lines as ``parse_tables`` gives them, if already at hand.
     """
     every, tables = tables is None, tables or list(SCHEMAS)
     parsed = None
-    for t in tables:
-        part = parse_lines(lines, t).select("file_name", "line_no", "is_bad")
+    for rows in (parsed_tables or parse_tables(lines, tables)).values():
+        part = rows.select("file_name", "line_no", "is_bad")
         parsed = part if parsed is None else parsed.unionByName(part)
     counts = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"), F.count_if("is_bad").alias("bad_lines"),
@@ -123,7 +128,11 @@ def file_report(lines: DataFrame, tables: list[str] | None = None) -> DataFrame:
 
 def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     """Typed rows of every accepted file of ``table``, with their file positions."""
-    parsed = parse_lines(lines, table)
+    return without_rejected_files(parse_lines(lines, table))
+
+
+def without_rejected_files(parsed: DataFrame) -> DataFrame:
+    """The rows of files without a bad line."""
     rejected = parsed.where("is_bad").select("file_name").distinct()
     return parsed.join(rejected, "file_name", "left_anti").drop("is_bad")
 

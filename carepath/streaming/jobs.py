@@ -235,14 +235,16 @@ def encounter_upserts(spark: SparkSession, lines: DataFrame, state_path: str, ch
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        land(delivered.file_report(batch, ["encounters"]), report_path, batch_id)
-        incoming = delivered.accepted_rows(batch, "encounters").select(
-            *ENCOUNTER_COLUMNS, *ingest_plan.VERSION_COLUMNS).checkpoint()
+        parsed = delivered.parse_lines(batch, "encounters").persist()
+        land(delivered.file_report(batch, ["encounters"], {"encounters": parsed}), report_path, batch_id)
+        incoming = delivered.without_rejected_files(parsed).select(*ENCOUNTER_COLUMNS, *ingest_plan.VERSION_COLUMNS).checkpoint()
         if results.exists(spark):
-            stored = results.current(spark).join(incoming.select("encounter_id"), "encounter_id", "left_semi")
+            # By sorted keys, as a broadcast table would pass through the driver.
+            stored = results.current(spark).join(incoming.select("encounter_id").hint("merge"), "encounter_id", "left_semi")
             incoming = stored.select(*incoming.columns).unionByName(incoming)
         merged = ingest_plan.latest_versions(incoming, "encounter_id", ENCOUNTER_COLUMNS)
         results.write(merged, merged, batch_id)
+        parsed.unpersist()
         batch.unpersist()
 
     return _start(lines, checkpoint, handler=handler)
@@ -266,14 +268,16 @@ def file_ingest(spark: SparkSession, lines: DataFrame, tables_root: str, log_pat
             done = spark.read.parquet(log_path).where(F.col(BATCH) < batch_id).select("file_name")
             batch = batch.join(done, "file_name", "left_anti")
         batch = batch.persist()
-        report = delivered.file_report(batch).checkpoint()
-        for table in SCHEMAS:
-            rows = delivered.accepted_rows(batch, table).select(*SCHEMAS[table].fieldNames())
+        parsed = {table: rows.persist() for table, rows in delivered.parse_tables(batch).items()}
+        report = delivered.file_report(batch, parsed_tables=parsed).checkpoint()
+        for table, rows in parsed.items():
+            rows = delivered.without_rejected_files(rows).select(*SCHEMAS[table].fieldNames())
             land(rows, f"{tables_root}/{table}", batch_id)
         log = report.select("file_name", "table_name", "delivered_at", "accepted",
                             F.when(F.col("accepted"), F.col("data_lines")).otherwise(F.lit(0)).alias("rows_written"))
         land(log.where("NOT accepted"), f"{log_path}_rejected", batch_id)
         land(log, log_path, batch_id)
-        batch.unpersist()
+        for kept in (batch, *parsed.values()):
+            kept.unpersist()
 
     return _start(lines, checkpoint, handler=handler)

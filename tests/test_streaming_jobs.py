@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from carepath.sources import delivered
 from carepath.sources.tables import SCHEMAS
 from carepath.streaming import jobs
 from carepath.streaming.state import land_new
@@ -49,3 +50,16 @@ def test_a_batch_that_runs_again_lands_the_same_rows(spark, tmp_path):
     for batch_id, rows in enumerate([first, second, first]):
         land_new(rows, ["vital_id"], f"{tmp_path}/out", batch_id % 2)
     assert sorted(r.vital_id for r in spark.read.parquet(f"{tmp_path}/out").collect()) == ["V1", "V2", "V3"]
+
+
+def test_arriving_lines_are_parsed_once(spark, tmp_path, monkeypatch):
+    parsed, parse_lines = [], delivered.parse_lines
+    monkeypatch.setattr(delivered, "parse_lines", lambda lines, table: parsed.append(table) or parse_lines(lines, table))
+    text = ["header", "D1,E1,P1,I10,1,2024-03-01", "D2,E1,P1,I10,2,2024-03-01"]
+    rows = [(f"landing/diagnoses/{name}.csv", n, line, datetime(2024, 3, 2)) for name, lines in (
+        ("good", text), ("bad", [*text, "D3"])) for n, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, jobs.LINES_SCHEMA).write.parquet(f"{tmp_path}/in")
+    jobs.run_to_end(jobs.file_ingest(spark, jobs.read_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/tables", f"{tmp_path}/log",
+                                     f"{tmp_path}/checkpoint"))
+    assert sorted(r.diagnosis_id for r in spark.read.parquet(f"{tmp_path}/tables/diagnoses").collect()) == ["D1", "D2"]
+    assert sorted(parsed) == sorted(SCHEMAS)
