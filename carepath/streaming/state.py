@@ -102,5 +102,5 @@ class ScopedResults:
         """For every scope, the rows written by the latest batch that touched it."""
         latest = spark.read.parquet(self.scopes_path).groupBy(*self.scope).agg(F.max(BATCH).alias(BATCH))
         rows = spark.read.parquet(self.rows_path)
-        current = rows.join(latest, [*self.scope, BATCH], "left_semi")
+        current = rows.join(latest.hint("merge"), [*self.scope, BATCH], "left_semi")
         return current.select(*(columns or [c for c in rows.columns if c != BATCH]))

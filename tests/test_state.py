@@ -20,3 +20,11 @@ def test_storage_errors_are_raised(spark, tmp_path):
     with pytest.raises(Exception):
         has_rows(spark, str(tmp_path / "damaged"))
     assert [r["value"] for r in results.current(spark).collect()] == ["a"]
+
+
+def test_current_rows_do_not_pass_through_the_driver(spark, tmp_path, capsys):
+    results = ScopedResults(str(tmp_path / "kept"), ["id"])
+    rows = spark.createDataFrame([(1, "a")], "id long, value string")
+    results.write(rows, rows, 0)
+    results.current(spark).explain()
+    assert "Broadcast" not in capsys.readouterr().out
