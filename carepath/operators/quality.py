@@ -62,9 +62,14 @@ def check_range(table: DataFrame, bounds: dict[str, tuple[float, float]]) -> Dat
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent key (exact text)."""
+    """Child rows whose non-NULL key matches no parent key (exact text).
+
+    The parent's keys are looked up by hash, each once, so that a key with a
+    large share of the child rows needs no memory to sort them.
+    """
     parent_key = parent_key or child_key
-    parents = parent.select(F.col(parent_key).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+    parents = (parent.select(F.col(parent_key).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+               .distinct().hint("shuffle_hash"))
     return (child.where(F.col(child_key).isNotNull())
             .join(parents, F.col(child_key) == F.col("__parent_key"), "left_anti"))
 

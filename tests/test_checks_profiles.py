@@ -42,3 +42,15 @@ def test_stored_rows_that_differ(spark):
     got = sorted((r[0], r[1], r[2]) for r in C.differing_rows(stored, fresh).collect())
     assert got == [("new", "missing", None), ("old", "extra", None), ("other", "changed", ["a", "b"])]
     assert C.differing_rows(stored, stored).count() == 0
+
+
+@pytest.mark.parametrize("job", [C.orphan_rows])
+def test_readings_are_not_sorted_to_find_their_stay(spark, capsys, job):
+    """A stay with a large share of all readings would have to fit in one task's memory."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job(spark, data_dir("odd")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
