@@ -147,7 +147,8 @@ def readings_outside_stay(spark: SparkSession, root: str) -> DataFrame:
         "encounter_id", "admission_date", "discharge_date")
     before = F.col("recorded_at") < F.col("admission_date")
     after = F.col("recorded_at") > F.col("discharge_date")
-    hits = (read_table(spark, root, "vitals").join(stays, "encounter_id", "inner")
+    # Looked up by hash, a stay with a large share of all readings needs no memory to sort them.
+    hits = (read_table(spark, root, "vitals").join(stays.hint("shuffle_hash"), "encounter_id", "inner")
             .where(before | after))
     return hits.select("vital_id", "encounter_id", "patient_key", "recorded_at", "heart_rate", "sp_02",
                        F.when(before, F.lit("before_admission")).otherwise(F.lit("after_discharge")).alias("side")

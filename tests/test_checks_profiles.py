@@ -44,7 +44,7 @@ def test_stored_rows_that_differ(spark):
     assert C.differing_rows(stored, stored).count() == 0
 
 
-@pytest.mark.parametrize("job", [C.orphan_rows])
+@pytest.mark.parametrize("job", [C.orphan_rows, P.readings_outside_stay])
 def test_readings_are_not_sorted_to_find_their_stay(spark, capsys, job):
     """A stay with a large share of all readings would have to fit in one task's memory."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
