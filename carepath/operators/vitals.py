@@ -48,7 +48,8 @@ def vitals_in_window(ends: DataFrame, vitals: DataFrame, hours: int = FINAL_HOUR
     windows = ends.where(end.isNotNull()).select("encounter_id", "end_of_encounter", F.explode(days).alias("__day"))
     readings = vitals.select(*VITAL_COLUMNS, F.col("recorded_at").cast("date").alias("__day"))
     in_window = (F.col("recorded_at") >= sub_hours(end, hours)) & (F.col("recorded_at") <= end)
-    return readings.join(windows, ["encounter_id", "__day"]).where(in_window).select(*VITAL_COLUMNS).distinct()
+    # The windows are looked up by hash, so the readings are neither sorted nor spilled.
+    return readings.join(windows.hint("shuffle_hash"), ["encounter_id", "__day"]).where(in_window).select(*VITAL_COLUMNS).distinct()
 
 
 def window_stats(window_rows: DataFrame) -> DataFrame:
