@@ -49,7 +49,9 @@ def vitals_in_window(ends: DataFrame, vitals: DataFrame, hours: int = FINAL_HOUR
     readings = vitals.select(*VITAL_COLUMNS, F.col("recorded_at").cast("date").alias("__day"))
     in_window = (F.col("recorded_at") >= sub_hours(end, hours)) & (F.col("recorded_at") <= end)
     # The windows are looked up by hash, so the readings are neither sorted nor spilled.
-    return readings.join(windows.hint("shuffle_hash"), ["encounter_id", "__day"]).where(in_window).select(*VITAL_COLUMNS).distinct()
+    found = readings.join(windows.hint("shuffle_hash"), ["encounter_id", "__day"]).where(in_window)
+    # A reading's day is the same in all its copies; with it, copies are already in one place and nothing is shuffled again.
+    return found.select(*VITAL_COLUMNS, "__day").distinct().select(*VITAL_COLUMNS)
 
 
 def window_stats(window_rows: DataFrame) -> DataFrame:
