@@ -84,8 +84,8 @@ def refresh_mart_incrementally(spark: SparkSession, table: str, encounters: Data
     enc = encounters.join(ids, "encounter_id", "left_semi")
     # At most ``buckets`` small integers reach the driver.
     touched = [r[0] for r in enc.select(patient_bucket(buckets)).distinct().collect()]
-    fresh = mart_plan.readmission_mart(enc, diagnoses.join(ids, "encounter_id", "left_semi"),
-                                       vitals.join(ids, "encounter_id", "left_semi"), now)
+    # Diagnoses and readings are looked up by stay there, so those of other stays needn't be left out first.
+    fresh = mart_plan.readmission_mart(enc, diagnoses, vitals, now)
     stored = spark.table(table).where(F.col(BUCKET_COLUMN).isin(touched))
     kept = stored.join(ids, "encounter_id", "left_anti")
     previous = stored.join(ids, "encounter_id", "left_semi").select(
