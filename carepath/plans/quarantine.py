@@ -42,9 +42,9 @@ def ids_at_fault(rows: DataFrame, key: str, faults: dict[str, Column], clean_sta
     ``faults`` are conditions on single rows. Rows that differ under one id are
     always at fault, and so are rows whose stay isn't among ``clean_stays``.
     """
-    row = F.struct(*rows.columns)
-    judged = rows.groupBy(key).agg((~F.min(row).eqNullSafe(F.max(row))).alias("conflicting_rows"),
-                                   *(F.max(condition).alias(reason) for reason, condition in faults.items()))
+    # Counting different rows needs neither sorting nor a smallest and largest row for every id.
+    judged = rows.distinct().groupBy(key).agg((F.count(F.lit(1)) > 1).alias("conflicting_rows"),
+                                              *(F.max(condition).alias(reason) for reason, condition in faults.items()))
     reasons = ["conflicting_rows", *faults]
     if clean_stays is not None:
         # Such rows are few, so looking for them first keeps the second join small.
