@@ -14,10 +14,15 @@ ANALYST_TABLE = "analyst_table"
 
 def without_patients(rows: DataFrame, stays: DataFrame, keys: DataFrame) -> DataFrame:
     """``rows`` that neither name one of ``stays`` (encounter_id) nor carry one of ``keys`` (erased_key)."""
-    kept = rows.join(stays, "encounter_id", "left_anti")
-    if "patient_key" in rows.columns:
-        kept = kept.join(keys, strip_upper(kept["patient_key"]) == keys["erased_key"], "left_anti")
-    return kept.select(*rows.columns)
+    if "patient_key" not in rows.columns:
+        return rows.join(stays, "encounter_id", "left_anti").select(*rows.columns)
+    # Stays and keys are looked up for each stay and patient once; whole rows are shuffled for one join, and not sorted.
+    named = rows.select("encounter_id", "patient_key").distinct()
+    gone = named.join(stays, "encounter_id", "left_semi").unionByName(
+        named.join(keys, strip_upper(named["patient_key"]) == keys["erased_key"], "left_semi"))
+    gone = gone.select(F.col("encounter_id").alias("__stay"), F.col("patient_key").alias("__patient")).distinct()
+    return rows.join(gone.hint("shuffle_hash"), F.col("encounter_id").eqNullSafe(F.col("__stay")) & F.col("patient_key").eqNullSafe(
+        F.col("__patient")), "left_anti").select(*rows.columns)
 
 
 def erase_patients(spark: SparkSession, tables: dict[str, VersionHistory], patient_keys: DataFrame, now: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from carepath.plans.erasure import erase_patients
+from carepath.plans.erasure import erase_patients, without_patients
 from carepath.plans.mart import readmission_mart
 from carepath.sources.history import VersionHistory
 from carepath.sources.tables import DIAGNOSES_SCHEMA, ENCOUNTERS_SCHEMA, VITALS_SCHEMA
@@ -41,3 +41,13 @@ def test_nothing_of_an_erased_patient_stays(spark, tmp_path):
         assert stored("diagnoses") == [diagnoses[1], diagnoses[3]] and stored("vitals") == [vitals[1]]
         assert [r[:6] for r in stored("analyst_table")] == [("p2", "e4", T, None, "Urgent", 1)]
         erase("p1")
+
+
+def test_readings_are_not_sorted_to_leave_patients_out(spark, capsys):
+    vitals = spark.createDataFrame([("v1", "e1", "p1", T, 70, 97), ("v2", "e2", "p2", T, 70, 97), ("v2", "e2", "p2", T, 70, 97),
+                                    ("v3", "e3", " P3", T, 70, 97)], VITALS_SCHEMA)
+    kept = without_patients(vitals, spark.createDataFrame([("e1",)], "encounter_id string"), spark.createDataFrame([("P3",)], "erased_key string"))
+    kept.explain()
+    assert [r.vital_id for r in kept.collect()] == ["v2", "v2"]
+    top_join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "ShuffledHashJoin" in top_join
