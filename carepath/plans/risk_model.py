@@ -74,9 +74,10 @@ def risk_features(encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame
 def train_and_score(spark: SparkSession, features: DataFrame, root: str | None = None,
                     version: str | None = None) -> DataFrame:
     """Fit on the early stays, score the later ones, store model and scores; return the scores."""
-    q = features.agg(F.percentile_approx("admitted_us", [TRAIN_QUANTILE, SCORE_QUANTILE], SPLIT_ACCURACY)
-                     .alias("q")).scalar()
+    # Stored first, so that the split doesn't compute the features a second time.
     features = features.checkpoint()
+    q = features.agg(F.percentile_approx("admitted_us", [TRAIN_QUANTILE, SCORE_QUANTILE], SPLIT_ACCURACY)
+                     .alias("q")).collect()[0]["q"]
     train = features.where(F.col("admitted_us") < q[0])
     scored = features.where((F.col("admitted_us") >= q[0]) & (F.col("admitted_us") < q[1]))
     pipeline = Pipeline(stages=[

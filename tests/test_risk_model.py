@@ -34,3 +34,19 @@ def test_scores_rank_returns(spark, tmp_path):
     assert all(0.0 <= r[0] <= 1.0 for r in rows)
     assert _auc([(r[0], r[1]) for r in rows]) >= 0.60
     assert scores.where(F.col("risk_score").isNull()).count() == 0
+
+
+def test_features_are_computed_once(spark, tmp_path):
+    """The stays are made up."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def label(n):
+        computed.add(1)
+        return float(n % 2)
+
+    stays = spark.range(40).select(F.col("id").cast("string").alias("encounter_id"), label.asNondeterministic()("id").alias("label"),
+                                   F.col("id").alias("admitted_us"), *(F.col("id").cast("double").alias(name) for name in M.FEATURES))
+    stays = stays.withColumn("admitted_us", F.when(F.col("label") >= 0, F.col("admitted_us")))
+    assert M.train_and_score(spark, stays, str(tmp_path)).count() > 0
+    assert computed.value == 40
