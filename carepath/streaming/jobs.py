@@ -120,21 +120,27 @@ class MaintainedView:
     def landed_path(self, table: str, key: str = "encounter_id") -> str:
         return f"{self.state_path}/landed/{table}" + ("" if key == "encounter_id" else f"_by_{key}")
 
-    def _landed(self, table: str, key: str, keys: DataFrame) -> DataFrame:
+    def _in_buckets(self, table: str, key: str, keys: DataFrame) -> DataFrame:
         # At most BUCKETS small integers reach the driver; they prune the folders read.
         buckets = [r[0] for r in keys.select(bucket_of(F.col(key), BUCKETS).alias(BUCKET)).distinct().collect()]
         path = self.landed_path(table, key)
-        rows = (read_landed(self.spark, path, SCHEMAS[table], buckets) if has_rows(self.spark, path)
+        return (read_landed(self.spark, path, SCHEMAS[table], buckets) if has_rows(self.spark, path)
                 else self.spark.createDataFrame([], SCHEMAS[table]))
-        return rows.join(keys, key, "left_semi")
 
     def landed(self, table: str, encounter_ids: DataFrame) -> DataFrame:
         """Landed rows of ``table`` for the given stays, reading only their buckets."""
-        return self._landed(table, "encounter_id", encounter_ids)
+        return self._in_buckets(table, "encounter_id", encounter_ids).join(encounter_ids, "encounter_id", "left_semi")
+
+    def landed_near(self, table: str, encounter_ids: DataFrame) -> DataFrame:
+        """Landed rows of all stays in the given stays' buckets, for operators that look rows up by stay anyway.
+
+        Leaving out the other stays first would shuffle all these rows once more.
+        """
+        return self._in_buckets(table, "encounter_id", encounter_ids)
 
     def landed_for_patients(self, patients: DataFrame) -> DataFrame:
         """Landed encounter rows of the given patients, reading only their buckets."""
-        return self._landed("encounters", "patient_key", patients)
+        return self._in_buckets("encounters", "patient_key", patients).join(patients, "patient_key", "left_semi")
 
     def start(self, streams: dict[str, DataFrame], checkpoint: str) -> StreamingQuery:
         parts = [df.select(F.lit(name).alias("_source"),
@@ -190,7 +196,7 @@ def final_24h_view(spark: SparkSession, state_path: str) -> MaintainedView:
     """Final-24-hour vitals per index stay, recomputed for stays with new rows."""
     def recompute(view: MaintainedView, ids: DataFrame) -> DataFrame:
         index = enc_ops.index_encounters(view.landed("encounters", ids))
-        return vit_ops.vitals_final_24h(index, view.landed("vitals", ids))
+        return vit_ops.vitals_final_24h(index, view.landed_near("vitals", ids))
     return MaintainedView(spark, state_path, "encounter_id", ["encounters", "vitals"], _touched_stays, recompute)
 
 
@@ -202,7 +208,7 @@ def flags_view(spark: SparkSession, state_path: str) -> MaintainedView:
     def recompute(view: MaintainedView, patients: DataFrame) -> DataFrame:
         enc, ids = _patient_inputs(view, patients)
         index = enc_ops.index_encounters(enc)
-        earliest = ret_ops.earliest_returns(index, view.landed("diagnoses", ids))
+        earliest = ret_ops.earliest_returns(index, view.landed_near("diagnoses", ids))
         return (index.join(patients, "patient_key", "left_semi").select("encounter_id", "patient_key")
                 .join(earliest, "encounter_id", "left")
                 .select("patient_key", "encounter_id", F.col("days_to_readmission").isNotNull().alias("is_readmitted"),
@@ -215,7 +221,7 @@ def mart_view(spark: SparkSession, state_path: str) -> MaintainedView:
     """The analyst table, recomputed for every patient new rows touch; rows stamped when written."""
     def recompute(view: MaintainedView, patients: DataFrame) -> DataFrame:
         enc, ids = _patient_inputs(view, patients)
-        mart = mart_plan.readmission_mart(enc, view.landed("diagnoses", ids), view.landed("vitals", ids), None)
+        mart = mart_plan.readmission_mart(enc, view.landed_near("diagnoses", ids), view.landed_near("vitals", ids), None)
         return mart.join(patients, "patient_key", "left_semi")
     return MaintainedView(spark, state_path, "patient_key", ["encounters", "diagnoses", "vitals"],
                           _touched_patients, recompute)

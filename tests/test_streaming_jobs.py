@@ -63,3 +63,18 @@ def test_arriving_lines_are_parsed_once(spark, tmp_path, monkeypatch):
                                      f"{tmp_path}/checkpoint"))
     assert sorted(r.diagnosis_id for r in spark.read.parquet(f"{tmp_path}/tables/diagnoses").collect()) == ["D1", "D2"]
     assert sorted(parsed) == sorted(SCHEMAS)
+
+
+def test_landed_readings_are_not_shuffled_to_leave_other_stays_out(spark, tmp_path, monkeypatch, capsys):
+    given, at = [], datetime(2024, 3, 1, 7)
+    final_24h = jobs.vit_ops.vitals_final_24h
+    monkeypatch.setattr(jobs.vit_ops, "vitals_final_24h", lambda index, vitals: given.append(vitals) or final_24h(index, vitals))
+    rows = {"encounters": [("E1", "P1", "Inpatient", "Urgent", at, None)], "vitals": BATCHES[0]}
+    for table, some in rows.items():
+        spark.createDataFrame(some, SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}")
+    view = jobs.final_24h_view(spark, f"{tmp_path}/state")
+    jobs.run_to_end(view.start({table: jobs.read_stream(spark, f"{tmp_path}/{table}", table) for table in rows}, f"{tmp_path}/checkpoint"))
+    assert [r.avg_heart_rate_final_24h for r in view.current(["avg_heart_rate_final_24h"]).collect()] == [60]
+    given[0].explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan
