@@ -32,24 +32,32 @@ def as_instant(now: dt.datetime | str | Column | None) -> Column:
     return utc_instant(now)
 
 
-def readmission_mart(encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame,
-                     now: dt.datetime | str | Column | None = None,
-                     window_days: int = WINDOW_DAYS, final_hours: int = FINAL_HOURS) -> DataFrame:
-    """The analyst table as a DataFrame, every row stamped with ``now``."""
-    index = index_encounters(encounters)
-    features = (index.join(dx_counts(diagnoses), "encounter_id", "left")
-                .join(vitals_final_24h(index, vitals, final_hours), "encounter_id", "left")
-                .join(earliest_returns(index, diagnoses, window_days), "encounter_id", "left"))
-    return features.select(
+def stay_features(index: DataFrame, diagnoses: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """The index stays with what follows from stays and diagnoses alone: ``dx_count`` and ``days_to_readmission``."""
+    return (index.join(dx_counts(diagnoses), "encounter_id", "left")
+            .join(earliest_returns(index, diagnoses, window_days), "encounter_id", "left"))
+
+
+def mart_rows(features: DataFrame, final_vitals: DataFrame, loaded_at: Column) -> DataFrame:
+    """The analyst table's rows from ``stay_features`` and each stay's final vitals."""
+    return features.join(final_vitals, "encounter_id", "left").select(
         "patient_key", "encounter_id", "admission_date", "discharge_date", "admission_type",
         F.coalesce(F.col("dx_count"), F.lit(0)).cast("long").alias("dx_count"),
         *STAT_COLUMNS,
         F.col("days_to_readmission").isNotNull().alias("is_readmitted"),
         F.col("days_to_readmission").cast("long").alias("days_to_readmission"),
-        as_instant(now).alias("_loaded_at"),
+        loaded_at.alias("_loaded_at"),
     )
 
 
+def readmission_mart(encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame,
+                     now: dt.datetime | str | Column | None = None,
+                     window_days: int = WINDOW_DAYS, final_hours: int = FINAL_HOURS) -> DataFrame:
+    """The analyst table as a DataFrame, every row stamped with ``now``."""
+    index = index_encounters(encounters)
+    return mart_rows(stay_features(index, diagnoses, window_days), vitals_final_24h(index, vitals, final_hours), as_instant(now))
+
+
 def build_readmission_mart(spark: SparkSession, encounters: DataFrame, diagnoses: DataFrame, vitals: DataFrame,
                            now: dt.datetime | str | None = None, table: str = MART_TABLE,
                            root: str | None = None) -> DataFrame:

@@ -104,18 +104,21 @@ class MaintainedView:
 
     Each micro-batch lands its raw rows (diagnoses and readings bucketed by
     encounter_id so later reads prune to the touched buckets), computes the
-    touched scopes, recomputes them from all landed rows and stores the
-    results per scope.
+    scopes touched by rows of ``tables``, recomputes them from all landed rows
+    and stores the results per scope. ``recompute`` gets the touched scopes,
+    the ids of their stays and the index stays among these.
     """
 
     def __init__(self, spark: SparkSession, state_path: str, scope: str, tables: list[str],
                  touched: Callable[["MaintainedView", dict[str, DataFrame]], DataFrame],
-                 recompute: Callable[["MaintainedView", DataFrame], DataFrame]):
+                 recompute: Callable[["MaintainedView", DataFrame, DataFrame, DataFrame], DataFrame],
+                 results: str = "results"):
         self.spark = spark
         self.state_path = state_path
+        self.tables = tables
         self.touched = touched
         self.recompute = recompute
-        self.results = ScopedResults(f"{state_path}/results", [scope])
+        self.results = ScopedResults(f"{state_path}/{results}", [scope])
 
     def landed_path(self, table: str, key: str = "encounter_id") -> str:
         return f"{self.state_path}/landed/{table}" + ("" if key == "encounter_id" else f"_by_{key}")
@@ -161,12 +164,24 @@ class MaintainedView:
                     # Stays are also landed by patient, for the per-patient recomputations.
                     land(rows, self.landed_path(name, "patient_key"), batch_id, "patient_key", BUCKETS)
                 arrived[name] = rows
-            scopes = self.touched(self, arrived).checkpoint()
-            self.results.write(self.recompute(self, scopes), scopes, batch_id)
+            self.update(arrived, batch_id)
             batch.unpersist()
 
         return _start(unified, checkpoint, handler=handler)
 
+    def update(self, arrived: dict[str, DataFrame], batch_id: int) -> None:
+        """Bring the results up to date with a batch's rows, which are landed already."""
+        scopes = self.touched(self, {table: arrived[table] for table in self.tables}).checkpoint()
+        if scopes.isEmpty():
+            return
+        ids = scopes
+        if self.results.scope == ["patient_key"]:
+            ids = self.landed_for_patients(scopes).select("encounter_id").distinct().checkpoint()
+        # Several steps of a recomputation look the stays up.
+        index = enc_ops.index_encounters(self.landed("encounters", ids)).persist()
+        self.results.write(self.recompute(self, scopes, ids, index), scopes, batch_id)
+        index.unpersist()
+
     def current(self, columns: list[str]) -> DataFrame:
         return self.results.current(self.spark, columns)
 
@@ -186,16 +201,9 @@ def _touched_patients(view: MaintainedView, arrived: dict[str, DataFrame]) -> Da
     return arrived["encounters"].select("patient_key").unionByName(known).distinct()
 
 
-def _patient_inputs(view: MaintainedView, patients: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All rows of every stay id held by the touched patients, and those ids."""
-    ids = view.landed_for_patients(patients).select("encounter_id").distinct().checkpoint()
-    return view.landed("encounters", ids), ids
-
-
 def final_24h_view(spark: SparkSession, state_path: str) -> MaintainedView:
     """Final-24-hour vitals per index stay, recomputed for stays with new rows."""
-    def recompute(view: MaintainedView, ids: DataFrame) -> DataFrame:
-        index = enc_ops.index_encounters(view.landed("encounters", ids))
+    def recompute(view: MaintainedView, scopes: DataFrame, ids: DataFrame, index: DataFrame) -> DataFrame:
         return vit_ops.vitals_final_24h(index, view.landed_near("vitals", ids))
     return MaintainedView(spark, state_path, "encounter_id", ["encounters", "vitals"], _touched_stays, recompute)
 
@@ -205,9 +213,7 @@ FLAG_COLUMNS = ["encounter_id", "is_readmitted", "days_to_readmission"]
 
 def flags_view(spark: SparkSession, state_path: str) -> MaintainedView:
     """Readmission flags, recomputed for every patient a new stay or diagnosis touches."""
-    def recompute(view: MaintainedView, patients: DataFrame) -> DataFrame:
-        enc, ids = _patient_inputs(view, patients)
-        index = enc_ops.index_encounters(enc)
+    def recompute(view: MaintainedView, patients: DataFrame, ids: DataFrame, index: DataFrame) -> DataFrame:
         earliest = ret_ops.earliest_returns(index, view.landed_near("diagnoses", ids))
         return (index.join(patients, "patient_key", "left_semi").select("encounter_id", "patient_key")
                 .join(earliest, "encounter_id", "left")
@@ -217,14 +223,38 @@ def flags_view(spark: SparkSession, state_path: str) -> MaintainedView:
                           recompute)
 
 
+class MartView(MaintainedView):
+    """The analyst table, stored in two parts that are revised apart and stamped when written.
+
+    Readings change only their own stay's final vitals. So they don't have the returns of
+    all the patient's stays searched again, which stays and diagnoses do.
+    """
+
+    def __init__(self, spark: SparkSession, state_path: str):
+        def stays(view: MaintainedView, patients: DataFrame, ids: DataFrame, index: DataFrame) -> DataFrame:
+            features = mart_plan.stay_features(index, view.landed_near("diagnoses", ids))
+            return features.join(patients, "patient_key", "left_semi").withColumn("_loaded_at", F.current_timestamp())
+
+        def vitals(view: MaintainedView, scopes: DataFrame, ids: DataFrame, index: DataFrame) -> DataFrame:
+            stats = vit_ops.vitals_final_24h(index, view.landed_near("vitals", ids))
+            return index.select("encounter_id", F.current_timestamp().alias("vitals_loaded_at")).join(stats, "encounter_id", "left")
+
+        super().__init__(spark, state_path, "patient_key", ["encounters", "diagnoses"], _touched_patients, stays)
+        self.final_vitals = MaintainedView(spark, state_path, "encounter_id", ["encounters", "vitals"], _touched_stays, vitals,
+                                           "final_vitals")
+
+    def update(self, arrived: dict[str, DataFrame], batch_id: int) -> None:
+        super().update(arrived, batch_id)
+        self.final_vitals.update(arrived, batch_id)
+
+    def current(self, columns: list[str]) -> DataFrame:
+        stays, vitals = self.results.current(self.spark), self.final_vitals.results.current(self.spark)
+        return mart_plan.mart_rows(stays, vitals, F.greatest("_loaded_at", "vitals_loaded_at")).select(*columns)
+
+
 def mart_view(spark: SparkSession, state_path: str) -> MaintainedView:
-    """The analyst table, recomputed for every patient new rows touch; rows stamped when written."""
-    def recompute(view: MaintainedView, patients: DataFrame) -> DataFrame:
-        enc, ids = _patient_inputs(view, patients)
-        mart = mart_plan.readmission_mart(enc, view.landed_near("diagnoses", ids), view.landed_near("vitals", ids), None)
-        return mart.join(patients, "patient_key", "left_semi")
-    return MaintainedView(spark, state_path, "patient_key", ["encounters", "diagnoses", "vitals"],
-                          _touched_patients, recompute)
+    """The analyst table, kept current for every patient and stay that new rows touch."""
+    return MartView(spark, state_path)
 
 
 ENCOUNTER_COLUMNS = SCHEMAS["encounters"].fieldNames()

@@ -78,3 +78,23 @@ def test_landed_readings_are_not_shuffled_to_leave_other_stays_out(spark, tmp_pa
     given[0].explain()
     plan = capsys.readouterr().out
     assert "Scan parquet" in plan and "Join" not in plan
+
+
+def test_readings_alone_have_no_returns_searched_again(spark, tmp_path, monkeypatch):
+    """The stays are made up."""
+    searched, at = [], datetime(2024, 3, 1, 7)
+    search = jobs.mart_plan.earliest_returns
+    monkeypatch.setattr(jobs.mart_plan, "earliest_returns", lambda *args: searched.append(args) or search(*args))
+    arriving = {"encounters": [("E1", "P1", "Inpatient", "Urgent", at, at.replace(hour=9)), ("E2", "P1", "Inpatient", "Urgent", at.replace(day=4), None)],
+                "diagnoses": [("D1", "E1", "P1", "I10", 1, at)], "vitals": BATCHES[0]}
+    view, stamps = jobs.mart_view(spark, f"{tmp_path}/state"), []
+    for batch, heart_rate in ((arriving, 60), ({"vitals": BATCHES[1]}, 70)):
+        for table, rows in batch.items():
+            spark.createDataFrame(rows, SCHEMAS[table]).write.mode("append").parquet(f"{tmp_path}/{table}")
+        jobs.run_to_end(view.start({table: jobs.read_stream(spark, f"{tmp_path}/{table}", table) for table in arriving}, f"{tmp_path}/checkpoint"))
+        rows = {r.encounter_id: r for r in view.current(jobs.mart_plan.MART_COLUMNS).collect()}
+        assert [(r.dx_count, r.avg_heart_rate_final_24h, r.days_to_readmission) for r in (rows["E1"], rows["E2"])] == [
+            (1, heart_rate, 3), (0, None, None)]
+        stamps.append((rows["E1"]._loaded_at, rows["E2"]._loaded_at))
+    assert len(searched) == 1
+    assert stamps[0][0] < stamps[1][0] and stamps[0][1] == stamps[1][1]
